@@ -53,12 +53,30 @@ def rows_of_sql(folder: str, sql: str, digits: int = 6) -> Counter:
         con.close()
 
 
-def assert_same_rows(df, folder: str, sql: str, digits: int = 6) -> None:
-    got = rows_of_spark(df, digits)
-    want = rows_of_sql(folder, sql, digits)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"missing e.g. {list(missing)[:3]}, extra e.g. {list(extra)[:3]}"
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _key(row):
+    return tuple((0, "") if v is None else (1, repr(round(v, 2)) if isinstance(v, float) else repr(v)) for v in row)
+
+
+def assert_same_rows(df, folder: str, sql: str, digits: int = 9) -> None:
+    """Multiset equality of rows; floats match within a relative 1e-9 or an absolute 1e-6."""
+    got = sorted(rows_of_spark(df, digits).elements(), key=_key)
+    want = sorted(rows_of_sql(folder, sql, digits).elements(), key=_key)
+    exact_missing = Counter(want) - Counter(got)
+    exact_extra = Counter(got) - Counter(want)
+    if not exact_missing and not exact_extra:
+        return
+    missing = sorted(exact_missing.elements(), key=_key)
+    extra = sorted(exact_extra.elements(), key=_key)
+    ok = len(missing) == len(extra) and all(_close(a, b) for a, b in zip(missing, extra))
+    assert ok, (
+        f"{len(got)} rows vs {len(want)} expected; {len(missing)} missing, {len(extra)} extra; "
+        f"missing e.g. {missing[:3]}, extra e.g. {extra[:3]}"
     )

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows
-from tidepool.plans import landing
+from tidepool.plans import daily, landing, orchestration, quality
 
 CASES = [
     (landing.count_rows, landing.ROWS_PER_GROWING_TABLE_SQL),
@@ -20,6 +20,27 @@ CASES = [
     (landing.normalize_dt, landing.PARSED_DT_FORMS_SQL),
     (landing.label_normalization, landing.CANONICAL_LABELS_SQL),
     (landing.partition_skew_report, landing.LARGEST_RAW_PARTITION_SQL),
+    (quality.quarantined_rows, quality.QUARANTINED_ROWS_SQL),
+    (quality.row_validation_summary, quality.RULE_VIOLATIONS_PER_TABLE_SQL),
+    (quality.referential_check, quality.BROKEN_REFERENCES_SQL),
+    (quality.expect_file_counts, quality.FILE_ROW_COUNTS_VS_MANIFEST_SQL),
+    (quality.expect_null_before_add, quality.NOTES_BEFORE_ADD_SQL),
+    (quality.expect_path_dt, quality.ROWS_OUTSIDE_PATH_DAY_SQL),
+    (quality.expect_row_count, quality.TABLE_ROWS_VS_MANIFEST_SQL),
+    (orchestration.latest_task_state, orchestration.FINAL_TRY_PER_TASK_SQL),
+    (orchestration.run_outcomes, orchestration.RUN_OUTCOME_SQL),
+    (orchestration.task_duration_stats, orchestration.TRY_DURATIONS_SQL),
+    (orchestration.retry_summary, orchestration.RETRIED_RUNS_PER_DAY_SQL),
+    (orchestration.rows_per_run, orchestration.FILES_AND_ROWS_PER_RUN_SQL),
+    (orchestration.files_never_loaded, orchestration.FILES_WITHOUT_SUCCESSFUL_RUN_SQL),
+    (orchestration.files_landed_during_run, orchestration.FILES_DURING_SUBMIT_TRIES_SQL),
+    (daily.daily_table_stats, daily.DAILY_STATS_SQL),
+    (daily.rows_rollup, daily.ROLLUP_BY_NAMESPACE_TABLE_MONTH_SQL),
+    (daily.cumulative_rows_by_day, daily.RUNNING_DAILY_ROWS_SQL),
+    (daily.top_labels_per_table, daily.TOP_CANONICAL_LABELS_SQL),
+    (daily.id_set_comparison, daily.LANDED_VS_CHANGED_IDS_SQL),
+    (daily.late_arrivals, daily.LATE_ROWS_SQL),
+    (daily.table_freshness, daily.FRESHNESS_SQL),
 ]
 
 

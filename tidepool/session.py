@@ -68,3 +68,9 @@ def new_run_root(spark: SparkSession, job: str) -> str:
 def unique_name(prefix: str) -> str:
     """A collision-free identifier for temporary views and staging tables."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def lakehouse_root(spark: SparkSession) -> str:
+    """Storage root of the lakehouse namespaces: ``spark.tidepool.root`` when set, else a folder in
+    the session warehouse."""
+    return (spark.conf.get("spark.tidepool.root", None) or f"{warehouse_dir(spark)}/lakehouse").rstrip("/")
