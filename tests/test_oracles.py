@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows
-from tidepool.plans import daily, landing, orchestration, quality
+from tidepool.plans import changes, daily, landing, orchestration, quality
 
 CASES = [
     (landing.count_rows, landing.ROWS_PER_GROWING_TABLE_SQL),
@@ -41,6 +41,11 @@ CASES = [
     (daily.id_set_comparison, daily.LANDED_VS_CHANGED_IDS_SQL),
     (daily.late_arrivals, daily.LATE_ROWS_SQL),
     (daily.table_freshness, daily.FRESHNESS_SQL),
+    (changes.latest_record_per_id, changes.LATEST_RECORD_SQL),
+    (changes.apply_change_feed, changes.APPLIED_FEED_SQL),
+    (changes.merge_rows, changes.MERGED_UPSERTS_SQL),
+    (changes.state_as_of, changes.STATE_AT_CUTOFF_SQL),
+    (changes.scd2_history, changes.VERSION_INTERVALS_SQL),
 ]
 
 
