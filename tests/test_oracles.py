@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows
-from tidepool.plans import changes, daily, landing, orchestration, quality
+from tidepool.plans import catalog_jobs, changes, daily, landing, loads, orchestration, quality, samples
 
 CASES = [
     (landing.count_rows, landing.ROWS_PER_GROWING_TABLE_SQL),
@@ -46,6 +46,26 @@ CASES = [
     (changes.merge_rows, changes.MERGED_UPSERTS_SQL),
     (changes.state_as_of, changes.STATE_AT_CUTOFF_SQL),
     (changes.scd2_history, changes.VERSION_INTERVALS_SQL),
+    (catalog_jobs.describe_table, catalog_jobs.TABLE_DESCRIPTIONS_SQL),
+    (catalog_jobs.drop_table, catalog_jobs.DROPPED_TABLES_SQL),
+    (loads.round_trip_load, loads.DEMO_ROWS_SQL),
+    (loads.partition_load_counts, loads.PARTITIONED_DEMO_COUNTS_SQL),
+    (loads.select_all_declared_order, loads.PARTITIONED_DEMO_ROWS_SQL),
+    (loads.filter_partition, loads.PARTITIONED_DEMO_DAY_SQL),
+    (loads.register_existing_table, loads.PARTITIONED_DEMO_COUNTS_SQL),
+    (loads.schema_evolution_load, loads.SCHEMA_EVOLUTION_ROWS_SQL),
+    (loads.overwrite_partitions, loads.OVERWRITTEN_PARTITIONS_SQL),
+    (loads.delete_rows, loads.DEMO_AFTER_DELETE_SQL),
+    (loads.update_rows, loads.METER_READINGS_AFTER_UPDATE_SQL),
+    (loads.alter_columns, loads.INVOICE_LINES_AFTER_ALTER_SQL),
+    (loads.append_by_name, loads.METER_READINGS_BY_NAME_SQL),
+    (loads.scan_shared, loads.SHARED_READER_COUNTS_SQL),
+    (loads.orchestrated_load_verify, loads.DEMO_ROW_COUNT_CHECK_SQL),
+    (samples.sample_catalog_count, samples.NATION_COUNT_SQL),
+    (samples.customer_round_trip, samples.CUSTOMER_ROWS_SQL),
+    (samples.events_partition_counts, samples.EVENTS_PER_DAY_SQL),
+    (samples.events_pruned_day, samples.EVENTS_ON_DAY_SQL),
+    (samples.orders_schema_evolution, samples.ORDERS_EVOLVED_SQL),
 ]
 
 

@@ -137,15 +137,11 @@ def create_table(spark: SparkSession, spec: TableSpec) -> None:
 def drop_table(spark: SparkSession, name: str) -> bool:
     """Drop ``name`` if it exists and report whether it existed; an absent table is no error.
 
-    Managed tables lose their files with the drop. An external table's files are cleared first by
-    an overwrite with no rows, so a table created again at that location starts empty.
+    A managed table's files go with it, so a table created again at its place starts empty. An
+    external table's files are never touched; creating a table over them again is refused by
+    :func:`create_table` rather than silently showing old rows.
     """
     existed = table_exists(spark, name)
-    if existed:
-        kind = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").where("col_name = 'Type'").collect()
-        if kind and kind[0]["data_type"].strip().upper() == "EXTERNAL":
-            empty = spark.table(name).limit(0)
-            empty.write.insertInto(name, overwrite=True)
     spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
     return existed
 
