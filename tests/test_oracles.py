@@ -6,7 +6,9 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows
-from tidepool.plans import catalog_jobs, changes, daily, landing, loads, orchestration, quality, samples
+from tidepool.plans import adhoc, catalog_jobs, changes, daily, ingest, landing, loads, orchestration, quality, samples
+from tidepool.streaming import changes as stream_changes
+from tidepool.streaming import ingest as stream_ingest
 
 CASES = [
     (landing.count_rows, landing.ROWS_PER_GROWING_TABLE_SQL),
@@ -66,6 +68,14 @@ CASES = [
     (samples.events_partition_counts, samples.EVENTS_PER_DAY_SQL),
     (samples.events_pruned_day, samples.EVENTS_ON_DAY_SQL),
     (samples.orders_schema_evolution, samples.ORDERS_EVOLVED_SQL),
+    (ingest.ingest_landing_files, ingest.INGESTED_ROWS_SQL),
+    (ingest.incremental_load_restartable, ingest.INGESTED_ROWS_SQL),
+    (ingest.quarantine_bad_rows, quality.QUARANTINED_ROWS_SQL),
+    (ingest.daily_partition_refresh, ingest.REOPENED_PARTITIONS_SQL),
+    (ingest.append_partitioned, ingest.PARTITION_COUNTS_OF_PARTITIONED_TABLES_SQL),
+    (adhoc.adhoc_sql, adhoc.LANDED_ROWS_PER_REGISTERED_TABLE_SQL),
+    (stream_ingest.stream_landing_ingest, stream_ingest.DISTINCT_REGISTERED_RECORDS_SQL),
+    (stream_changes.stream_apply_changes, changes.APPLIED_FEED_SQL),
 ]
 
 

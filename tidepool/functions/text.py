@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +14,10 @@ from pyspark.sql import types as T
 # White space removed around labels: space, tab and newline.
 LABEL_SPACE = " \t\n"
 
+# Ship this module's functions to Python workers by value, so the UDF below runs on executors that
+# do not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def blank_text(text: Column | str) -> Column:
     """True when text is NULL, empty or only spaces, tabs and newlines."""

@@ -220,7 +220,7 @@ def align_by_name(spark: SparkSession, df: DataFrame, name: str, fill_missing: b
     for field in target.fields:
         if field.name in source:
             given = source[field.name]
-            if given != field.dataType and given.simpleString() != "void":
+            if given.simpleString() != field.dataType.simpleString() and given.simpleString() != "void":
                 raise TypeError(
                     f"column {field.name} of {name} is {field.dataType.simpleString()}, "
                     f"the batch has {given.simpleString()}"

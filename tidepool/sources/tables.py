@@ -78,3 +78,22 @@ def register_samples(spark: SparkSession, folder: str, names: tuple[str, ...] =
         read_input(spark, folder, name).createOrReplaceTempView(name)
         registered.append(name)
     return registered
+
+
+def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read input ``name`` of ``folder`` as a file stream with the schema of its batch read.
+
+    A table stored as a folder of files is streamed from that folder; a table stored as a single
+    file is streamed from its parent folder restricted to that file name. ``files_per_batch``
+    bounds each micro-batch.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    is_dir = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+    reader = spark.readStream.schema(read_input(spark, folder, name).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if is_dir:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
