@@ -262,11 +262,18 @@ def reset_incremental(spark: SparkSession) -> None:
     drop_table(spark, COMMITTED_FILES)
 
 
+def committed_rows(spark: SparkSession) -> DataFrame:
+    """Rows of the load table whose files are committed; rows a stopped batch left behind before
+    its commit stay invisible until a later run redoes that batch."""
+    committed = read_table(spark, COMMITTED_FILES).select("file_id")
+    return read_table(spark, INCREMENTAL_TABLE).join(committed, "file_id", "left_semi").select(*LOADED_COLUMNS)
+
+
 def incremental_load_restartable(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the incremental load from scratch to the end and return the loaded rows."""
+    """Run the incremental load from scratch to the end and return the committed rows."""
     reset_incremental(spark)
     incremental_load(spark, folder)
-    return read_table(spark, INCREMENTAL_TABLE).select(*LOADED_COLUMNS)
+    return committed_rows(spark)
 
 
 # ---------------------------------------------------------------------------------------------
