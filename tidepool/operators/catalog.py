@@ -236,21 +236,29 @@ def align_by_name(spark: SparkSession, df: DataFrame, name: str, fill_missing: b
     return df.select(*cols)
 
 
-def insert(df: DataFrame, name: str, overwrite: bool = False, dynamic: bool = False) -> None:
+def insert(
+    df: DataFrame, name: str, overwrite: bool = False, dynamic: bool = False, spread: Sequence[str] = ()
+) -> None:
     """Write ``df`` into table ``name`` by column name.
 
     Partitioned writes are rebalanced on the partition columns first, so every partition is written
-    by few tasks in large files while adaptive execution still splits a hot partition.
-    ``overwrite`` with ``dynamic`` replaces only the partitions present in ``df``.
+    by few tasks in large files while adaptive execution still splits a hot partition. ``spread``
+    adds columns to that rebalance for tables with few, large partitions, so one partition can be
+    written by several tasks. ``overwrite`` with ``dynamic`` replaces only the partitions present
+    in ``df``.
     """
     spark = df.sparkSession
     aligned = align_by_name(spark, df, name)
     parts = partition_columns(spark, name)
     if parts:
-        aligned = aligned.hint("rebalance", *parts)
+        aligned = aligned.hint("rebalance", *parts, *spread)
+    if not overwrite:
+        aligned.write.insertInto(name)
+        return
+    # The writer option is ignored by insertInto, so the mode is set on the session for this write.
     mode = "dynamic" if dynamic else "static"
     with settings(spark, **{"spark.sql.sources.partitionOverwriteMode": mode}):
-        aligned.write.insertInto(name, overwrite=overwrite)
+        aligned.write.insertInto(name, overwrite=True)
 
 
 def append(df: DataFrame, name: str) -> None:

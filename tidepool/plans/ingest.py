@@ -28,6 +28,7 @@ from tidepool.operators.catalog import (
     specs_from_rows,
     table_exists,
 )
+from tidepool.operators.parallel import run_all
 from tidepool.plans.common import ensure_namespace
 from tidepool.plans.quality import classify_rows
 from tidepool.session import lakehouse_root, unique_name
@@ -83,19 +84,30 @@ def stage_by_table(df: DataFrame, namespace: str = "bronze") -> str:
     name = f"{namespace}.{unique_name('landing_stage')}"
     cols = tuple((f.name, f.dataType.simpleString().upper()) for f in df.schema.fields)
     create_table(spark, TableSpec(name, cols, ("table_name",)))
-    insert(df, name, overwrite=True)
+    insert(df, name, overwrite=True, spread=("file_id",))
     return name
 
 
-def load_tables_from_stage(spark: SparkSession, staged: str, specs: list[TableSpec], replace: bool = True) -> None:
-    """Load every table of ``specs`` from its partition of the staged rows."""
+def load_tables_from_stage(
+    spark: SparkSession, staged: str, specs: list[TableSpec], replace: bool = True, where=None
+) -> None:
+    """Load every table of ``specs`` from its partition of the staged rows (optionally filtered);
+    the tables' writes run as concurrent jobs."""
     for spec in specs:
         ensure_namespace(spark, spec.name.split(".")[0])
         if replace or not table_exists(spark, spec.name):
             drop_table(spark, spec.name)
             create_table(spark, spec)
-        part = read_table(spark, staged).where(F.col("table_name") == spec.name)
-        append(part.select(*[c for c, _ in spec.columns]), spec.name)
+    stage = read_table(spark, staged)
+    if where is not None:
+        stage = stage.where(where)
+
+    def load(spec: TableSpec) -> Callable[[], None]:
+        part = stage.where(F.col("table_name") == spec.name)
+        cols = [c for c, _ in spec.columns if c in stage.columns]
+        return lambda: append(part.select(*cols), spec.name)
+
+    run_all([load(spec) for spec in specs])
 
 
 def read_bronze(spark: SparkSession, specs: list[TableSpec]) -> DataFrame:
@@ -112,10 +124,40 @@ def read_bronze(spark: SparkSession, specs: list[TableSpec]) -> DataFrame:
     return out
 
 
+INGEST_BATCH = "bronze.ingest_batch"
+
+
+def classified_for_ingest(landing: Landing, skip_paths: DataFrame | None = None) -> DataFrame:
+    """Every landed row once, with its target, rule breaks and whether its file counts for loading.
+
+    A file counts when it is the first delivery of its path and its path is not in ``skip_paths``.
+    ``note`` is NULL for targets whose declared columns lack it.
+    """
+    files = landing.files()
+    first = files.groupBy("path").agg(F.min(F.struct("landed_at", "file_id")).alias("w")).select(
+        F.col("w.file_id").alias("file_id"), F.lit(True).alias("_first")
+    )
+    if skip_paths is not None:
+        first = first.join(files.select("file_id", "path"), "file_id").join(skip_paths, "path", "left_anti").drop("path")
+    defs = F.broadcast(landing.defs().select("table_name", "column_names"))
+    classified = classify_rows(landing).join(first, "file_id", "left").join(defs, "table_name", "left")
+    counted = F.coalesce(F.col("_first"), F.lit(False)) & F.col("column_names").isNotNull()
+    note = F.when(F.array_contains("column_names", "note"), F.col("note"))
+    return classified.select(
+        "table_name", "file_id", "id", "dt", "label", note.alias("note"), F.col("note").alias("raw_note"),
+        "event_ts", "path", "reasons", counted.alias("counted"),
+    )
+
+
 def ingest(spark: SparkSession, folder: str, full_refresh: bool = True) -> list[TableSpec]:
     """Load landed rows into their bronze tables; quarantine rows of unknown files or unregistered
-    targets; record loaded paths. With ``full_refresh`` the tables and the ledger start empty;
-    otherwise paths already in the ledger are skipped and rows are appended."""
+    targets; record loaded paths.
+
+    The raw rows are read and classified once into the ``bronze.ingest_batch`` table, partitioned
+    by target; bronze tables load from their partitions of it (as concurrent jobs) and the
+    quarantine from its unroutable rows. With ``full_refresh`` the tables and the ledger start
+    empty; otherwise paths already in the ledger are skipped and rows are appended.
+    """
     landing = Landing(spark, folder)
     ensure_namespace(spark, "bronze")
     specs = bronze_specs(spark, landing)
@@ -124,21 +166,18 @@ def ingest(spark: SparkSession, folder: str, full_refresh: bool = True) -> list[
     if not table_exists(spark, LOADED_PATHS):
         create_table(spark, TableSpec(LOADED_PATHS, (("path", "STRING"), ("file_id", "BIGINT"),
                                                       ("table_name", "STRING"), ("loaded_at", "TIMESTAMP_NTZ"))))
-    files = first_deliveries(landing).join(read_table(spark, LOADED_PATHS).select("path"), "path", "left_anti")
-    rows = loadable_rows(landing, files).drop("landed_at")
-    staged = stage_by_table(rows)
-    try:
-        load_tables_from_stage(spark, staged, specs, replace=full_refresh)
-        quarantine = classify_rows(landing).where(
-            F.array_contains("reasons", "unknown_file") | F.array_contains("reasons", "unregistered_table")
-        )
-        write_quarantine(quarantine, full_refresh)
-        append(
-            files.select("path", "file_id", "table_name", F.localtimestamp().alias("loaded_at")),
-            LOADED_PATHS,
-        )
-    finally:
-        drop_table(spark, staged)
+    skip = None if full_refresh else read_table(spark, LOADED_PATHS).select("path")
+    batch = classified_for_ingest(landing, skip)
+    drop_table(spark, INGEST_BATCH)
+    cols = tuple((f.name, f.dataType.simpleString().upper()) for f in batch.schema.fields)
+    create_table(spark, TableSpec(INGEST_BATCH, cols, ("table_name",)))
+    insert(batch, INGEST_BATCH, overwrite=True, spread=("file_id",))
+    load_tables_from_stage(spark, INGEST_BATCH, specs, replace=full_refresh, where=F.col("counted"))
+    staged = read_table(spark, INGEST_BATCH)
+    unroutable = F.array_contains("reasons", "unknown_file") | F.array_contains("reasons", "unregistered_table")
+    write_quarantine(staged.where(unroutable).withColumn("note", F.col("raw_note")), full_refresh)
+    loaded = staged.where("counted").select("path", "file_id", "table_name").distinct()
+    append(loaded.withColumn("loaded_at", F.localtimestamp()), LOADED_PATHS)
     return specs
 
 
@@ -158,9 +197,10 @@ def write_quarantine(rows: DataFrame, replace: bool) -> None:
 
 
 def ingest_landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Full load of the bronze tables; returns their union with table names."""
-    specs = ingest(spark, folder, full_refresh=True)
-    return read_bronze(spark, specs)
+    """Full load of the bronze tables; returns the loaded rows of this run with their table names,
+    as recorded in the ingest batch the tables were loaded from."""
+    ingest(spark, folder, full_refresh=True)
+    return read_table(spark, INGEST_BATCH).where("counted").select(*LOADED_COLUMNS)
 
 
 INGESTED_ROWS_SQL = """
@@ -183,15 +223,9 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
         classified.select("table_name", "file_id", "id", "dt", "label", "note", "event_ts", "reasons")
     )
     try:
-        stage = read_table(spark, staged)
-        clean = stage.where(F.size("reasons") == 0)
         specs = bronze_specs(spark, landing)
-        for spec in specs:
-            drop_table(spark, spec.name)
-            create_table(spark, spec)
-            part = clean.where(F.col("table_name") == spec.name)
-            append(part.select(*[c for c, _ in spec.columns]), spec.name)
-        write_quarantine(stage.where(F.size("reasons") > 0), replace=True)
+        load_tables_from_stage(spark, staged, specs, replace=True, where=F.size("reasons") == 0)
+        write_quarantine(read_table(spark, staged).where(F.size("reasons") > 0), replace=True)
     finally:
         drop_table(spark, staged)
     return read_table(spark, QUARANTINE).select("file_id", "id", "dt", "label", "reasons")
@@ -223,7 +257,7 @@ def incremental_load(
 ) -> int:
     """Load uncommitted files in landing order, whole landing days per batch; return batches done.
 
-    A batch's rows go to partitions ``(table_name, load_day)`` of the load table with dynamic
+    A batch's rows go to the ``load_day`` partitions of the load table with dynamic
     partition overwrite, and only then its files are recorded in the commit ledger. A stop between
     the two leaves no visible half state: the next run sees those files uncommitted and overwrites
     the same day partitions, so each file's rows end up present exactly once, all or none. Because
@@ -233,7 +267,7 @@ def incremental_load(
     landing = Landing(spark, folder)
     ensure_namespace(spark, "bronze")
     if not table_exists(spark, INCREMENTAL_TABLE):
-        create_table(spark, TableSpec(INCREMENTAL_TABLE, INCREMENTAL_COLUMNS, ("table_name", "load_day")))
+        create_table(spark, TableSpec(INCREMENTAL_TABLE, INCREMENTAL_COLUMNS, ("load_day",)))
     if not table_exists(spark, COMMITTED_FILES):
         create_table(spark, TableSpec(COMMITTED_FILES, (("file_id", "BIGINT"), ("load_day", "DATE"),
                                                          ("committed_at", "TIMESTAMP_NTZ"))))
@@ -365,11 +399,7 @@ def append_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     )
     staged = stage_by_table(rows)
     try:
-        for spec in specs:
-            drop_table(spark, spec.name)
-            create_table(spark, spec)
-            part = read_table(spark, staged).where(F.col("table_name") == spec.name)
-            append(part.select(*[c for c, _ in spec.columns if c in rows.columns]), spec.name)
+        load_tables_from_stage(spark, staged, specs, replace=True)
     finally:
         drop_table(spark, staged)
     out = None

@@ -23,7 +23,7 @@ def classify_rows(landing: Landing) -> DataFrame:
     ``empty_label`` (NULL or only white space), ``unknown_file`` (no such file),
     ``unregistered_table`` (the file's target is not a registered table name, exact text).
     """
-    files = landing.files().select("file_id", "table_name", F.lit(True).alias("_known"))
+    files = landing.files().select("file_id", "table_name", "path", F.lit(True).alias("_known"))
     registered = landing.defs().select("table_name", F.lit(True).alias("_registered"))
     rows = landing.rows().join(files, "file_id", "left").join(F.broadcast(registered), "table_name", "left")
     checks: list[tuple[str, Column]] = [
