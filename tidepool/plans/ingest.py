@@ -395,7 +395,7 @@ def append_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     specs = specs_from_rows(defs.collect(), lakehouse_root(spark))
     names = F.broadcast(defs.select("table_name"))
     rows = landing.rows_with_table("inner").join(names, "table_name").select(
-        "table_name", "id", "dt", "label", "note"
+        "table_name", "file_id", "id", "dt", "label", "note"
     )
     staged = stage_by_table(rows)
     try:
