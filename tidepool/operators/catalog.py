@@ -266,6 +266,18 @@ def append(df: DataFrame, name: str) -> None:
     insert(df, name, overwrite=False)
 
 
+def insert_values(spark: SparkSession, name: str, rows: Sequence[Sequence]) -> None:
+    """Append literal rows given in the table's declared column order.
+
+    The rows become a DataFrame typed by the table's schema and are written by name, so a
+    partitioned table's storage order cannot swap values between columns.
+    """
+    fields = {f.name: f for f in spark.table(name).schema.fields}
+    order = declared_columns(spark, name)
+    schema = ", ".join(f"{quote(c)} {fields[c].dataType.simpleString()}" for c in order)
+    append(spark.createDataFrame([tuple(r) for r in rows], schema), name)
+
+
 def reset_table(df: DataFrame, spec: TableSpec) -> None:
     """Drop, create and load ``spec.name`` from ``df`` so a rerun gives the same rows, not twice as many."""
     spark = df.sparkSession

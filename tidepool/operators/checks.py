@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tidepool.operators.catalog import insert, refresh, table_exists
+
 REPORT_COLUMNS = ("check", "expected", "actual", "passed")
 
 
@@ -93,3 +95,24 @@ def expect_value(df: DataFrame, column: str, value, where: Column | None = None,
         F.col("actual"),
         ((F.col("actual") == 0) & (F.col("selected") > 0)).alias("passed"),
     )
+
+
+def write_and_verify(df: DataFrame, name: str, expected: int | None = None) -> DataFrame:
+    """Replace table ``name`` with ``df``, then count it from a separate reader session by name.
+
+    ``expected`` defaults to the number of rows written, observed during the write itself. Returns
+    the enforced one-row report.
+    """
+    spark = df.sparkSession
+    if not table_exists(spark, name):
+        raise ValueError(f"{name} must exist; create it with its declared schema first")
+    obs = Observation("written")
+    insert(df.observe(obs, F.count(F.lit(1)).alias("rows")), name, overwrite=True)
+    want = obs.get["rows"] if expected is None else expected
+    reader = spark.newSession()
+    refresh(reader, name)
+    actual = reader.table(name).count()
+    report = spark.createDataFrame(
+        [("row_count", want, actual, want == actual)], "check string, expected bigint, actual bigint, passed boolean"
+    )
+    return enforce(report)
