@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import cut_lineage
+
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Per ``keys``, the row that is greatest by ``order`` (compared left to right, NULL lowest).
@@ -51,3 +53,51 @@ def top_n_per_group(
         .where(F.col(rank_col) <= n)
         .drop("_bucket", "_local")
     )
+
+
+def next_in_order(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``next_<c>`` for each ``c`` in ``carry``: the value in the following row of the same key
+    by ``order`` (NULL for a key's last row). ``order`` must be unique within a key.
+
+    A window partitioned by the key would sort a hot key's rows in one task. Instead rows are
+    range-partitioned on ``(keys, order)``, so a hot key is cut into contiguous slices spread over
+    many partitions; the lead is taken inside each slice and the last row of a slice takes its
+    successor from the first row of the next non-empty slice, found among one row per partition.
+    The sliced rows are checkpointed to the session's shared checkpoint folder.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [*keys, *order]
+    # Range bounds come from a sample; the sliced rows are checkpointed once so that the lead and
+    # the per-slice first rows below see the very same slices, also after a lost executor.
+    ranged = cut_lineage(df.repartitionByRange(n, *cols).withColumn("_slice", F.spark_partition_id()))
+    within = Window.partitionBy("_slice").orderBy(*cols)
+    row = F.struct(*[F.col(c) for c in [*keys, *carry]])
+    led = ranged.withColumn("_next", F.lead(row).over(within))
+    firsts = ranged.groupBy("_slice").agg(F.min(F.struct(*[F.col(c) for c in [*cols, *carry]])).alias("_first"))
+    # One row per non-empty partition: a bounded set, ordered in a single task.
+    successor = firsts.select(
+        "_slice", F.lead("_first").over(Window.orderBy("_slice")).alias("_following")
+    )
+    joined = led.join(F.broadcast(successor), "_slice", "left")
+
+    def same_key(s: str):
+        cond = None
+        for k in keys:
+            c = F.col(f"{s}.{k}").eqNullSafe(F.col(k))
+            cond = c if cond is None else cond & c
+        return cond
+
+    out = joined
+    for c in carry:
+        inside = F.when(F.col("_next").isNotNull() & same_key("_next"), F.col(f"_next.{c}"))
+        across = F.when(F.col("_next").isNull() & F.col("_following").isNotNull() & same_key("_following"),
+                        F.col(f"_following.{c}"))
+        out = out.withColumn(f"next_{c}", F.when(F.col("_next").isNotNull(), inside).otherwise(across))
+    return out.drop("_slice", "_next", "_following")

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions import clean_op
 from tidepool.functions.states import DELETE_OP, UPSERT_OPS
-from tidepool.operators.aggregates import latest_by
+from tidepool.operators.aggregates import latest_by, next_in_order
 from tidepool.operators.catalog import read_table
 from tidepool.operators.rewrite import merge_rows as merge_into
 from tidepool.plans.common import ensure_namespace, store
@@ -176,16 +176,14 @@ def scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     """Validity intervals per record, one row per version opened by a non-delete change.
 
     A version is valid from its change time until the next valid change of the same record (any
-    operation). Copies of a change are removed within the same hash partitioning that the window
-    then uses, so deduplication and ordering share one shuffle.
+    operation). Copies of a change are removed first (an aggregate that combines map-side); the
+    successor of each change is then found by range partitioning, so a record changed very often is
+    spread over many tasks instead of sorted in one.
     """
-    changes = (
-        valid_changes(Landing(spark, folder))
-        .repartition("table_name", "id")
-        .dropDuplicates(["table_name", "id", "change_id"])
+    changes = valid_changes(Landing(spark, folder)).dropDuplicates(["change_id"])
+    versions = next_in_order(changes, ["table_name", "id"], ["change_id"], ["changed_at"]).withColumnRenamed(
+        "next_changed_at", "valid_to"
     )
-    per_record = Window.partitionBy("table_name", "id").orderBy("change_id")
-    versions = changes.withColumn("valid_to", F.lead("changed_at").over(per_record))
     return versions.where(F.col("op") != DELETE_OP).select(
         "table_name",
         "id",
