@@ -107,8 +107,12 @@ FROM t JOIN s USING (run_id)
 def task_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Duration statistics of finished task tries per DAG and task, with failure counts."""
     runs = Landing(spark, folder).runs()
-    tries = runs.where(F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()).dropDuplicates(
-        ["run_id", "task_id", "try_number"]
+    # Copies are identical in every column, so a full-row distinct removes them with a hash
+    # aggregate (a subset key would need a sort-based aggregate to keep the other columns).
+    tries = (
+        runs.where(F.col("started_at").isNotNull() & F.col("ended_at").isNotNull())
+        .select("run_id", "task_id", "try_number", "dag_id", "state", "started_at", "ended_at")
+        .distinct()
     )
     secs = seconds_between("started_at", "ended_at")
     return tries.groupBy("dag_id", "task_id").agg(
@@ -247,7 +251,7 @@ def files_landed_during_run(spark: SparkSession, folder: str, bucket_hours: int
             (F.col("task_id") == SUBMIT_TASK) & F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
         )
         .select("run_id", "try_number", "table_name", "started_at", "ended_at")
-        .dropDuplicates(["run_id", "try_number"])
+        .distinct()
         .where(F.col("started_at") <= F.col("ended_at"))
         .withColumn("bucket", F.explode(F.sequence(bucket(F.col("started_at")), bucket(F.col("ended_at")))))
     )
