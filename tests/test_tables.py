@@ -165,3 +165,24 @@ def test_alter_columns_keeps_rows_and_stage_survives_failure(spark, bronze, monk
     with pytest.raises(R.RewriteFailed) as failure:
         R.alter_columns(spark, "bronze.alt2", drop=["note"])
     assert C.read_table(spark, failure.value.staging).count() == 2
+
+
+def test_partition_scoped_rewrites_touch_only_their_partitions(spark, bronze):
+    df = spark.createDataFrame(
+        [(1, "a", "x"), (2, "a", "default"), (3, "", "default"), (4, None, "keep"), (5, "b", "keep")],
+        "id long, dt string, label string",
+    )
+    C.reset_table(df, C.TableSpec("bronze.scoped", ID_DT_LABEL, ("dt",)))
+    untouched = {f for f in C.read_table(spark, "bronze.scoped").where(F.col("dt") == "b").inputFiles()}
+    R.delete_rows(spark, "bronze.scoped", F.col("label") == "default")
+    assert rows(C.read_table(spark, "bronze.scoped")) == [(1, "a", "x"), (4, None, "keep"), (5, "b", "keep")]
+    assert [r[0] for r in spark.sql("SHOW PARTITIONS bronze.scoped").collect()].count("dt=%1F") == 0
+    assert {f for f in C.read_table(spark, "bronze.scoped").where(F.col("dt") == "b").inputFiles()} == untouched
+    R.update_rows(spark, "bronze.scoped", {"label": F.lit("unlabeled")}, F.col("dt").isNull())
+    assert rows(C.read_table(spark, "bronze.scoped")) == [(1, "a", "x"), (4, None, "unlabeled"), (5, "b", "keep")]
+    src = spark.createDataFrame([("a", 1, "merged"), ("c", 9, "new")], "dt string, id long, label string")
+    R.merge_rows(spark, "bronze.scoped", src, ["dt", "id"], ["label"])
+    assert rows(C.read_table(spark, "bronze.scoped")) == [
+        (1, "a", "merged"), (4, None, "unlabeled"), (5, "b", "keep"), (9, "c", "new")
+    ]
+    assert {f for f in C.read_table(spark, "bronze.scoped").where(F.col("dt") == "b").inputFiles()} == untouched

@@ -19,13 +19,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.catalog import (
+    PARTITION_ESCAPE,
     TableSpec,
     create_table,
     declared_columns,
     drop_table,
+    encoded_partitions,
     insert,
     partition_columns,
+    quote,
     read_table,
+    sql_string,
 )
 from tidepool.session import unique_name
 
@@ -67,21 +71,91 @@ def replace_contents(spark: SparkSession, name: str, new_rows: DataFrame) -> Non
     spark.catalog.refreshTable(name)
 
 
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(right[c])
+        cond = e if cond is None else cond & e
+    return cond
+
+
+def _partition_literal(value, encoded: bool) -> str:
+    if value is None:
+        return "NULL"
+    text = str(value)
+    if encoded and (text == "" or text.startswith(PARTITION_ESCAPE)):
+        text = PARTITION_ESCAPE + text
+    return sql_string(text)
+
+
+def replace_partitions(spark: SparkSession, name: str, new_rows: DataFrame, touched: DataFrame) -> None:
+    """Replace only the partitions listed in ``touched`` (one row per partition value tuple) with
+    ``new_rows``, which must hold the complete new contents of exactly those partitions.
+
+    The new contents are staged, written with dynamic partition overwrite, and partitions that end up
+    without rows are dropped explicitly, because a dynamic overwrite leaves partitions absent from
+    its input as they were. Partitions not in ``touched`` are never read or written.
+    """
+    spec = table_spec(spark, name)
+    parts = list(spec.partition_by)
+    staging = stage(new_rows, spec)
+    try:
+        staged = read_table(spark, staging)
+        insert(staged, name, overwrite=True, dynamic=True)
+        kept = staged.select(*parts).distinct()
+        # One row per emptied partition: bounded by the partitions the change touched.
+        emptied = touched.join(kept, _null_safe_on(touched, kept, parts), "left_anti").collect()
+        encoded = set(encoded_partitions(spark, name))
+        for row in emptied:
+            values = ", ".join(f"{quote(c)} = {_partition_literal(row[c], c in encoded)}" for c in parts)
+            spark.sql(f"ALTER TABLE {quote(name)} DROP IF EXISTS PARTITION ({values})")
+    except Exception as exc:
+        raise RewriteFailed(f"replacing partitions of {name} failed; new contents kept in {staging}", staging) from exc
+    drop_table(spark, staging)
+    spark.catalog.refreshTable(name)
+
+
+def _touched(rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+    return rows.select(*parts).distinct()
+
+
+def _within(df: DataFrame, touched: DataFrame, parts: Sequence[str]) -> DataFrame:
+    return df.join(touched, _null_safe_on(df, touched, parts), "left_semi")
+
+
 def delete_rows(spark: SparkSession, name: str, where: Column) -> None:
-    """Delete rows where ``where`` is true; rows where it is NULL or false stay."""
-    kept = read_table(spark, name).where(~F.coalesce(where, F.lit(False)))
-    replace_contents(spark, name, kept)
+    """Delete rows where ``where`` is true; rows where it is NULL or false stay.
+
+    On a partitioned table only partitions holding a deleted row are rewritten.
+    """
+    current = read_table(spark, name)
+    hit = F.coalesce(where, F.lit(False))
+    parts = partition_columns(spark, name)
+    if not parts:
+        replace_contents(spark, name, current.where(~hit))
+        return
+    touched = _touched(current.where(hit), parts)
+    replace_partitions(spark, name, _within(current, touched, parts).where(~hit), touched)
 
 
 def update_rows(spark: SparkSession, name: str, assignments: Mapping[str, Column], where: Column) -> None:
-    """Assign ``assignments`` in rows where ``where`` is true; other rows and columns are unchanged."""
+    """Assign ``assignments`` in rows where ``where`` is true; other rows and columns are unchanged.
+
+    On a partitioned table only partitions holding a matching row are rewritten, unless a partition
+    column itself is assigned, which moves rows between partitions and rewrites the table.
+    """
     current = read_table(spark, name)
     hit = F.coalesce(where, F.lit(False))
     cols = [
         (F.when(hit, assignments[c]).otherwise(F.col(c)) if c in assignments else F.col(c)).alias(c)
         for c in current.columns
     ]
-    replace_contents(spark, name, current.select(*cols))
+    parts = partition_columns(spark, name)
+    if not parts or set(parts) & set(assignments):
+        replace_contents(spark, name, current.select(*cols))
+        return
+    touched = _touched(current.where(hit), parts)
+    replace_partitions(spark, name, _within(current, touched, parts).select(*cols), touched)
 
 
 def merge_rows(
@@ -97,25 +171,32 @@ def merge_rows(
     Matched rows take the source's values of ``update`` (NULLs included) and keep their other
     columns; unmatched source rows are inserted with NULL in the columns the source lacks; target
     rows without a source row stay. A source that repeats a key is rejected, because the result
-    would depend on which copy won.
+    would depend on which copy won. When the table's partition columns are among ``keys``, only the
+    partitions the source reaches are rewritten.
     """
     if reject_duplicates:
         repeated = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         if not repeated.isEmpty():
             raise ValueError(f"merge source repeats keys {keys}: {repeated.limit(5).collect()}")
     target = read_table(spark, name)
+    parts = partition_columns(spark, name)
+    scoped = bool(parts) and set(parts) <= set(keys)
+    touched = _touched(source, parts) if scoped else None
+    if scoped:
+        target = _within(target, touched, parts)
     cols = target.columns
     src = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in update], F.lit(True).alias("_in_source"))
-    joined = target.withColumn("_in_target", F.lit(True)).join(src, list(keys), "full")
-    out = []
-    for c in cols:
-        if c in keys:
-            out.append(F.col(c))
-        elif c in update:
-            out.append(F.when(F.col("_in_source"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    replace_contents(spark, name, joined.select(*out))
+    joined = target.join(src, list(keys), "full")
+    out = [
+        F.when(F.col("_in_source"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) if c in update and c not in keys
+        else F.col(c)
+        for c in cols
+    ]
+    merged = joined.select(*out)
+    if scoped:
+        replace_partitions(spark, name, merged, touched)
+    else:
+        replace_contents(spark, name, merged)
 
 
 def alter_columns(
