@@ -60,7 +60,7 @@ def test_drift_matches_model(spark, medium):
 
 
 def test_create_schema_twice_changes_nothing(spark, small, tmp_path):
-    first = sorted(tuple(r) for r in catalog_jobs.create_schema_job(spark, small, str(tmp_path)).collect())
+    first = sorted(tuple(r) for r in catalog_jobs.create_schema_job(spark, small).collect())
     second = sorted(tuple(r) for r in catalog_jobs.create_schema_job(spark, small, str(tmp_path / "other")).collect())
     assert first == second
     assert {r[0] for r in first} == {d["namespace"] for d in _records(small, "table_defs")}
