@@ -21,9 +21,10 @@ from tidepool.operators.aggregates import latest_by
 from tidepool.operators.catalog import TableSpec, create_table, drop_table, read_table, table_exists
 from tidepool.plans.changes import RECORD_NAMES, apply_changes, latest_records
 from tidepool.plans.common import ensure_namespace
-from tidepool.session import checkpoint_dir
+from tidepool.session import checkpoint_dir, settings
 from tidepool.sources import Landing
 from tidepool.sources.tables import stream_input
+from tidepool.streaming.ingest import ROCKSDB_PROVIDER, STATE_STORE_PROVIDER
 from tidepool.streaming.sink import batch_writer
 
 CHANGE_POSITIONS = "bronze.change_positions"
@@ -59,14 +60,15 @@ def run_change_stream(
     if not table_exists(spark, CHANGE_POSITIONS):
         create_table(spark, TableSpec(CHANGE_POSITIONS, POSITION_COLUMNS, ("batch_id",)))
     stream = stream_input(spark, changes_folder or folder, "row_changes", files_per_batch)
-    query = (
-        newest_positions(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(batch_writer(CHANGE_POSITIONS))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with settings(spark, **{STATE_STORE_PROVIDER: ROCKSDB_PROVIDER}):
+        query = (
+            newest_positions(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(batch_writer(CHANGE_POSITIONS))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
 
 

@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.catalog import TableSpec, create_table, drop_table, read_table, table_exists
 from tidepool.plans.common import ensure_namespace
-from tidepool.session import checkpoint_dir
+from tidepool.session import checkpoint_dir, settings
 from tidepool.sources import Landing
 from tidepool.sources.tables import stream_input
 from tidepool.streaming.sink import batch_writer
 
 STREAMED_RECORDS = "bronze.streamed_records"
+# State of streaming deduplication and aggregation lives in RocksDB on local disk, checkpointed to
+# the checkpoint folder, so it can grow past executor memory.
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 RECORD_KEY = ("table_name", "id", "dt", "label", "note", "event_ts")
 STREAMED_COLUMNS = (
     ("table_name", "STRING"), ("id", "BIGINT"), ("dt", "STRING"), ("label", "STRING"), ("note", "STRING"),
@@ -39,7 +43,17 @@ def registered_records(stream: DataFrame, landing: Landing) -> DataFrame:
     records = joined.where(F.col("id").isNotNull()).select(
         "table_name", "id", "dt", "label", note.alias("note"), "event_ts"
     )
-    return records.dropDuplicates(list(RECORD_KEY))
+    return records.withColumn("_record", record_digest(*RECORD_KEY)).dropDuplicates(["_record"]).drop("_record")
+
+
+def record_digest(*cols: str):
+    """A 256-bit digest of a record's values, NULLs included, as the deduplication state key.
+
+    The JSON form names every field and omits NULL ones, so two records share it only when equal in
+    every column (NULL equal to NULL); the state then holds 32 bytes per distinct record instead of
+    the record's text, which may run to kilobytes.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256))
 
 
 def run_landing_stream(
@@ -58,13 +72,14 @@ def run_landing_stream(
     if not table_exists(spark, STREAMED_RECORDS):
         create_table(spark, TableSpec(STREAMED_RECORDS, STREAMED_COLUMNS, ("batch_id",)))
     stream = stream_input(spark, rows_folder or folder, "landing_rows", files_per_batch)
-    query = (
-        registered_records(stream, landing)
-        .writeStream.foreachBatch(batch_writer(STREAMED_RECORDS))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with settings(spark, **{STATE_STORE_PROVIDER: ROCKSDB_PROVIDER}):
+        query = (
+            registered_records(stream, landing)
+            .writeStream.foreachBatch(batch_writer(STREAMED_RECORDS))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
 
 
