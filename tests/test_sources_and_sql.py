@@ -5,7 +5,6 @@ operations and scalar functions, each compared with DuckDB over the same tables.
 from __future__ import annotations
 
 import json
-import os
 
 import pytest
 

@@ -19,7 +19,6 @@ from tidepool.operators.catalog import (
     drop_table as drop_one,
     schema_location,
     specs_from_rows,
-    table_exists,
 )
 from tidepool.session import lakehouse_root
 from tidepool.sources import Landing

@@ -21,7 +21,8 @@ def classify_rows(landing: Landing) -> DataFrame:
 
     Rules: ``null_id`` (id is NULL), ``bad_dt`` (dt not exactly a real ``yyyy-MM-dd``),
     ``empty_label`` (NULL or only white space), ``unknown_file`` (no such file),
-    ``unregistered_table`` (the file's target is not a registered table name, exact text).
+    ``unregistered_table`` (the row's target is not a registered table name, exact text; a row of an
+    unknown file has no target and so breaks this rule as well).
     """
     files = landing.files().select("file_id", "table_name", "path", F.lit(True).alias("_known"))
     registered = landing.defs().select("table_name", F.lit(True).alias("_registered"))
@@ -31,7 +32,7 @@ def classify_rows(landing: Landing) -> DataFrame:
         ("empty_label", blank_text("label")),
         ("null_id", F.col("id").isNull()),
         ("unknown_file", F.col("_known").isNull()),
-        ("unregistered_table", F.col("_known").isNotNull() & F.col("_registered").isNull()),
+        ("unregistered_table", F.col("_registered").isNull()),
     ]
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
     return rows.withColumn("reasons", reasons).drop("_known", "_registered")
@@ -58,7 +59,7 @@ q AS (
            CASE WHEN label IS NULL OR regexp_replace(label, '[ \\t\\n]', '', 'g') = '' THEN 'empty_label' END,
            CASE WHEN id IS NULL THEN 'null_id' END,
            CASE WHEN NOT known THEN 'unknown_file' END,
-           CASE WHEN known AND NOT registered THEN 'unregistered_table' END], lambda x: x IS NOT NULL) AS reasons
+           CASE WHEN NOT registered THEN 'unregistered_table' END], lambda x: x IS NOT NULL) AS reasons
   FROM c)
 """
 
