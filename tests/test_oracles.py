@@ -22,6 +22,8 @@ CASES = [
     (landing.normalize_dt, landing.PARSED_DT_FORMS_SQL),
     (landing.label_normalization, landing.CANONICAL_LABELS_SQL),
     (landing.partition_skew_report, landing.LARGEST_RAW_PARTITION_SQL),
+    (landing.landing_volume_by_day, landing.DAILY_INTAKE_SQL),
+    (landing.file_format_mix, landing.FORMATS_PER_TABLE_SQL),
     (quality.quarantined_rows, quality.QUARANTINED_ROWS_SQL),
     (quality.row_validation_summary, quality.RULE_VIOLATIONS_PER_TABLE_SQL),
     (quality.referential_check, quality.BROKEN_REFERENCES_SQL),

@@ -65,6 +65,8 @@ JOBS: dict[str, Job] = {
     "count_rows": landing.count_rows,
     "count_by_partition": landing.count_by_partition,
     "first_landed_file": landing.first_landed_file,
+    "landing_volume_by_day": landing.landing_volume_by_day,
+    "file_format_mix": landing.file_format_mix,
     "late_arrivals": daily.late_arrivals,
     "table_freshness": daily.table_freshness,
     "approx_distinct_ids_per_day": daily.approx_distinct_ids_per_day,

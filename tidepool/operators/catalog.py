@@ -146,10 +146,12 @@ def drop_table(spark: SparkSession, name: str) -> bool:
     return existed
 
 
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote(name)}").collect()}
+
+
 def table_property(spark: SparkSession, name: str, key: str) -> str | None:
-    rows = spark.sql(f"SHOW TBLPROPERTIES {quote(name)}").collect()
-    props = {r["key"]: r["value"] for r in rows}
-    return props.get(key)
+    return table_properties(spark, name).get(key)
 
 
 def set_table_property(spark: SparkSession, name: str, key: str, value: str) -> None:
@@ -185,9 +187,12 @@ def decode_partition(c: Column) -> Column:
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table by catalog name with decoded partition values, in declared column order."""
     df = spark.table(name)
-    for c in encoded_partitions(spark, name):
+    props = table_properties(spark, name)
+    encoded = [c for c in (props.get(ENCODED_PARTITIONS_PROP) or "").split(",") if c]
+    declared = (props.get(DECLARED_COLUMNS_PROP) or "").split(",") if props.get(DECLARED_COLUMNS_PROP) else df.columns
+    for c in encoded:
         df = df.withColumn(c, decode_partition(F.col(c)))
-    return df.select(*[quote(c) for c in declared_columns(spark, name)])
+    return df.select(*[quote(c) for c in declared])
 
 
 def refresh(spark: SparkSession, name: str) -> None:

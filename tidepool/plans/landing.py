@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import canonical_label, lenient_day
 from tidepool.sources import Landing, read_input
+from tidepool.sources.files import FORMATS
 
 GROWING_TABLES = ("landing_rows", "landing_files", "load_runs", "row_changes")
 
@@ -250,3 +251,56 @@ SELECT label AS label_raw,
        count(*) AS rows
 FROM landing_rows GROUP BY label
 """
+
+
+def landing_volume_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target table and landing day: files, bytes, manifest rows (NULL counts left out of the
+    sum, and counted), and rows actually landed — the daily intake a capacity plan starts from.
+
+    Landed rows are counted per file before they meet the file table.
+    """
+    landing = Landing(spark, folder)
+    per_file = landing.rows().groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
+    files = landing.files().join(per_file, "file_id", "left")
+    return files.groupBy("table_name", F.to_date("landed_at").alias("landing_day")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("size_bytes").alias("bytes"),
+        F.sum("declared_rows").alias("declared_rows"),
+        F.count_if(F.col("declared_rows").isNull()).alias("files_without_count"),
+        F.sum(F.coalesce(F.col("n"), F.lit(0))).cast("bigint").alias("landed_rows"),
+    )
+
+
+DAILY_INTAKE_SQL = """
+WITH n AS (SELECT file_id, count(*) AS n FROM landing_rows GROUP BY file_id)
+SELECT f.table_name, f.landed_at::DATE AS landing_day, count(*) AS files, sum(f.size_bytes) AS bytes,
+       sum(f.declared_rows) AS declared_rows, count(*) FILTER (WHERE f.declared_rows IS NULL) AS files_without_count,
+       coalesce(sum(n.n), 0)::BIGINT AS landed_rows
+FROM landing_files f LEFT JOIN n USING (file_id)
+GROUP BY f.table_name, f.landed_at::DATE
+"""
+
+
+def file_format_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target table and reader format: files and the declared spellings they arrived under.
+
+    Declared formats are free text (``PARQUET``, ``json.gz``); each maps to the reader that loads it,
+    or to NULL when no reader accepts it. The spelling list per group is bounded by the handful of
+    spellings in use.
+    """
+    files = Landing(spark, folder).files()
+    spelled = F.lower(F.trim(F.col("file_format")))
+    reader = F.coalesce(*[F.when(spelled == k, F.lit(v)) for k, v in FORMATS.items()])
+    return files.groupBy("table_name", reader.alias("reader_format")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.array_sort(F.collect_set("file_format")).alias("spellings"),
+    )
+
+
+FORMATS_PER_TABLE_SQL = """
+SELECT table_name,
+       CASE lower(trim(file_format)) WHEN 'parquet' THEN 'parquet' WHEN 'json' THEN 'json' WHEN 'json.gz' THEN 'json'
+            WHEN 'jsonl' THEN 'json' WHEN 'csv' THEN 'csv' WHEN 'csv.gz' THEN 'csv' END AS reader_format,
+       count(*) AS files, list_sort(list_distinct(list(file_format))) AS spellings
+FROM landing_files GROUP BY 1, 2
+"""
