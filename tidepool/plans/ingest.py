@@ -30,7 +30,7 @@ from tidepool.operators.catalog import (
 )
 from tidepool.operators.parallel import run_all
 from tidepool.plans.common import ensure_namespace
-from tidepool.plans.quality import classify_rows
+from tidepool.plans.quality import classify_rows, file_facts
 from tidepool.session import lakehouse_root, unique_name
 from tidepool.sources import Landing
 
@@ -130,18 +130,12 @@ INGEST_BATCH = "bronze.ingest_batch"
 def classified_for_ingest(landing: Landing, skip_paths: DataFrame | None = None) -> DataFrame:
     """Every landed row once, with its target, rule breaks and whether its file counts for loading.
 
-    A file counts when it is the first delivery of its path and its path is not in ``skip_paths``.
-    ``note`` is NULL for targets whose declared columns lack it.
+    A file counts when it is the first delivery of its path to a registered target and its path is
+    not in ``skip_paths``. ``note`` is NULL for targets whose declared columns lack it. The raw rows
+    meet the per-file facts in a single join.
     """
-    files = landing.files()
-    first = files.groupBy("path").agg(F.min(F.struct("landed_at", "file_id")).alias("w")).select(
-        F.col("w.file_id").alias("file_id"), F.lit(True).alias("_first")
-    )
-    if skip_paths is not None:
-        first = first.join(files.select("file_id", "path"), "file_id").join(skip_paths, "path", "left_anti").drop("path")
-    defs = F.broadcast(landing.defs().select("table_name", "column_names"))
-    classified = classify_rows(landing).join(first, "file_id", "left").join(defs, "table_name", "left")
-    counted = F.coalesce(F.col("_first"), F.lit(False)) & F.col("column_names").isNotNull()
+    classified = classify_rows(landing, file_facts(landing, skip_paths))
+    counted = F.coalesce(F.col("_first"), F.lit(False)) & F.coalesce(F.col("_registered"), F.lit(False))
     note = F.when(F.array_contains("column_names", "note"), F.col("note"))
     return classified.select(
         "table_name", "file_id", "id", "dt", "label", note.alias("note"), F.col("note").alias("raw_note"),

@@ -16,17 +16,38 @@ from tidepool.sources import Landing
 ROW_RULES = ("bad_dt", "empty_label", "null_id", "unknown_file", "unregistered_table")
 
 
-def classify_rows(landing: Landing) -> DataFrame:
-    """Landed rows with the target table of their file and the sorted list of rules they break.
+def file_facts(landing: Landing, skip_paths: DataFrame | None = None) -> DataFrame:
+    """One row per landed file: target, whether the target is registered (and its declared
+    columns), and whether the file is the first delivery of its path.
+
+    Everything a landed row needs from the file side, so the raw rows join file metadata once. A
+    path's first delivery is the earliest ``(landed_at, file_id)``, picked by one ``min(struct)``
+    per path; paths in ``skip_paths`` have no first delivery.
+    """
+    files = landing.files()
+    first = files.groupBy("path").agg(F.min(F.struct("landed_at", "file_id")).alias("w")).select(
+        F.col("w.file_id").alias("file_id"), F.lit(True).alias("_first")
+    )
+    facts = files.select("file_id", "table_name", "path", F.lit(True).alias("_known")).join(first, "file_id", "left")
+    if skip_paths is not None:
+        done = skip_paths.select("path", F.lit(True).alias("_done")).distinct()
+        facts = facts.join(done, "path", "left").withColumn(
+            "_first", F.col("_first") & F.col("_done").isNull()
+        ).drop("_done")
+    registered = landing.defs().select("table_name", "column_names", F.lit(True).alias("_registered"))
+    return facts.join(F.broadcast(registered), "table_name", "left")
+
+
+def classify_rows(landing: Landing, facts: DataFrame | None = None) -> DataFrame:
+    """Landed rows with the facts of their file and the sorted list of rules they break.
 
     Rules: ``null_id`` (id is NULL), ``bad_dt`` (dt not exactly a real ``yyyy-MM-dd``),
     ``empty_label`` (NULL or only white space), ``unknown_file`` (no such file),
     ``unregistered_table`` (the row's target is not a registered table name, exact text; a row of an
     unknown file has no target and so breaks this rule as well).
     """
-    files = landing.files().select("file_id", "table_name", "path", F.lit(True).alias("_known"))
-    registered = landing.defs().select("table_name", F.lit(True).alias("_registered"))
-    rows = landing.rows().join(files, "file_id", "left").join(F.broadcast(registered), "table_name", "left")
+    facts = facts if facts is not None else file_facts(landing)
+    rows = landing.rows().join(facts, "file_id", "left")
     checks: list[tuple[str, Column]] = [
         ("bad_dt", strict_day("dt").isNull()),
         ("empty_label", blank_text("label")),
@@ -35,7 +56,7 @@ def classify_rows(landing: Landing) -> DataFrame:
         ("unregistered_table", F.col("_registered").isNull()),
     ]
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
-    return rows.withColumn("reasons", reasons).drop("_known", "_registered")
+    return rows.withColumn("reasons", reasons)
 
 
 def quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
