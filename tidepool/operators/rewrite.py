@@ -50,11 +50,15 @@ def table_spec(spark: SparkSession, name: str) -> TableSpec:
 
 
 def stage(df: DataFrame, spec: TableSpec) -> str:
-    """Write ``df`` into a new managed staging table shaped like ``spec``; return its name."""
+    """Write ``df`` into a new managed staging table with the columns of ``spec``; return its name.
+
+    The staged copy is not partitioned: it is read once, in full, to replace the target, so it is
+    written as a few large files rather than one file per target partition.
+    """
     spark = df.sparkSession
     namespace, table = spec.name.split(".", 1) if "." in spec.name else ("default", spec.name)
     staging = f"{namespace}.{unique_name(table + '__staging')}"
-    create_table(spark, TableSpec(staging, spec.columns, spec.partition_by))
+    create_table(spark, TableSpec(staging, spec.columns))
     insert(df, staging, overwrite=True)
     return staging
 

@@ -359,7 +359,7 @@ def daily_partition_refresh(spark: SparkSession, folder: str) -> DataFrame:
     create_table(spark, TableSpec(DAY_ROWS, DAY_ROWS_COLUMNS, ("table_name", "day")))
     newest = landing.files().agg(F.max(F.to_date("landed_at")).alias("d")).collect()[0]["d"]
     before = _valid_rows(landing).where(F.col("landing_day") < F.lit(newest)).drop("landing_day")
-    insert(before, DAY_ROWS, overwrite=True, dynamic=True)
+    append(before, DAY_ROWS)
     refresh_reopened(spark, landing, newest)
     return reopened_partitions(landing)
 
