@@ -186,3 +186,15 @@ def test_partition_scoped_rewrites_touch_only_their_partitions(spark, bronze):
         (1, "a", "merged"), (4, None, "unlabeled"), (5, "b", "keep"), (9, "c", "new")
     ]
     assert {f for f in C.read_table(spark, "bronze.scoped").where(F.col("dt") == "b").inputFiles()} == untouched
+
+
+def test_describe_live_table(spark, bronze):
+    df = spark.createDataFrame([(1, "d", "a")], "id long, dt string, label string")
+    C.reset_table(df, C.TableSpec("bronze.described", ID_DT_LABEL, ("dt",)))
+    row = C.describe_table(spark, "bronze.described").first()
+    assert row["table_name"] == "bronze.described"
+    assert row["n_columns"] == 3 and row["partition_cols"] == ["dt"]
+    assert row["location"].endswith("/bronze/described")
+    assert C.columns_of(spark, "bronze.described") == [
+        (1, "id", "BIGINT", False), (2, "dt", "STRING", True), (3, "label", "STRING", False)
+    ]

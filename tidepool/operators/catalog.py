@@ -205,10 +205,6 @@ def refresh(spark: SparkSession, name: str) -> None:
 # ---------------------------------------------------------------------------------------------
 
 
-def _target_types(spark: SparkSession, name: str) -> dict[str, str]:
-    return {f.name: f.dataType.simpleString() for f in spark.table(name).schema.fields}
-
-
 def align_by_name(spark: SparkSession, df: DataFrame, name: str, fill_missing: bool = True) -> DataFrame:
     """Project ``df`` onto the storage layout of table ``name``, matching columns by name.
 
@@ -361,7 +357,3 @@ def specs_from_rows(rows: Iterable, root: str) -> list[TableSpec]:
             )
         )
     return specs
-
-
-def storage_order(spark: SparkSession, name: str) -> Sequence[str]:
-    return spark.table(name).columns

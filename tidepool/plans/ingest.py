@@ -110,20 +110,6 @@ def load_tables_from_stage(
     run_all([load(spec) for spec in specs])
 
 
-def read_bronze(spark: SparkSession, specs: list[TableSpec]) -> DataFrame:
-    """Union of the bronze tables with their table name, in the loaded-row layout."""
-    out = None
-    for spec in specs:
-        t = read_table(spark, spec.name)
-        cols = [F.lit(spec.name).alias("table_name")] + [
-            (F.col(c) if c in t.columns else F.lit(None).cast("string")).alias(c)
-            for c in LOADED_COLUMNS[1:]
-        ]
-        one = t.select(*cols)
-        out = one if out is None else out.unionByName(one)
-    return out
-
-
 INGEST_BATCH = "bronze.ingest_batch"
 
 

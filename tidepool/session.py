@@ -56,15 +56,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def new_run_root(spark: SparkSession, job: str) -> str:
-    """A fresh storage root for one run of ``job`` under the session warehouse.
-
-    Every run writes its tables under its own root, so a DataFrame returned by an earlier run keeps
-    reading its own files even after a later run replaces the catalog entry of the same name.
-    """
-    return f"{warehouse_dir(spark)}/_runs/{job}/{uuid.uuid4().hex}"
-
-
 def unique_name(prefix: str) -> str:
     """A collision-free identifier for temporary views and staging tables."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
