@@ -172,9 +172,9 @@ def merge_rows(
 ) -> None:
     """Upsert ``source`` into table ``name`` by ``keys``.
 
-    Matched rows take the source's values of ``update`` (NULLs included) and keep their other
-    columns; unmatched source rows are inserted with NULL in the columns the source lacks; target
-    rows without a source row stay. A source that repeats a key is rejected, because the result
+    Keys match NULL-safely. Matched rows take the source's values of ``update`` (NULLs included)
+    and keep their other columns; unmatched source rows are inserted with NULL in the columns the
+    source lacks; target rows without a source row stay. A source that repeats a key is rejected, because the result
     would depend on which copy won. When the table's partition columns are among ``keys``, only the
     partitions the source reaches are rewritten.
     """
@@ -189,13 +189,25 @@ def merge_rows(
     if scoped:
         target = _within(target, touched, parts)
     cols = target.columns
-    src = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in update], F.lit(True).alias("_in_source"))
-    joined = target.join(src, list(keys), "full")
-    out = [
-        F.when(F.col("_in_source"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) if c in update and c not in keys
-        else F.col(c)
-        for c in cols
-    ]
+    src = source.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        *[F.col(c).alias(f"_s_{c}") for c in update],
+        F.lit(True).alias("_in_source"),
+    )
+    # Keys match NULL-safely: a NULL partition value is an ordinary value of these tables.
+    on = None
+    for k in keys:
+        e = target[k].eqNullSafe(src[f"_k_{k}"])
+        on = e if on is None else on & e
+    joined = target.withColumn("_in_target", F.lit(True)).join(src, on, "full")
+    out = []
+    for c in cols:
+        if c in keys:
+            out.append(F.when(F.col("_in_target").isNotNull(), F.col(c)).otherwise(F.col(f"_k_{c}")).alias(c))
+        elif c in update:
+            out.append(F.when(F.col("_in_source").isNotNull(), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
     merged = joined.select(*out)
     if scoped:
         replace_partitions(spark, name, merged, touched)
