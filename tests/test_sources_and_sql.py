@@ -13,6 +13,7 @@ from tidepool.operators import catalog as C
 from tidepool.operators.checks import CheckFailed, write_and_verify
 from tidepool.plans.adhoc import register_inputs, sql
 from tidepool.plans.common import ensure_namespace
+from tidepool.sources import register_samples
 from tidepool.sources.files import ingest_raw
 
 ID_DT_LABEL = (("id", "BIGINT"), ("dt", "STRING"), ("label", "STRING"))
@@ -143,3 +144,8 @@ def test_nested_and_json_functions(spark, medium):
     assert row["upper_cols"] == ["ID", "DT", "LABEL"]
     assert row["keys"] == ["id", "dt", "label"]
     assert row["k"] == 69
+
+
+def test_sample_tables_as_views(spark, small):
+    assert register_samples(spark, small, ("nation", "region")) == ["nation", "region"]
+    assert spark.sql("SELECT count(*) AS n FROM nation JOIN region ON n_regionkey = r_regionkey").first()["n"] == 25
