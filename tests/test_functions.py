@@ -12,7 +12,7 @@ from tidepool.functions import canonical_label, lenient_day, path_day_text, stri
 from tidepool.functions.text import canonical_text
 
 ODD_DAYS = ["2026-01-05", " 2026-01-05 ", "2026/01/05", "2026-02-30", "007", "0", "-1", "20260105", "", None,
-            "1970-01-01", "2099-12-31", "2026-1-05", "\t2026-01-05"]
+            "1970-01-01", "2099-12-31", "2026-1-05", "\t2026-01-05", "2026-01-05\n"]
 
 
 def test_strict_and_lenient_days(spark):
@@ -23,7 +23,7 @@ def test_strict_and_lenient_days(spark):
     assert got[" 2026-01-05 "] == (None, d)
     assert got["2026/01/05"] == (None, d)
     assert got["1970-01-01"] == (dt.date(1970, 1, 1),) * 2
-    for bad in ["2026-02-30", "007", "0", "-1", "20260105", "", None, "2026-1-05", "\t2026-01-05"]:
+    for bad in ["2026-02-30", "007", "0", "-1", "20260105", "", None, "2026-1-05", "\t2026-01-05", "2026-01-05\n"]:
         assert got[bad] == (None, None), bad
 
 

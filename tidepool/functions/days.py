@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exactly four digits, dash, two digits, dash, two digits.
-ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Exactly four digits, dash, two digits, dash, two digits; ``\z`` is the absolute end (``$`` would
+# also match before a trailing newline).
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # The same with slashes.
-SLASH_DAY = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
+SLASH_DAY = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
