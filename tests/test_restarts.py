@@ -49,14 +49,16 @@ def test_landing_stream_resumes_without_loss_or_repeats(spark, small, tmp_path):
     rows = spark.read.parquet(os.path.join(small, "landing_rows.parquet"))
     stream_folder = str(tmp_path / "in")
     checkpoint = str(tmp_path / "checkpoint")
-    spark.sql("DROP TABLE IF EXISTS " + stream_ingest.STREAMED_RECORDS)
+    output = str(tmp_path / "records")
     h = F.abs(F.xxhash64("file_id", "id", "label")) % 4
     _write_parts(rows, stream_folder, "landing_rows", [h == 3, h == 1])
-    stream_ingest.run_landing_stream(spark, small, checkpoint, rows_folder=stream_folder, files_per_batch=1)
+    stream_ingest.run_landing_stream(spark, small, checkpoint, output, rows_folder=stream_folder, files_per_batch=1)
     _write_parts(rows, stream_folder, "landing_rows", [h == 0, h == 2, h == 1])
-    stream_ingest.run_landing_stream(spark, small, checkpoint, rows_folder=stream_folder, files_per_batch=2)
-    stream_ingest.run_landing_stream(spark, small, checkpoint, rows_folder=stream_folder)
-    assert_same_rows(stream_ingest.streamed_records(spark), small, stream_ingest.DISTINCT_REGISTERED_RECORDS_SQL)
+    stream_ingest.run_landing_stream(spark, small, checkpoint, output, rows_folder=stream_folder, files_per_batch=2)
+    stream_ingest.run_landing_stream(spark, small, checkpoint, output, rows_folder=stream_folder)
+    assert_same_rows(
+        stream_ingest.streamed_records(spark, output), small, stream_ingest.DISTINCT_REGISTERED_RECORDS_SQL
+    )
 
 
 def test_change_stream_ignores_stale_and_repeated_changes(spark, small, tmp_path):

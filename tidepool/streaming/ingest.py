@@ -14,12 +14,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.catalog import TableSpec, create_table, drop_table, read_table, table_exists
+from tidepool.operators.catalog import quote, sql_string
 from tidepool.plans.common import ensure_namespace
-from tidepool.session import checkpoint_dir, settings
+from tidepool.session import checkpoint_dir, lakehouse_root, settings
 from tidepool.sources import Landing
 from tidepool.sources.tables import stream_input
-from tidepool.streaming.sink import batch_writer
 
 STREAMED_RECORDS = "bronze.streamed_records"
 # State of streaming deduplication and aggregation lives in RocksDB on local disk, checkpointed to
@@ -27,10 +26,6 @@ STREAMED_RECORDS = "bronze.streamed_records"
 STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 RECORD_KEY = ("table_name", "id", "dt", "label", "note", "event_ts")
-STREAMED_COLUMNS = (
-    ("table_name", "STRING"), ("id", "BIGINT"), ("dt", "STRING"), ("label", "STRING"), ("note", "STRING"),
-    ("event_ts", "TIMESTAMP_NTZ"), ("batch_id", "BIGINT"),
-)
 
 
 def registered_records(stream: DataFrame, landing: Landing) -> DataFrame:
@@ -60,22 +55,24 @@ def run_landing_stream(
     spark: SparkSession,
     folder: str,
     checkpoint: str,
+    output: str,
     rows_folder: str | None = None,
     files_per_batch: int | None = None,
 ) -> None:
-    """Process all landed-row files available now, resuming from ``checkpoint``.
+    """Process all landed-row files available now into ``output``, resuming from ``checkpoint``.
 
-    ``rows_folder`` holds the streamed ``landing_rows``; by default the inputs' folder.
+    ``output`` is written by Spark's Parquet file sink, whose metadata log commits each micro-batch
+    exactly once: a batch replayed after a stop replaces its own files, and readers of ``output``
+    see only committed batches. ``rows_folder`` holds the streamed ``landing_rows``; by default the
+    inputs' folder.
     """
     landing = Landing(spark, folder)
-    ensure_namespace(spark, "bronze")
-    if not table_exists(spark, STREAMED_RECORDS):
-        create_table(spark, TableSpec(STREAMED_RECORDS, STREAMED_COLUMNS, ("batch_id",)))
     stream = stream_input(spark, rows_folder or folder, "landing_rows", files_per_batch)
     with settings(spark, **{STATE_STORE_PROVIDER: ROCKSDB_PROVIDER}):
         query = (
             registered_records(stream, landing)
-            .writeStream.foreachBatch(batch_writer(STREAMED_RECORDS))
+            .writeStream.format("parquet")
+            .option("path", output)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
@@ -83,16 +80,22 @@ def run_landing_stream(
     query.awaitTermination()
 
 
-def streamed_records(spark: SparkSession) -> DataFrame:
-    return read_table(spark, STREAMED_RECORDS).select(*RECORD_KEY)
+def streamed_records(spark: SparkSession, output: str) -> DataFrame:
+    """The committed records of the landing stream at ``output``."""
+    return spark.read.parquet(output).select(*RECORD_KEY)
 
 
 def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the landing stream from a fresh checkpoint until drained; return the bronze records."""
-    drop_table(spark, STREAMED_RECORDS)
-    checkpoint = f"{checkpoint_dir(spark)}/streams/landing_ingest/{uuid.uuid4().hex}"
-    run_landing_stream(spark, folder, checkpoint)
-    return streamed_records(spark)
+    """Run the landing stream from a fresh checkpoint until drained into ``bronze.streamed_records``
+    and return the records read back by that name."""
+    ensure_namespace(spark, "bronze")
+    run = uuid.uuid4().hex
+    checkpoint = f"{checkpoint_dir(spark)}/streams/landing_ingest/{run}"
+    output = f"{lakehouse_root(spark)}/bronze/streamed_records/{run}"
+    run_landing_stream(spark, folder, checkpoint, output)
+    spark.sql(f"DROP TABLE IF EXISTS {quote(STREAMED_RECORDS)}")
+    spark.sql(f"CREATE TABLE {quote(STREAMED_RECORDS)} USING parquet LOCATION {sql_string(output)}")
+    return spark.table(STREAMED_RECORDS).select(*RECORD_KEY)
 
 
 DISTINCT_REGISTERED_RECORDS_SQL = """
