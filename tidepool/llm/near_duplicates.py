@@ -165,7 +165,8 @@ def link_texts(texts: DataFrame, block: int = BLOCK) -> DataFrame:
     hubs = top_n_per_group(large, ["root"], [F.col("weight").desc(), F.col("key")], HUBS, spread=F.xxhash64("key"))
     everywhere = hubs.withColumn("part", F.explode(F.sequence(F.lit(0), F.ceil(F.col("size") / block) - 1)))
     placed = members.withColumn("part", part(block)).select("key", place("part")).unionByName(everywhere.select("key", place("part"))).distinct()
-    one = texts.dropDuplicates(["key"])
+    # only texts that may have links are moved again, once each
+    one = stored(texts.join(members.select("key"), "key").dropDuplicates(["key"]), "texts")
     links = stored(_links_of(placed, one), "links")
     if large.isEmpty():
         return components(links).withColumnRenamed("id", "key")
