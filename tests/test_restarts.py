@@ -73,3 +73,27 @@ def test_change_stream_ignores_stale_and_repeated_changes(spark, small, tmp_path
     _write_parts(feed, stream_folder, "row_changes", [early, late])
     stream_changes.run_change_stream(spark, small, checkpoint, changes_folder=stream_folder, files_per_batch=1)
     assert_same_rows(stream_changes.current_records(spark, small), small, changes.APPLIED_FEED_SQL)
+
+
+def test_incremental_load_keeps_committed_files_of_a_reopened_day(spark, small, tmp_path):
+    for name in ("landing_rows", "table_defs"):
+        os.symlink(os.path.join(small, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    files = spark.read.parquet(os.path.join(small, "landing_files.parquet"))
+    target = str(tmp_path / "landing_files.parquet")
+    ingest.reset_incremental(spark)
+    files.where("file_id % 2 = 0").write.parquet(target)
+    ingest.incremental_load(spark, str(tmp_path))
+    files.where("file_id % 2 = 1").write.mode("append").parquet(target)
+    spark.catalog.refreshByPath(target)
+    ingest.incremental_load(spark, str(tmp_path))
+    loaded = ingest.committed_rows(spark)
+    late_twins = files.groupBy("path").agg(F.collect_set(F.col("file_id") % 2).alias("halves")).where(F.size("halves") > 1)
+    unsure = files.join(late_twins, "path").select("file_id")  # which delivery came first depends on the order of runs
+    expected = ingest.loadable_rows(ingest.Landing(spark, small)).join(unsure, "file_id", "left_anti")
+    assert loaded.join(unsure, "file_id", "left_anti").count() == expected.count()
+
+
+def test_record_digest_tells_microseconds_apart(spark):
+    times = "SELECT timestamp_ntz'2026-01-01 10:00:00.123456' AS event_ts UNION ALL SELECT timestamp_ntz'2026-01-01 10:00:00.123457'"
+    digests = spark.sql(times).select(stream_ingest.record_digest("event_ts").alias("d"))
+    assert digests.distinct().count() == 2

@@ -198,3 +198,18 @@ def test_describe_live_table(spark, bronze):
     assert C.columns_of(spark, "bronze.described") == [
         (1, "id", "BIGINT", False), (2, "dt", "STRING", True), (3, "label", "STRING", False)
     ]
+
+
+def test_reset_and_alter_stay_at_an_explicit_location(spark, tmp_path):
+    from tidepool.operators import catalog, rewrite
+
+    catalog.create_schema(spark, "placed")
+    spec = catalog.TableSpec("placed.readings", (("id", "BIGINT"), ("v", "INT")), (), str(tmp_path / "readings"))
+    for n in (3, 5):
+        catalog.reset_table(spark.range(n).selectExpr("id", "cast(id as int) AS v"), spec)
+        assert catalog.read_table(spark, "placed.readings").count() == n
+    rewrite.alter_columns(spark, "placed.readings", rename={"v": "w"})
+    assert str(tmp_path) in catalog.table_location(spark, "placed.readings")
+    assert catalog.read_table(spark, "placed.readings").columns == ["id", "w"]
+    catalog.reset_table(spark.range(2).selectExpr("id", "cast(id as int) AS v"), spec)
+    assert catalog.read_table(spark, "placed.readings").count() == 2

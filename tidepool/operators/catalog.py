@@ -19,12 +19,15 @@ module hides each of them:
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.session import settings
+from tidepool.session import settings, unique_name
+
+_OVERWRITE = RLock()
 
 # Table properties written by this library.
 DECLARED_COLUMNS_PROP = "tidepool.declared_columns"
@@ -257,8 +260,9 @@ def insert(
         aligned.write.insertInto(name)
         return
     # The writer option is ignored by insertInto, so the mode is set on the session for this write.
+    # The session has one mode for all threads, so overwrites take turns.
     mode = "dynamic" if dynamic else "static"
-    with settings(spark, **{"spark.sql.sources.partitionOverwriteMode": mode}):
+    with _OVERWRITE, settings(spark, **{"spark.sql.sources.partitionOverwriteMode": mode}):
         aligned.write.insertInto(name, overwrite=True)
 
 
@@ -280,9 +284,14 @@ def insert_values(spark: SparkSession, name: str, rows: Sequence[Sequence]) -> N
 
 
 def reset_table(df: DataFrame, spec: TableSpec) -> None:
-    """Drop, create and load ``spec.name`` from ``df`` so a rerun gives the same rows, not twice as many."""
+    """Drop, create and load ``spec.name`` from ``df`` so a rerun gives the same rows, not twice as many.
+
+    Files at an explicit location are left alone; if there are any, the table gets a new folder there.
+    """
     spark = df.sparkSession
     drop_table(spark, spec.name)
+    if spec.location and location_has_files(spark, spec.location):
+        spec = replace(spec, location=f"{spec.location.rstrip('/')}/{unique_name('load')}")
     create_table(spark, spec)
     insert(df, spec.name, overwrite=True)
 
@@ -322,6 +331,12 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows[0]["data_type"]
 
 
+def explicit_location(spark: SparkSession, name: str) -> str | None:
+    """Where a table lies that isn't managed by its namespace."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").where("col_name = 'Type'").collect()
+    return table_location(spark, name) if rows[-1]["data_type"] == "EXTERNAL" else None
+
+
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """One row describing a live table: name, location, declared columns and partition columns."""
     cols = declared_columns(spark, name)

@@ -25,6 +25,7 @@ from tidepool.operators.catalog import (
     declared_columns,
     drop_table,
     encoded_partitions,
+    explicit_location,
     insert,
     partition_columns,
     quote,
@@ -241,7 +242,10 @@ def alter_columns(
         new_type = cast.get(col, dtype)
         new_cols.append((new_name, new_type))
         select.append(F.col(col).cast(new_type).alias(new_name))
-    new_spec = TableSpec(name, tuple(new_cols), tuple(rename.get(p, p) for p in spec.partition_by))
+    # A table with a location of its own stays there, in a new folder beside its old files.
+    location = explicit_location(spark, name)
+    location = f"{location.rstrip('/')}/{unique_name('altered')}" if location else None
+    new_spec = TableSpec(name, tuple(new_cols), tuple(rename.get(p, p) for p in spec.partition_by), location)
     staging = stage(read_table(spark, name).select(*select), new_spec)
     try:
         drop_table(spark, name)

@@ -155,7 +155,10 @@ def ingest(spark: SparkSession, folder: str, full_refresh: bool = True) -> list[
     load_tables_from_stage(spark, INGEST_BATCH, specs, replace=full_refresh, where=F.col("counted"))
     staged = read_table(spark, INGEST_BATCH)
     unroutable = F.array_contains("reasons", "unknown_file") | F.array_contains("reasons", "unregistered_table")
-    write_quarantine(staged.where(unroutable).withColumn("note", F.col("raw_note")), full_refresh)
+    refused = staged.where(unroutable).withColumn("note", F.col("raw_note"))
+    if not full_refresh and table_exists(spark, QUARANTINE):
+        refused = refused.join(read_table(spark, QUARANTINE).select("file_id").distinct(), "file_id", "left_anti")
+    write_quarantine(refused, full_refresh)
     loaded = staged.where("counted").select("path", "file_id", "table_name").distinct()
     append(loaded.withColumn("loaded_at", F.localtimestamp()), LOADED_PATHS)
     return specs
@@ -238,7 +241,8 @@ def incremental_load(
     """Load uncommitted files in landing order, whole landing days per batch; return batches done.
 
     A batch's rows go to the ``load_day`` partitions of the load table with dynamic
-    partition overwrite, and only then its files are recorded in the commit ledger. A stop between
+    partition overwrite, with all files of those days, and only then the new files are recorded in the
+    commit ledger. A stop between
     the two leaves no visible half state: the next run sees those files uncommitted and overwrites
     the same day partitions, so each file's rows end up present exactly once, all or none. Because
     partitions are keyed by landing day rather than by batch, a restart may use another batch size;
@@ -252,9 +256,8 @@ def incremental_load(
         create_table(spark, TableSpec(COMMITTED_FILES, (("file_id", "BIGINT"), ("load_day", "DATE"),
                                                          ("committed_at", "TIMESTAMP_NTZ"))))
     committed = read_table(spark, COMMITTED_FILES).select("file_id")
-    todo = first_deliveries(landing).join(committed, "file_id", "left_anti").withColumn(
-        "load_day", F.to_date("landed_at")
-    )
+    files = first_deliveries(landing).withColumn("load_day", F.to_date("landed_at"))
+    todo = files.join(committed, "file_id", "left_anti")
     # Landing days are calendar-bounded, so their list is small whatever the data volume.
     days = [r["load_day"] for r in todo.select("load_day").distinct().orderBy("load_day").collect()]
     batches = [days[i:i + days_per_batch] for i in range(0, len(days), days_per_batch)]
@@ -263,7 +266,9 @@ def incremental_load(
         if max_batches is not None and done >= max_batches:
             break
         batch_files = todo.where(F.col("load_day").isin(*batch_days))
-        rows = loadable_rows(landing, batch_files).withColumn("load_day", F.to_date("landed_at"))
+        # A day that got another file after its first load is written anew with all its files.
+        whole_days = files.where(F.col("load_day").isin(*batch_days))
+        rows = loadable_rows(landing, whole_days).withColumn("load_day", F.to_date("landed_at"))
         insert(rows.drop("landed_at"), INCREMENTAL_TABLE, overwrite=True, dynamic=True)
         commit(batch_files, batch_days[-1])
         done += 1

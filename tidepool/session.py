@@ -9,6 +9,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Told apart from applications that start in the same moment.
+_APPLICATION = uuid.uuid4().hex[:8]
+
+
 @contextmanager
 def settings(spark: SparkSession, **values: str) -> Iterator[None]:
     """Set session settings for the duration of a block and restore the previous values.
@@ -62,6 +66,12 @@ def unique_name(prefix: str) -> str:
 
 
 def lakehouse_root(spark: SparkSession) -> str:
-    """Storage root of the lakehouse namespaces: ``spark.tidepool.root`` when set, else a folder in
-    the session warehouse."""
-    return (spark.conf.get("spark.tidepool.root", None) or f"{warehouse_dir(spark)}/lakehouse").rstrip("/")
+    """Storage root of the lakehouse namespaces: ``spark.tidepool.root`` when set, else a folder of this
+    application in the session warehouse.
+
+    Spark's own catalog lives as long as the application, so applications that share a warehouse must
+    not share folders: one would find files of tables that its catalog doesn't know. Set the root
+    where a metastore keeps the tables.
+    """
+    own = f"{warehouse_dir(spark)}/lakehouse/{spark.sparkContext.applicationId}-{_APPLICATION}"
+    return (spark.conf.get("spark.tidepool.root", None) or own).rstrip("/")

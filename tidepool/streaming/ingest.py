@@ -25,6 +25,8 @@ STREAMED_RECORDS = "bronze.streamed_records"
 # the checkpoint folder, so it can grow past executor memory.
 STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# JSON has milliseconds unless told otherwise, which would make two records one.
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 RECORD_KEY = ("table_name", "id", "dt", "label", "note", "event_ts")
 
 
@@ -48,7 +50,8 @@ def record_digest(*cols: str):
     every column (NULL equal to NULL); the state then holds 32 bytes per distinct record instead of
     the record's text, which may run to kilobytes.
     """
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256))
+    exact = {"timestampFormat": MICROSECONDS, "timestampNTZFormat": MICROSECONDS}
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), exact), 256))
 
 
 def run_landing_stream(
