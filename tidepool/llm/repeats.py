@@ -34,6 +34,7 @@ from tidepool.sources.tables import read_input
 
 LENGTH = 200
 REACH = 128
+CELL = 16
 _GRAM = 16
 # Bytes that are worked on at a time; longer texts go piece by piece.
 _PIECE = 1 << 20
@@ -157,6 +158,32 @@ def _compare_entries(table: pa.Table) -> pa.Table:
     })
 
 
+def _cut_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Entries cut into smaller ones, of ``CELL`` strings at most, by the distance to the trigger. What all
+    strings of a cell have in common takes the place of what follows the trigger."""
+    for batch in batches:
+        for at in range(0, len(batch), 4000):
+            part = batch.slice(at, 4000)
+            data = [b.as_py() for b in part.column("bytes")]
+            begins = np.cumsum([0, *map(len, data[:-1])])
+            piece = Piece(np.frombuffer(b"".join(data), np.uint8))
+            entry, place, _ = _strings(part)
+            trigger = piece.triggers()[begins][entry]
+            cell = (trigger - begins[entry] - place) // CELL
+            new = np.flatnonzero(np.r_[True, (entry[1:] != entry[:-1]) | (cell[1:] != cell[:-1])])
+            entry, trigger, cell, first = entry[new], trigger[new], cell[new], place[new]
+            strings = np.diff(np.r_[new, len(place)])
+            low, latest = begins[entry] + first, trigger - CELL * cell
+            common = spread(piece.prints(latest, latest - CELL + 1 + LENGTH) + part.column("parse").to_numpy().view(np.uint64)[entry] + cell.astype(np.uint64))
+            whole = spread(piece.prints(low, low + strings - 1 + LENGTH) + (trigger - low).astype(np.uint64))
+            yield pa.RecordBatch.from_pydict({
+                **{c: part.column(c).take(pa.array(entry)) for c in (*_TEXT, "n")},
+                "start": (part.column("start").to_numpy()[entry] + first).astype(np.int32), "strings": strings.astype(np.int32),
+                "parse": common.view(np.int64), "phrase": whole.view(np.int64),
+                "bytes": pa.array([data[e][f:f + n - 1 + LENGTH] for e, f, n in zip(entry, first, strings)], pa.binary()),
+            })
+
+
 def _list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), 4000):
@@ -173,8 +200,8 @@ def repeated_strings(texts: DataFrame, group: int = 1000) -> DataFrame:
     ``start`` and the number of ``strings`` in a row.
 
     ``texts`` has ``doc``, ``check`` and the bytes ``text``. Dictionary entries that share a trigger are
-    compared in one task up to ``group`` of them; more of them are compared by their single strings,
-    dealt out over all tasks.
+    compared in one task up to ``group`` of them. More of them are first cut into cells of a few strings,
+    and where that leaves as many, compared by their single strings, dealt out over all tasks.
     """
     spark = texts.sparkSession
     columns = "doc bigint, check int, start int, strings int, parse bigint, phrase bigint"
@@ -192,19 +219,35 @@ def repeated_strings(texts: DataFrame, group: int = 1000) -> DataFrame:
     entries = stored(places.groupBy("parse", "phrase").agg(F.count("*").alias("n"), at), "dictionary")
     inside = places.join(entries.where("n > 1").select("parse", "phrase"), ["parse", "phrase"]).select(*_TEXT, "start", "strings")
 
-    differ = entries.groupBy("parse").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
-    found = entries.join(differ, "parse").select("parse", "kinds", "n", "at.*")
+    found = _differing(entries).select("parse", "kinds", "n", "at.*")
     taken = F.substring(F.col("text"), F.col("start") + 1, F.col("strings") + (LENGTH - 1))
     found = found.join(texts, _TEXT).select(*_TEXT, "start", "parse", "kinds", "n", taken.alias("bytes"))
+    runs = inside.unionByName(_within_groups(found.where(F.col("kinds") <= group), entries.count()))
+
+    # Many entries at one trigger: most of them differ far from most of their strings.
+    cells = stored(found.where(F.col("kinds") > group).mapInArrow(
+        _cut_cells, "doc bigint, check int, n bigint, start int, strings int, parse bigint, phrase bigint, bytes binary"), "cells")
+    at = F.min(F.struct(*_TEXT, "start", "bytes")).alias("at")
+    smaller = stored(cells.groupBy("parse", "phrase").agg(F.sum("n").alias("n"), at), "small_dictionary")
+    same = cells.where("n = 1").join(smaller.where("n > 1").select("parse", "phrase"), ["parse", "phrase"])
+    found = _differing(smaller).select("parse", "kinds", "n", "at.*")
+    runs = runs.unionByName(same.select(*_TEXT, "start", "strings"))
+    runs = runs.unionByName(_within_groups(found.where(F.col("kinds") <= group), smaller.count()))
+
+    strings = found.where(F.col("kinds") > group).mapInArrow(_list_strings, "string bigint, n bigint, doc bigint, check int, start int")
+    twice = strings.groupBy("string").agg(F.sum("n").alias("times")).where("times > 1").select("string")
+    return runs.unionByName(strings.where("n = 1").join(twice, "string").select(*_TEXT, "start", F.lit(1).alias("strings")))
+
+
+def _differing(entries: DataFrame) -> DataFrame:
+    """Entries that share their trigger with others, where any has a single place, and how many they are."""
+    kinds = entries.groupBy("parse").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
+    return entries.join(kinds.where("kinds > 1 and least = 1"), "parse")
 
-    slots = F.lit(entries.count() // 50_000 + int(spark.conf.get("spark.sql.shuffle.partitions")))
-    few = found.where(F.col("kinds") <= group).groupBy(F.pmod("parse", slots)).applyInArrow(
-        lambda table: _compare_entries(table), "doc bigint, check int, start int, strings int")
 
-    many = found.where(F.col("kinds") > group).mapInArrow(_list_strings, "string bigint, n bigint, doc bigint, check int, start int")
-    twice = many.groupBy("string").agg(F.sum("n").alias("times")).where("times > 1").select("string")
-    ends = many.where("n = 1").join(twice, "string").select(*_TEXT, "start", F.lit(1).alias("strings"))
-    return inside.unionByName(few).unionByName(ends)
+def _within_groups(found: DataFrame, entries: int) -> DataFrame:
+    slots = F.lit(entries // 50_000 + int(found.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return found.groupBy(F.pmod("parse", slots)).applyInArrow(lambda t: _compare_entries(t), "doc bigint, check int, start int, strings int")
 
 
 _CUT = "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string,kept_text:string>"
