@@ -46,6 +46,8 @@ CASES = [
     (daily.late_arrivals, daily.LATE_ROWS_SQL),
     (daily.table_freshness, daily.FRESHNESS_SQL),
     (changes.latest_record_per_id, changes.LATEST_RECORD_SQL),
+    (changes.expect_labels_of_feed, changes.LABELS_OF_FEED_SQL),
+    (catalog_jobs.insert_sample_rows, catalog_jobs.SAMPLE_ROWS_SQL),
     (changes.apply_change_feed, changes.APPLIED_FEED_SQL),
     (changes.merge_rows, changes.MERGED_UPSERTS_SQL),
     (changes.state_as_of, changes.STATE_AT_CUTOFF_SQL),

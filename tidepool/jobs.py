@@ -16,6 +16,8 @@ JOBS: dict[str, Job] = {
     # catalog
     "create_schema": catalog_jobs.create_schema_job,
     "create_tables": catalog_jobs.create_tables,
+    "insert_values": catalog_jobs.insert_sample_rows,
+    "expect_value": changes.expect_labels_of_feed,
     "drop_table": catalog_jobs.drop_table,
     "describe_table": catalog_jobs.describe_table,
     "replay_schema_log": catalog_jobs.replay_schema_log,

@@ -17,6 +17,8 @@ from tidepool.operators.catalog import (
     create_schema,
     create_table,
     drop_table as drop_one,
+    insert_values,
+    read_table,
     schema_location,
     specs_from_rows,
 )
@@ -192,3 +194,36 @@ DROPPED_TABLES_SQL = """
 SELECT table_name, true AS existed FROM table_defs
 UNION ALL SELECT 'bronze.tmp_backfill', false
 """
+
+
+# Literal rows of the write check, by position: id, dt, label.
+SAMPLE_ROWS = ((1, "2026-01-01", "a"), (2, "2026-01-01", "b"), (3, "2026-01-02", "c"))
+
+
+def insert_sample_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Check that every defined table can be written by position and read by name.
+
+    Each definition gets a table of its own in a namespace for this check, so loaded tables keep their
+    rows. A table that doesn't give back the three rows fails the job.
+    """
+    namespace = "write_check"
+    create_schema(spark, namespace, f"{lakehouse_root(spark)}/{namespace}")
+    out = None
+    for spec in specs_from_rows(Landing(spark, folder).defs().collect(), lakehouse_root(spark)):
+        name = f"{namespace}.{spec.name.replace('.', '__')}"
+        drop_one(spark, name)
+        create_table(spark, TableSpec(name, spec.columns, spec.partition_by))
+        insert_values(spark, name, [(*row, *[None] * (len(spec.columns) - len(row))) for row in SAMPLE_ROWS])
+        rows = read_table(spark, name)
+        if (n := rows.count()) != len(SAMPLE_ROWS):
+            raise ValueError(f"{spec.name} gave back {n} rows instead of {len(SAMPLE_ROWS)}")
+        note = F.col("note") if "note" in rows.columns else F.lit(None)
+        part = rows.select(F.lit(spec.name).alias("table_name"), "id", "dt", "label", note.cast("string").alias("note"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+SAMPLE_ROWS_SQL = """
+SELECT d.table_name, v.id::BIGINT AS id, v.dt, v.label, NULL::VARCHAR AS note
+FROM table_defs d, (VALUES (1, '2026-01-01', 'a'), (2, '2026-01-01', 'b'), (3, '2026-01-02', 'c')) v(id, dt, label)
+"""

@@ -205,3 +205,30 @@ v AS (SELECT *, lead(changed_at) OVER (PARTITION BY table_name, id ORDER BY chan
 SELECT table_name, id, change_id, changed_at AS valid_from, valid_to, dt, label, note, valid_to IS NULL AS is_current
 FROM v WHERE op <> 'delete'
 """
+
+
+def expect_labels_of_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Check per table whether the newest landed records hold the labels that the change feed last gave
+    them. Records that the feed deletes last aren't looked at; a record that never landed fails."""
+    landing = Landing(spark, folder)
+    asked = winning_changes(valid_changes(landing)).where(F.col("op") != DELETE_OP)
+    asked = asked.select("table_name", "id", F.col("label").alias("asked"))
+    stored = latest_records(landing).select("table_name", "id", "label", F.lit(True).alias("stored"))
+    holds = F.col("stored") & F.col("label").eqNullSafe(F.col("asked"))
+    counts = asked.join(stored, ["table_name", "id"], "left").groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("expected"), F.count_if(holds).alias("actual"))
+    return counts.select(
+        F.concat(F.lit("label:"), "table_name").alias("check"), "expected", "actual",
+        (F.col("actual") == F.col("expected")).alias("passed"))
+
+
+LABELS_OF_FEED_SQL = LATEST_RECORD_SQL_BODY + """,
+w AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY table_name, id ORDER BY change_id DESC) AS rn
+  FROM row_changes WHERE id IS NOT NULL AND lower(trim(op)) IN ('insert', 'update', 'upsert', 'delete'))
+  WHERE rn = 1 AND lower(trim(op)) <> 'delete')
+SELECT 'label:' || w.table_name AS "check", count(*) AS expected,
+       count(*) FILTER (WHERE lr.id IS NOT NULL AND lr.label IS NOT DISTINCT FROM w.label) AS actual,
+       actual = expected AS passed
+FROM w LEFT JOIN lr ON lr.table_name = w.table_name AND lr.id = w.id GROUP BY w.table_name
+"""
