@@ -96,3 +96,15 @@ def test_preference_pairs(spark):
     assert [s.text for s in found[1].rejected_segments if s.trained] == ["Go away.<|im_end|>\n"]
     assert [found[i].common_turns for i in range(1, 6)] == [2, 2, 0, 0, 1]
     assert (found[2].chosen, found[2].rejected, found[3].chosen, found[4].prompt) == ("", "", "", "")
+
+
+def test_classes_take_more_edges(spark):
+    from tidepool.llm.components import components, with_more_edges
+
+    star = [(0, n) for n in range(1, 40)] + [(100, 101), (200, 201), (7, 7)]
+    first = components(spark.createDataFrame(star, "a bigint, b bigint"))
+    more = spark.createDataFrame([(101, 5), (300, 200), (400, 401), (3, 4)], "a bigint, b bigint")
+    groups = {}
+    for row in with_more_edges(first, more).collect():
+        groups.setdefault(row["root"], set()).add(row["id"])
+    assert sorted(map(sorted, groups.values())) == [[*range(40), 100, 101], [200, 201, 300], [400, 401]]

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.components import components, roots_of
+from tidepool.llm.components import components, roots_of, with_more_edges
 from tidepool.llm.fingerprints import shingles, spread
 from tidepool.llm.scratch import stored
 from tidepool.operators.aggregates import top_n_per_group
@@ -167,12 +167,12 @@ def link_texts(texts: DataFrame, block: int = BLOCK) -> DataFrame:
     placed = members.withColumn("part", part(block)).select("key", place("part")).unionByName(everywhere.select("key", place("part"))).distinct()
     # only texts that may have links are moved again, once each
     one = stored(texts.join(members.select("key"), "key").dropDuplicates(["key"]), "texts")
-    links = stored(_links_of(placed, one), "links")
+    linked = components(_links_of(placed, one))
     if large.isEmpty():
-        return components(links).withColumnRenamed("id", "key")
+        return linked.withColumnRenamed("id", "key")
 
     # Texts that the blocks left apart from the largest class of their family meet all its members.
-    classes = components(links).select(F.col("id").alias("key"), F.col("root").alias("class"))
+    classes = linked.select(F.col("id").alias("key"), F.col("root").alias("class"))
     classes = stored(large.join(classes, "key", "left").withColumn("class", F.coalesce("class", "key")), "classes")
     bulk = classes.groupBy("root", "class").agg(F.count("*").alias("n")).groupBy("root").agg(F.max(F.struct("n", "class")).alias("bulk"))
     apart = classes.join(bulk, "root").where(F.col("class") != F.col("bulk.class")).select("root", "key", "size")
@@ -181,7 +181,7 @@ def link_texts(texts: DataFrame, block: int = BLOCK) -> DataFrame:
     all_parts = apart.withColumn("part", F.explode(F.sequence(F.lit(0), F.ceil(F.col("size") / block) - 1)))
     all_chunks = large.join(chunks, "root").withColumn("part", part(block)).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     again = all_parts.select("key", place("part", "chunk")).unionByName(all_chunks.select("key", place("part", "chunk"))).distinct()
-    return components(links.unionByName(_links_of(again, one))).withColumnRenamed("id", "key")
+    return with_more_edges(linked, _links_of(again, one)).withColumnRenamed("id", "key")
 
 
 def group_documents(docs: DataFrame, into: str = "duplicates") -> DataFrame:
