@@ -3,7 +3,7 @@ skew-prone steps are aggregates rather than windows over raw keys."""
 
 from __future__ import annotations
 
-from tidepool.plans import changes, landing, loads, quality, samples
+from tidepool.plans import changes, daily, landing, loads, quality, samples
 from tidepool.plans.common import rows_for_table
 from tidepool.sources import Landing
 
@@ -37,3 +37,10 @@ def test_newest_record_is_an_aggregate_not_a_window(spark, small):
 def test_catalog_definitions_are_broadcast(spark, small):
     plan = quality.quarantined_rows(spark, small)._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in plan and "table_defs.parquet" in plan
+
+
+def test_rows_are_counted_before_they_meet_the_file_table(spark, small):
+    for job in (daily.late_arrivals, daily.rows_rollup, landing.count_by_partition, landing.partition_skew_report):
+        plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+        below_join = plan[plan.index("Join "):]
+        assert "Aggregate [file_id" in below_join, job.__name__

@@ -24,6 +24,13 @@ def rows_by_valid_day(landing: Landing) -> DataFrame:
     return rows.where(F.col("day").isNotNull())
 
 
+def counts_by_valid_day(landing: Landing) -> DataFrame:
+    """Like :func:`rows_by_valid_day`, but with rows counted per file and day as ``n`` before they meet
+    the file table."""
+    counts = landing.counts_with_table().withColumn("day", strict_day("dt"))
+    return counts.where(F.col("day").isNotNull())
+
+
 def daily_table_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per target table and valid day: rows, distinct ids and labels, NULL notes, event-time range."""
     rows = rows_by_valid_day(Landing(spark, folder))
@@ -51,14 +58,16 @@ def rows_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Valid landed rows by namespace, table and month with subtotals and a grand total.
 
     ``level`` counts the rolled-up columns: 0 per month, 1 per table, 2 per namespace, 3 overall.
+    The subtotals add up the counts of table and month, so raw rows aren't repeated for each level.
     """
-    rows = rows_by_valid_day(Landing(spark, folder)).select(
+    months = counts_by_valid_day(Landing(spark, folder)).groupBy(
         F.substring_index("table_name", ".", 1).alias("namespace"),
         "table_name",
         F.trunc("day", "month").alias("month"),
-    )
-    return rows.rollup("namespace", "table_name", "month").agg(
-        F.bit_count(F.grouping_id()).cast("int").alias("level"), F.count(F.lit(1)).alias("rows")
+    ).agg(F.sum("n").alias("n"))
+    # With no rows at all the grand total is 0, as a count would give.
+    return months.rollup("namespace", "table_name", "month").agg(
+        F.bit_count(F.grouping_id()).cast("int").alias("level"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows")
     ).select("level", "namespace", "table_name", "month", "rows")
 
 
@@ -80,9 +89,7 @@ def cumulative_rows_by_day(spark: SparkSession, folder: str) -> DataFrame:
     Windows run over one row per table and day after aggregation, so their groups are calendars,
     not raw rows.
     """
-    daily = rows_by_valid_day(Landing(spark, folder)).groupBy("table_name", "day").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    daily = counts_by_valid_day(Landing(spark, folder)).groupBy("table_name", "day").agg(F.sum("n").alias("rows"))
     spans = daily.groupBy("table_name").agg(F.min("day").alias("first"), F.max("day").alias("last"))
     calendar = spans.select(
         "table_name", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("day")
@@ -247,11 +254,11 @@ def approx_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, folder: str, late_after_hours: float = 48.0) -> DataFrame:
     """Per target table and valid day: rows, rows that arrived more than 48 hours after the day
     began, and the largest delay in hours."""
-    rows = rows_by_valid_day(Landing(spark, folder))
+    counts = counts_by_valid_day(Landing(spark, folder))
     delay = hours_between(F.col("day"), F.col("landed_at"))
-    return rows.groupBy("table_name", "day").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(delay > late_after_hours).alias("late_rows"),
+    return counts.groupBy("table_name", "day").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(delay > late_after_hours, F.col("n")).otherwise(0)).alias("late_rows"),
         F.max(delay).alias("max_delay_hours"),
     )
 

@@ -34,8 +34,8 @@ UNION ALL SELECT 'row_changes', count(*) FROM row_changes
 
 def count_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Landed rows per target table and raw partition text (NULL table for unknown files)."""
-    rows = Landing(spark, folder).rows_with_table("left")
-    return rows.groupBy("table_name", "dt").agg(F.count(F.lit(1)).alias("c"))
+    counts = Landing(spark, folder).counts_with_table("left")
+    return counts.groupBy("table_name", "dt").agg(F.sum("n").alias("c"))
 
 
 ROWS_PER_TABLE_AND_RAW_DT_SQL = """
@@ -216,8 +216,8 @@ def partition_skew_report(spark: SparkSession, folder: str) -> DataFrame:
     Ties go to NULL first, then the smallest text; the winner is found with one ``min(struct)``
     aggregate over the per-partition counts rather than a window.
     """
-    rows = Landing(spark, folder).rows_with_table("inner")
-    per_dt = rows.groupBy("table_name", "dt").agg(F.count(F.lit(1)).alias("c"))
+    counts = Landing(spark, folder).counts_with_table()
+    per_dt = counts.groupBy("table_name", "dt").agg(F.sum("n").alias("c"))
     ranked = per_dt.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("partitions"),
         F.sum("c").alias("rows"),

@@ -63,6 +63,12 @@ class Landing:
         )
         return self.rows().join(files, "file_id", how)
 
+    def counts_with_table(self, how: str = "inner") -> DataFrame:
+        """Landed rows counted per file and raw ``dt`` as ``n``, with the file's ``table_name`` and
+        ``landed_at``. Only the counts meet the file table, not the rows."""
+        counts = self.rows().groupBy("file_id", "dt").agg(F.count(F.lit(1)).alias("n"))
+        return counts.join(self.files().select("file_id", "table_name", "landed_at"), "file_id", how)
+
     def registered_names(self) -> DataFrame:
         """One column ``table_name`` with every registered table; a fixed-size catalog list."""
         return F.broadcast(self.defs().select("table_name"))
