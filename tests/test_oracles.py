@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows
-from tidepool.plans import adhoc, catalog_jobs, changes, daily, ingest, landing, loads, orchestration, quality, samples
+from tidepool.plans import adhoc, catalog_jobs, changes, daily, ingest, landing, loads, orchestration, partitions, publish, quality, samples
 from tidepool.streaming import changes as stream_changes
 from tidepool.streaming import ingest as stream_ingest
 
@@ -77,6 +77,10 @@ CASES = [
     (ingest.quarantine_bad_rows, quality.QUARANTINED_ROWS_SQL),
     (ingest.daily_partition_refresh, ingest.REOPENED_PARTITIONS_SQL),
     (ingest.append_partitioned, ingest.PARTITION_COUNTS_OF_PARTITIONED_TABLES_SQL),
+    (partitions.compact_partitions, partitions.ROWS_OF_PARTITIONED_TABLES_SQL),
+    (publish.publish_checked_loads, publish.PUBLISHED_RECORDS_SQL),
+    (changes.build_curated_records, changes.CURATED_RECORDS_SQL),
+    (samples.build_sales_mart, samples.MONTHLY_SALES_SQL),
     (adhoc.adhoc_sql, adhoc.LANDED_ROWS_PER_REGISTERED_TABLE_SQL),
     (stream_ingest.stream_landing_ingest, stream_ingest.DISTINCT_REGISTERED_RECORDS_SQL),
     (stream_changes.stream_apply_changes, changes.APPLIED_FEED_SQL),

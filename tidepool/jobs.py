@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.plans import adhoc, catalog_jobs, changes, daily, ingest, landing, loads, orchestration, quality, samples
+from tidepool.plans import adhoc, catalog_jobs, changes, daily, ingest, landing, loads, orchestration, partitions, publish, quality, raw_text, samples
 from tidepool.streaming import changes as stream_changes
 from tidepool.streaming import ingest as stream_ingest
 
@@ -47,6 +47,12 @@ JOBS: dict[str, Job] = {
     "incremental_load_restartable": ingest.incremental_load_restartable,
     "daily_partition_refresh": ingest.daily_partition_refresh,
     "append_partitioned": ingest.append_partitioned,
+    "ingest_raw": raw_text.ingest_raw,
+    "partition_file_sizes": partitions.partition_file_sizes,
+    "compact_partitions": partitions.compact_partitions,
+    "publish_checked_loads": publish.publish_checked_loads,
+    "build_curated_records": changes.build_curated_records,
+    "build_sales_mart": samples.build_sales_mart,
     "stream_landing_ingest": stream_ingest.stream_landing_ingest,
     # quality
     "expect_row_count": quality.expect_row_count,

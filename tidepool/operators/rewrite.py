@@ -14,8 +14,10 @@ If step 3 fails the staged copy is kept and named in the error, so no rows are l
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.catalog import (
@@ -76,14 +78,6 @@ def replace_contents(spark: SparkSession, name: str, new_rows: DataFrame) -> Non
     spark.catalog.refreshTable(name)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def _partition_literal(value, encoded: bool) -> str:
     if value is None:
         return "NULL"
@@ -93,7 +87,11 @@ def _partition_literal(value, encoded: bool) -> str:
     return sql_string(text)
 
 
-def replace_partitions(spark: SparkSession, name: str, new_rows: DataFrame, touched: DataFrame) -> None:
+# Partitions named in one statement that drops them.
+_DROPPED_AT_ONCE = 500
+
+
+def replace_partitions(spark: SparkSession, name: str, new_rows: DataFrame, touched: Sequence[Row]) -> None:
     """Replace only the partitions listed in ``touched`` (one row per partition value tuple) with
     ``new_rows``, which must hold the complete new contents of exactly those partitions.
 
@@ -107,25 +105,36 @@ def replace_partitions(spark: SparkSession, name: str, new_rows: DataFrame, touc
     try:
         staged = read_table(spark, staging)
         insert(staged, name, overwrite=True, dynamic=True)
-        kept = staged.select(*parts).distinct()
-        # One row per emptied partition: bounded by the partitions the change touched.
-        emptied = touched.join(kept, _null_safe_on(touched, kept, parts), "left_anti").collect()
+        kept = set(touched_partitions(staged, parts))
         encoded = set(encoded_partitions(spark, name))
-        for row in emptied:
-            values = ", ".join(f"{quote(c)} = {_partition_literal(row[c], c in encoded)}" for c in parts)
-            spark.sql(f"ALTER TABLE {quote(name)} DROP IF EXISTS PARTITION ({values})")
+        emptied = [
+            f"PARTITION ({', '.join(f'{quote(c)} = {_partition_literal(row[c], c in encoded)}' for c in parts)})"
+            for row in touched if row not in kept
+        ]
+        for at in range(0, len(emptied), _DROPPED_AT_ONCE):
+            spark.sql(f"ALTER TABLE {quote(name)} DROP IF EXISTS {', '.join(emptied[at:at + _DROPPED_AT_ONCE])}")
     except Exception as exc:
         raise RewriteFailed(f"replacing partitions of {name} failed; new contents kept in {staging}", staging) from exc
     drop_table(spark, staging)
     spark.catalog.refreshTable(name)
 
 
-def _touched(rows: DataFrame, parts: Sequence[str]) -> DataFrame:
-    return rows.select(*parts).distinct()
+def touched_partitions(rows: DataFrame, parts: Sequence[str]) -> list[Row]:
+    """The partitions that ``rows`` lie in; as many as a table has at most, as its catalog lists too."""
+    return rows.select(*parts).distinct().collect()
 
 
-def _within(df: DataFrame, touched: DataFrame, parts: Sequence[str]) -> DataFrame:
-    return df.join(touched, _null_safe_on(df, touched, parts), "left_semi")
+def within_partitions(df: DataFrame, touched: Sequence[Row], parts: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` in the partitions ``touched``. Their values are literals in the filter, so that
+    the scan leaves out all other partitions."""
+    for c in parts:
+        values = {row[c] for row in touched}
+        among = F.col(c).isin(*sorted(values - {None}))
+        df = df.where(among | F.col(c).isNull() if None in values else among)
+    if len(parts) > 1 and touched:
+        keys = df.sparkSession.createDataFrame(touched, df.select(*parts).schema)
+        df = df.join(F.broadcast(keys), reduce(and_, [df[c].eqNullSafe(keys[c]) for c in parts]), "left_semi")
+    return df
 
 
 def delete_rows(spark: SparkSession, name: str, where: Column) -> None:
@@ -139,8 +148,8 @@ def delete_rows(spark: SparkSession, name: str, where: Column) -> None:
     if not parts:
         replace_contents(spark, name, current.where(~hit))
         return
-    touched = _touched(current.where(hit), parts)
-    replace_partitions(spark, name, _within(current, touched, parts).where(~hit), touched)
+    touched = touched_partitions(current.where(hit), parts)
+    replace_partitions(spark, name, within_partitions(current, touched, parts).where(~hit), touched)
 
 
 def update_rows(spark: SparkSession, name: str, assignments: Mapping[str, Column], where: Column) -> None:
@@ -159,8 +168,8 @@ def update_rows(spark: SparkSession, name: str, assignments: Mapping[str, Column
     if not parts or set(parts) & set(assignments):
         replace_contents(spark, name, current.select(*cols))
         return
-    touched = _touched(current.where(hit), parts)
-    replace_partitions(spark, name, _within(current, touched, parts).select(*cols), touched)
+    touched = touched_partitions(current.where(hit), parts)
+    replace_partitions(spark, name, within_partitions(current, touched, parts).select(*cols), touched)
 
 
 def merge_rows(
@@ -179,6 +188,18 @@ def merge_rows(
     would depend on which copy won. When the table's partition columns are among ``keys``, only the
     partitions the source reaches are rewritten.
     """
+    # The source is read several times, and computed once.
+    columns = tuple((f.name, f.dataType.simpleString().upper()) for f in source.select(*keys, *update).schema.fields)
+    staged = stage(source.select(*keys, *update), TableSpec(name, columns))
+    try:
+        _merge(spark, name, read_table(spark, staged), keys, update, reject_duplicates)
+    finally:
+        drop_table(spark, staged)
+
+
+def _merge(
+    spark: SparkSession, name: str, source: DataFrame, keys: Sequence[str], update: Sequence[str], reject_duplicates: bool
+) -> None:
     if reject_duplicates:
         repeated = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         if not repeated.isEmpty():
@@ -186,9 +207,9 @@ def merge_rows(
     target = read_table(spark, name)
     parts = partition_columns(spark, name)
     scoped = bool(parts) and set(parts) <= set(keys)
-    touched = _touched(source, parts) if scoped else None
+    touched = touched_partitions(source, parts) if scoped else []
     if scoped:
-        target = _within(target, touched, parts)
+        target = within_partitions(target, touched, parts)
     cols = target.columns
     src = source.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys],

@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions import clean_op
+from tidepool.functions import clean_op, lenient_day
 from tidepool.functions.states import DELETE_OP, UPSERT_OPS
+from tidepool.functions.text import canonical_label
 from tidepool.operators.aggregates import latest_by, next_in_order
 from tidepool.operators.catalog import read_table
 from tidepool.operators.rewrite import merge_rows as merge_into
@@ -126,6 +127,27 @@ WHERE w.id IS NULL OR w.op <> 'delete'
 """
 
 
+def build_curated_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The table for analysts: the current state of every record with a real date and a canonical label,
+    partitioned by day. A record whose day or label can't be told has NULL there."""
+    state = apply_change_feed(spark, folder)
+    curated = state.select(
+        "table_name", "id", lenient_day("dt").alias("day"), canonical_label(F.col("label")).alias("label"), "note", "event_ts"
+    )
+    columns = [("day", "DATE") if c == "dt" else (c, t) for c, t in RECORD_COLUMNS]
+    return store(curated, "bronze.curated_records", columns, ["day"])
+
+
+CURATED_RECORDS_SQL = f"""
+SELECT table_name, id,
+       CASE WHEN regexp_full_match(trim(dt, ' '), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(trim(dt, ' '), '%Y-%m-%d')::DATE
+            WHEN regexp_full_match(trim(dt, ' '), '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') THEN try_strptime(trim(dt, ' '), '%Y/%m/%d')::DATE
+       END AS day,
+       nullif(lower(nfc_normalize(trim(label, chr(32) || chr(9) || chr(10)))), '') AS label, note, event_ts
+FROM ({APPLIED_FEED_SQL})
+"""
+
+
 def merge_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the latest after-image per record (deletes not applied) into the deduplicated records.
 

@@ -12,7 +12,8 @@ delivered again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,30 +78,35 @@ def bronze_specs(spark: SparkSession, landing: Landing) -> list[TableSpec]:
     ]
 
 
-def stage_by_table(df: DataFrame, namespace: str = "bronze") -> str:
-    """Write ``df`` once into a managed staging table partitioned by ``table_name``; return its name."""
+def stage_by_table(df: DataFrame, namespace: str = "bronze", spread: str = "file_id") -> str:
+    """Write ``df`` once into a managed staging table partitioned by ``table_name``; return its name. The rows
+    of a large target are dealt out by ``spread``."""
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     name = f"{namespace}.{unique_name('landing_stage')}"
     cols = tuple((f.name, f.dataType.simpleString().upper()) for f in df.schema.fields)
     create_table(spark, TableSpec(name, cols, ("table_name",)))
-    insert(df, name, overwrite=True, spread=("file_id",))
+    insert(df, name, overwrite=True, spread=(spread,))
     return name
 
 
 def load_tables_from_stage(
     spark: SparkSession, staged: str, specs: list[TableSpec], replace: bool = True, where=None
 ) -> None:
-    """Load every table of ``specs`` from its partition of the staged rows (optionally filtered);
-    the tables' writes run as concurrent jobs."""
+    """Load every table of ``specs`` from its partition of the staged rows (optionally filtered)."""
+    stage = read_table(spark, staged)
+    load_tables(stage if where is None else stage.where(where), specs, replace)
+
+
+def load_tables(stage: DataFrame, specs: list[TableSpec], replace: bool = True) -> None:
+    """Append to every table of ``specs`` the rows of ``stage`` that carry its ``table_name``; with
+    ``replace`` the tables start empty. The tables' writes run as concurrent jobs."""
+    spark = stage.sparkSession
     for spec in specs:
         ensure_namespace(spark, spec.name.split(".")[0])
         if replace or not table_exists(spark, spec.name):
             drop_table(spark, spec.name)
             create_table(spark, spec)
-    stage = read_table(spark, staged)
-    if where is not None:
-        stage = stage.where(where)
 
     def load(spec: TableSpec) -> Callable[[], None]:
         part = stage.where(F.col("table_name") == spec.name)
@@ -110,6 +116,14 @@ def load_tables_from_stage(
     run_all([load(spec) for spec in specs])
 
 
+def rows_of_tables(spark: SparkSession, specs: list[TableSpec], columns: Sequence[str]) -> DataFrame:
+    """All rows of the tables of ``specs``, read by name: ``table_name`` and ``columns``, of which those
+    that a table lacks are NULL."""
+    tables = [read_table(spark, s.name).withColumn("table_name", F.lit(s.name)) for s in specs]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return rows.select(*columns)
+
+
 INGEST_BATCH = "bronze.ingest_batch"
 
 
@@ -180,10 +194,8 @@ def write_quarantine(rows: DataFrame, replace: bool) -> None:
 
 
 def ingest_landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Full load of the bronze tables; returns the loaded rows of this run with their table names,
-    as recorded in the ingest batch the tables were loaded from."""
-    ingest(spark, folder, full_refresh=True)
-    return read_table(spark, INGEST_BATCH).where("counted").select(*LOADED_COLUMNS)
+    """Full load of the bronze tables; returns their rows, read back by name."""
+    return rows_of_tables(spark, ingest(spark, folder, full_refresh=True), LOADED_COLUMNS)
 
 
 INGESTED_ROWS_SQL = """
@@ -371,9 +383,9 @@ FROM f LEFT JOIN d USING (file_id) GROUP BY f.table_name, f.landing_day
 # ---------------------------------------------------------------------------------------------
 
 
-def append_partitioned(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the landed rows of every partitioned table in one write per table (all its partitions
-    at once, dt exactly as landed) and report rows per table and partition from the tables."""
+def load_partitioned_tables(spark: SparkSession, folder: str, appends: int = 1) -> list[TableSpec]:
+    """Replace every partitioned table with its landed rows, ``dt`` exactly as landed, in as many
+    ``appends``; each writes all partitions of a table at once."""
     landing = Landing(spark, folder)
     ensure_namespace(spark, "bronze")
     defs = landing.defs().where(F.size("partition_cols") > 0)
@@ -384,16 +396,19 @@ def append_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     )
     staged = stage_by_table(rows)
     try:
-        load_tables_from_stage(spark, staged, specs, replace=True)
+        for turn in range(appends):
+            mine = F.pmod(F.hash("file_id"), F.lit(appends)) == turn
+            load_tables_from_stage(spark, staged, specs, replace=turn == 0, where=mine if appends > 1 else None)
     finally:
         drop_table(spark, staged)
-    out = None
-    for spec in specs:
-        counts = read_table(spark, spec.name).groupBy("dt").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(spec.name).alias("table_name"), "dt", "rows"
-        )
-        out = counts if out is None else out.unionByName(counts)
-    return out
+    return specs
+
+
+def append_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the landed rows of every partitioned table in one write per table (all its partitions
+    at once) and report rows per table and partition from the tables."""
+    rows = rows_of_tables(spark, load_partitioned_tables(spark, folder), ["table_name", "dt"])
+    return rows.groupBy("table_name", "dt").agg(F.count(F.lit(1)).alias("rows"))
 
 
 PARTITION_COUNTS_OF_PARTITIONED_TABLES_SQL = """

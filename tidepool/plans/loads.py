@@ -128,23 +128,22 @@ def load_schema_evolution(
 ) -> DataFrame:
     """Create ``name`` as (id, label), append ``first``, add ``note``, append ``second``.
 
-    Fails unless the table holds both batches and every row of the first batch's files reads a NULL
-    note. The column is added without rewriting older files.
+    Fails unless the table holds both batches and no more notes than the second one brought, so that
+    every older row reads a NULL note. The column is added without rewriting older files.
     """
     ensure_namespace(spark, name.split(".")[0])
     drop_table(spark, name)
     create_table(spark, TableSpec(name, ID_LABEL))
     first_obs, o1 = _counted(first.select("id", "label"), "first")
     append(first_obs, name)
-    first_files = [p.rsplit("/", 1)[-1] for p in spark.table(name).inputFiles()]
     add_column(spark, name, "note", "STRING")
-    second_obs, o2 = _counted(second.select("id", "label", "note"), "second")
+    o2 = Observation("second")
+    second_obs = second.select("id", "label", "note").observe(o2, F.count(F.lit(1)).alias("rows"), F.count("note").alias("notes"))
     append(second_obs, name)
     refresh(spark, name)
     table = read_table(spark, name)
     enforce(expect_row_count(table, o1.get["rows"] + o2.get["rows"], check="rows"))
-    old = spark.table(name).where(F.col("_metadata.file_name").isin(first_files))
-    enforce(expect_row_count(old.where(F.col("note").isNotNull()), 0, check="first_batch_note_null"))
+    enforce(expect_row_count(table.where(F.col("note").isNotNull()), o2.get["notes"], check="first_batch_note_null"))
     return table
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.catalog import TableSpec, quote, read_table, reset_table, sql_string
-from tidepool.plans.common import ensure_namespace
+from tidepool.plans.common import ensure_namespace, store
 from tidepool.plans.loads import ID_DT_LABEL, ID_LABEL, load_schema_evolution
 from tidepool.sources import read_input
 from tidepool.sources.tables import SAMPLE_TABLES
@@ -86,6 +86,36 @@ def orders_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     return load_schema_evolution(spark, ORDERS_EVOLUTION, even, odd)
 
 
+def build_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales by customer region and nation as a stored table.
+
+    Lines are summed per order before they meet any other table. Lines without an order, customer,
+    nation or date count under NULL.
+    """
+    lines = read_input(spark, folder, "lineitem").groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("revenue")
+    )
+    orders = read_input(spark, folder, "orders").select("o_orderkey", "o_custkey", F.trunc("o_orderdate", "month").alias("month"))
+    customers = read_input(spark, folder, "customer").select(F.col("c_custkey").alias("o_custkey"), F.col("c_nationkey").alias("n_nationkey"))
+    nations = read_input(spark, folder, "nation").select("n_nationkey", F.col("n_regionkey").alias("r_regionkey"), F.col("n_name").alias("nation"))
+    regions = read_input(spark, folder, "region").select("r_regionkey", F.col("r_name").alias("region"))
+    sales = lines.join(orders, "o_orderkey", "left").join(customers, "o_custkey", "left")
+    sales = sales.join(nations, "n_nationkey", "left").join(regions, "r_regionkey", "left").groupBy("month", "region", "nation").agg(
+        F.count("o_orderkey").alias("orders"), F.sum("lines").alias("lines"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")
+    )
+    columns = (("month", "DATE"), ("region", "STRING"), ("nation", "STRING"), ("orders", "BIGINT"), ("lines", "BIGINT"), ("revenue", "DOUBLE"))
+    return store(sales, "bronze.monthly_sales", columns)
+
+
+MONTHLY_SALES_SQL = """
+SELECT date_trunc('month', o_orderdate)::DATE AS month, r_name AS region, n_name AS nation,
+       count(DISTINCT l_orderkey) AS orders, count(*) AS lines,
+       coalesce(sum(l_extendedprice * (1 - l_discount)), 0)::DOUBLE AS revenue
+FROM lineitem LEFT JOIN orders ON o_orderkey = l_orderkey LEFT JOIN customer ON c_custkey = o_custkey
+LEFT JOIN nation ON n_nationkey = c_nationkey LEFT JOIN region ON r_regionkey = n_regionkey
+GROUP BY 1, 2, 3
+"""
+
 NATION_COUNT_SQL = "SELECT count(*) AS n FROM nation"
 
 CUSTOMER_ROWS_SQL = "SELECT c_custkey AS id, c_name AS label FROM customer"
