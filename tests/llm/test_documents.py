@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 from collections import Counter
 
@@ -90,13 +91,51 @@ def test_language_model_is_a_distribution_and_beats_single_words(spark, medium):
     total = scores.agg(F.sum("score").alias("model"), F.sum("base_score").alias("base")).first()
     assert total.model > total.base
     model = language_model.train(docs, order=3)
-    counts = {bytes(r.token): r.n for r in model.counts.collect()}
-    single = {w: float(model.single(n)) for w, n in counts.items()}
-    machine = model.automaton
-    for state in random.Random(3).sample(range(len(machine.arcs)), 3):
-        machine.start = state
-        mass = sum(10 ** machine.score([w], single, model.unseen) for w in [*counts, b"never seen"])
-        assert mass == pytest.approx(1, abs=1e-6)
+    words, ngrams = [bytes(r.token) for r in model.counts.collect()], model.ngrams.toArrow()
+    text = docs.where("n_chars > 200").orderBy("doc_id").first().text.lower().encode().split()
+    for state in (text[:0], text[:1], text[:2], text[5:7]):
+        texts = [b" ".join([*state, w]) for w in (*words, b"neverseen")]  # the end of a text is a word too
+        found = language_model.Ngrams.of(texts, 3, language_model._Keys())
+        chances, _ = model.probabilities(found, ngrams)
+        assert chances[found.place == len(state) + 1].sum() == pytest.approx(1, abs=1e-6)
+
+
+def test_language_model_keeps_rare_ngrams_of_a_large_corpus(spark):
+    common = [(i, "so it goes " * 20_000) for i in range(10)]
+    docs = spark.createDataFrame([*common, *((20 + i, "a rare phrase") for i in range(3)), (30, "phrase"), (31, "rare")], "doc_id long, text string")
+    model = language_model.train(docs)
+    found = {r.doc_id: r.score for r in language_model.score(docs.where("doc_id >= 20"), model).collect()}
+    # 3 of 15 texts start with "a", then each word and the end are all but certain
+    assert found[20] > -1.5
+    assert found[30] < found[20]
+
+
+def test_language_model_scores_as_counted_by_hand(spark, texts):
+    docs = spark.createDataFrame(texts, DOCS).where("doc_id is not null").dropDuplicates(["doc_id"])
+    model, counts = language_model.train(docs, order=3), Counter()
+    lines = {r.doc_id: ["\n", *(r.text or "").split(), "\n"] for r in docs.collect()}
+    for line in lines.values():
+        counts.update((w,) for w in line[1:])
+        counts.update(tuple(line[i:i + n]) for n in (2, 3) for i in range(len(line) - n + 1))
+    followers: dict[tuple, list[int]] = {}
+    for ngram, n in counts.items():
+        if len(ngram) > 1 and n > 1:
+            followers.setdefault(ngram[:-1], []).append(n)
+
+    def chance(ngram: tuple) -> float:
+        if len(ngram) == 1:
+            return (counts[ngram] - model.discount) / model.tokens
+        shorter, state = chance(ngram[1:]), ngram[:-1]
+        if counts[state] < 2:
+            return shorter
+        arcs = followers.get(state, [])
+        own = counts[ngram] - model.discount if counts[ngram] > 1 else 0
+        return (own + (counts[state] - sum(arcs) + model.discount * len(arcs)) * shorter) / counts[state]
+
+    for row in language_model.score(docs, model).collect():
+        line = lines[row.doc_id]
+        expected = sum(math.log10(chance(tuple(line[max(0, i - 2):i + 1]))) for i in range(1, len(line)))
+        assert row.score == pytest.approx(expected, abs=1e-6)
 
 
 def test_language_model_without_texts(spark):

@@ -1,26 +1,25 @@
 """Score texts under an n-gram model, run as a weighted automaton with failure arcs.
 
-States are contexts: the frequent n-grams of the training texts. A word follows an arc of its state
-if the model knows it there; else the failure arc leads to the next shorter context at the price of
-its backoff weight. At the root every word of the training texts has its own probability, and all
-unseen words share what the discount has left. One walk from left to right scores a text.
-
-The automaton is small by construction: an n-gram gets an arc only if it makes up ``ARC_SHARE`` of
-the training words or more, of which there can be no more than ``1 / ARC_SHARE``, so it is broadcast.
-The counts of single words grow with the corpus and are not. Texts are put in blocks of bounded
-size instead, and each block gets the counts of the words that occur in it through a join.
+States are contexts: the n-grams that the training texts hold at least ``MIN_ARC_COUNT`` times. A word
+follows an arc of its state if the model knows it there; else the failure arc leads to the next shorter
+context at the price of its backoff weight. At the root every word of the training texts has its own
+probability, and all unseen words share what the discount has left. The state after a word is the
+longest known n-gram that ends with it, so all words of many texts take their arcs at once.
+
+The automaton grows with the corpus and is a table, never held as a whole. Texts are put in blocks of
+bounded size, and each block gets the arcs and backoff weights of the n-grams in it through a join.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import repeat
+from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +28,17 @@ from tidepool.sources.tables import read_input
 
 # Ends every text, and is the context of its first word. White space is never part of a word.
 END = b"\n"
-ARC_SHARE = 1e-5
+ORDER = 3
 # An n-gram seen once tells nothing about the next text.
 MIN_ARC_COUNT = 2
 DISCOUNT = 0.75
 BLOCK_BYTES = 16_000_000
-# A counting task passes its counts on when it holds so many, which bounds its memory.
-_HELD = 500_000
+# Bytes of text that a task takes at a time, and words whose keys it keeps, which bound its memory.
+_PIECE_BYTES = 8_000_000
+_CACHED = 500_000
+# The key of an n-gram is a polynomial of its words' keys. With 64 bits, less than one pair of the
+# n-grams of a few billion words is expected to share a key.
+_FACTOR = np.int64(0x1E3779B97F4A7C15)
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -43,193 +46,174 @@ def tokens_of(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-@dataclass
-class Automaton:
-    """``arcs[state][word]`` is the log10 probability of the word and the state it leads to."""
+class _Keys(dict):
+    """Keys of words, computed when first asked for."""
 
-    arcs: list[dict[bytes, tuple[float, int]]] = field(default_factory=lambda: [{}])
-    failure: list[int] = field(default_factory=lambda: [0])
-    backoff: list[float] = field(default_factory=lambda: [0.0])
-    start: int = 0
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > _CACHED:
+            self.clear()
+        self[word] = key = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
+        return key
 
-    def score(self, words: list[bytes], single: dict[bytes, float], unseen: float) -> float:
-        """Log10 probability of ``words``; ``single`` has the root's probabilities of these words."""
-        arcs, failure, backoff = self.arcs, self.failure, self.backoff
-        state, total = self.start, 0.0
-        for word in words:
-            while (arc := arcs[state].get(word)) is None and state:
-                total += backoff[state]
-                state = failure[state]
-            if arc is None:
-                total += single.get(word, unseen)
-            else:
-                total += arc[0]
-                state = arc[1]
-        return total
+
+@dataclass(frozen=True)
+class Ngrams:
+    """The n-grams of some texts, which lie one behind the other, each after an ``END`` of its own.
+
+    ``keys[n - 1][i]`` is the key of the n words up to the i-th, if ``place[i]``, its place in the text,
+    is ``n - 1`` or more."""
+
+    keys: list[np.ndarray]
+    place: np.ndarray
+
+    @staticmethod
+    def of(texts: list[bytes | None], order: int, known: _Keys) -> Ngrams:
+        found, sizes = [], []
+        for text in texts:
+            tokens = tokens_of(text)
+            found.append(known[END])
+            found.extend(map(known.__getitem__, tokens))
+            sizes.append(len(tokens) + 1)
+        words, sizes = np.array(found, np.int64), np.array(sizes, np.int64)
+        keys = [words]
+        for _ in range(1, order):
+            keys.append(np.r_[words[:1], keys[-1][:-1] * _FACTOR + words[1:]])
+        return Ngrams(keys, np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes))
+
+
+def _pieces(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[bytes | None]]:
+    piece, size = [], 0
+    for text in texts:
+        piece.append(text.as_py())
+        size += len(piece[-1] or b"")
+        if size > _PIECE_BYTES:
+            yield piece
+            piece, size = [], 0
+    if piece:
+        yield piece
 
 
 @dataclass(frozen=True)
 class Model:
-    """Word counts as a table (token, n), their totals, and the automaton over frequent n-grams."""
+    """An automaton as a table, and the totals of its training texts.
+
+    ``counts`` has each ``token`` and how often it occurs, ``n``. ``ngrams`` has by ``key`` how often a
+    word or n-gram occurs, ``n``, how many ``arcs`` it has as a state, and how often words ``followed``
+    them."""
 
-    counts: DataFrame
+    counts: DataFrame | None
+    ngrams: DataFrame | None
     tokens: int
     words: int
     discount: float
-    automaton: Automaton
+    order: int
 
-    def single(self, n: np.ndarray) -> np.ndarray:
-        return np.log10((n - self.discount) / self.tokens)
+    def probabilities(self, found: Ngrams, ngrams: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each word after those before it, and how often it occurs in the training texts.
 
-    @property
-    def unseen(self) -> float:
-        """Log10 probability of a word that the training texts lack; 0 without any training text."""
-        return math.log10(self.discount * self.words / self.tokens) if self.tokens else 0.0
+        ``ngrams`` has the rows of the model's table for all n-grams in ``found``, or more."""
+        facts = [np.append(ngrams.column(c).to_numpy(), 0) for c in ("n", "arcs", "followed")]
+        known = ngrams.column("key").combine_chunks()
 
+        def rows(keys: np.ndarray) -> np.ndarray:
+            return pc.fill_null(pc.index_in(pa.array(keys), known), len(known)).to_numpy()
 
-def _summed(batches: Iterator[pa.RecordBatch], keys_of, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Count what ``keys_of`` finds in each text, over as many texts as memory allows."""
-    held: Counter = Counter()
-
-    def flush() -> pa.RecordBatch:
-        columns = [list(held), list(held.values())] if len(schema) == 2 else [*zip(*held), list(held.values())]
-        batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
-        held.clear()
-        return batch
-
-    for batch in batches:
-        for text in batch.column(0):
-            held.update(keys_of(tokens_of(text.as_py())))
-            if len(held) > _HELD:
-                yield flush()
-    if held:
-        yield flush()
+        at = rows(found.keys[0])
+        single = facts[0][at]
+        unseen = self.discount * self.words / self.tokens if self.tokens else 1.0
+        chance = np.where(single > 0, (single - self.discount) / max(self.tokens, 1), unseen)
+        for n in range(2, self.order + 1):
+            seen, arcs, followed = (fact[np.r_[len(known), at[:-1]]] for fact in facts)  # of the state before
+            at = rows(found.keys[n - 1])
+            arc = np.maximum(facts[0][at] - self.discount, 0)
+            failure = seen - followed + self.discount * arcs
+            state = (found.place >= n - 1) & (seen >= MIN_ARC_COUNT)
+            chance = np.where(state, (arc + failure * chance) / np.maximum(seen, 1), chance)
+        return chance, single
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield from _summed(batches, lambda words: words, pa.schema([("token", pa.binary()), ("n", pa.int64())]))
-
+    keys = _Keys()
+    for batch in batches:
+        for piece in _pieces(batch.column(0)):
+            tokens = pa.array([t for text in piece for t in tokens_of(text)], pa.binary()).value_counts()
+            names = tokens.field("values")
+            yield pa.RecordBatch.from_arrays(
+                [names, pa.array([keys[t] for t in names.to_pylist()], pa.int64()), tokens.field("counts")], ["token", "key", "n"])
 
-def _count_arcs(level: list[dict], words: dict[bytes, int]):
-    """Counts (state, word) wherever the automaton so far is in ``state``, an n-gram of full length,
-    and the word is frequent."""
 
-    def pairs(tokens: list[bytes]) -> Iterator[tuple[int, int]]:
-        ids = list(map(words.get, tokens))
-        states = [words.get(END), *ids]
-        for arcs in level:
-            states = list(map(arcs.get, zip(states, ids)))
-            ids = ids[1:]
-        return ((a, b) for a, b in zip(states, ids) if a is not None and b is not None)
+def _count_ngrams(order: int):
+    """Counts of the n-grams of two words or more, each with the key of its state: all but the last word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("state", pa.int64()), ("word", pa.int64()), ("n", pa.int64())])
-        yield from _summed(batches, pairs, schema)
+        known = _Keys()
+        for batch in batches:
+            for piece in _pieces(batch.column(0)):
+                found = Ngrams.of(piece, order, known)
+                for n in range(2, order + 1):
+                    ends = np.flatnonzero(found.place >= n - 1)
+                    keys, first, times = np.unique(found.keys[n - 1][ends], return_index=True, return_counts=True)
+                    states = found.keys[n - 2][ends[first] - 1]
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(states), pa.array(times)], ["key", "state", "n"])
 
     return count
 
 
-def train(texts: DataFrame, order: int = 2) -> Model:
+def train(texts: DataFrame, order: int = ORDER) -> Model:
     """Fit a model of n-grams up to ``order`` words to the column ``text`` of all rows.
 
     A NULL text is empty, and an empty text is an end alone. Without rows every text scores 0.
     """
     texts = texts.select(F.col("text").cast("string").cast("binary").alias("text"))
-    counts = stored(texts.mapInArrow(_count_words, "token binary, n bigint").groupBy("token").agg(F.sum("n").alias("n")), "words")
+    counts = texts.mapInArrow(_count_words, "token binary, key bigint, n bigint").groupBy("token", "key")
+    counts = stored(counts.agg(F.sum("n").alias("n")), "words")
     times = lambda k: F.count_if(F.col("n") == k)
     total, words, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), times(1), times(2)).first()
     discount = min(DISCOUNT, max(0.01, once / (once + 2 * twice))) if once else 0.01
-    model = Model(counts, total, words, discount, Automaton())
-    if not total:
-        return model
-
-    least = max(MIN_ARC_COUNT, ARC_SHARE * total)
-    frequent = counts.where(F.col("n") >= least).orderBy("token").collect()  # 1 / ARC_SHARE rows at most
-    names = [bytes(r.token) for r in frequent]
-    ids = {name: i + 1 for i, name in enumerate(names)}
-    seen = {i + 1: r.n for i, r in enumerate(frequent)}
-    machine = model.automaton
-    for name, r in zip(names, frequent):
-        machine.arcs[0][name] = (float(model.single(np.array(r.n))), ids[name] if order > 1 else 0)
-    machine.arcs += [{} for _ in ids]
-    machine.failure += [0] * len(ids)
-    machine.backoff += [0.0] * len(ids)
-    machine.start = ids.get(END, 0) if order > 1 else 0
-
-    level: list[dict] = []
-    for n in range(2, order + 1):
-        found = (
-            texts.mapInArrow(_count_arcs(level, ids), "state bigint, word bigint, n bigint")
-            .groupBy("state", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least).orderBy("state", "word").collect()
-        )
-        level.append({})
-        states, longer = sorted({r.state for r in found}), {}
-        for r in found:
-            word = names[r.word - 1]
-            shorter = machine.arcs[machine.failure[r.state]].get(word, (0.0, 0))[1]
-            target = shorter
-            if n < order:
-                target = len(machine.arcs)
-                machine.arcs.append({})
-                machine.failure.append(shorter)
-                machine.backoff.append(0.0)
-                level[-1][r.state, r.word] = target
-                longer[target] = r.n
-            machine.arcs[r.state][word] = (math.log10((r.n - discount) / seen[r.state]), target)
-        for state in states:
-            _balance(machine, state)
-        seen = longer
-    return model
-
-
-def _balance(machine: Automaton, state: int) -> None:
-    """Set the backoff weight so that the probabilities of all words after ``state`` add up to 1."""
-
-    def shorter(word: bytes) -> float:
-        total, at = 0.0, machine.failure[state]
-        while (arc := machine.arcs[at].get(word)) is None:
-            total += machine.backoff[at]
-            at = machine.failure[at]
-        return 10 ** (total + arc[0])
-
-    left = 1 - sum(10 ** p for p, _ in machine.arcs[state].values())
-    below = 1 - sum(map(shorter, machine.arcs[state]))
-    machine.backoff[state] = math.log10(max(left, 1e-12) / max(below, 1e-12))
+
+    longer = texts.mapInArrow(_count_ngrams(order), "key bigint, state bigint, n bigint").groupBy("key", "state")
+    longer = stored(longer.agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_ARC_COUNT), "arcs")
+    none = F.lit(0).cast("long")
+    as_ngram = counts.select("key", "n").unionByName(longer.select("key", "n")).select("key", "n", none.alias("arcs"), none.alias("followed"))
+    as_state = longer.select(F.col("state").alias("key"), none.alias("n"), F.lit(1).cast("long").alias("arcs"), F.col("n").alias("followed"))
+    ngrams = as_ngram.unionByName(as_state).groupBy("key").agg(*(F.sum(c).alias(c) for c in ("n", "arcs", "followed")))
+    return Model(counts.select("token", "n"), stored(ngrams, "ngrams"), total, words, discount, order)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """Score the column ``text`` of ``docs`` (doc_id, text, any row twice or more): ``doc_id``,
     ``n_tokens`` with the end, ``n_known`` of them in the training texts, ``score`` under the model, and
     ``base_score`` under single words with 0.1 added to each count."""
-    spark = docs.sparkSession
     docs = docs.select("doc_id", F.col("text").cast("string").cast("binary").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = F.lit(size // BLOCK_BYTES + 1)
     placed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), blocks))
     id_type = placed.schema["doc_id"].dataType.simpleString()
+    facts = Model(None, None, model.tokens, model.words, model.discount, model.order)
 
-    def words_in(table: pa.Table) -> pa.Table:
-        words = set()
-        for text in table.column("text"):
-            words.update(tokens_of(text.as_py()))
-        return pa.table({"block": pa.repeat(table.column("block")[0], len(words)), "token": pa.array(list(words), pa.binary())})
+    def ngrams_in(table: pa.Table) -> pa.Table:
+        known, keys = _Keys(), []
+        for piece in _pieces(table.column("text")):
+            found = Ngrams.of(piece, facts.order, known)
+            keys += [np.unique(k[found.place >= n]) for n, k in enumerate(found.keys)]
+            keys.append(found.keys[0][:1])  # the state in which a text starts
+        keys = np.unique(np.concatenate(keys))
+        return pa.table({"block": pa.repeat(table.column("block")[0], len(keys)), "key": pa.array(keys)})
 
-    needed = placed.groupBy("block").applyInArrow(words_in, "block bigint, token binary")
-    known = needed.join(model.counts, "token").select("block", "token", "n")
-    machine = spark.sparkContext.broadcast(model.automaton)
-    facts = Model(None, model.tokens, model.words, model.discount, None)
+    needed = placed.groupBy("block").applyInArrow(ngrams_in, "block bigint, key bigint")
+    known = needed.join(model.ngrams, "key").select("block", "key", "n", "arcs", "followed")
 
-    def score_block(texts: pa.Table, known: pa.Table) -> pa.Table:
-        words, n = known.column("token").to_pylist(), known.column("n").to_numpy()
+    def score_block(texts: pa.Table, ngrams: pa.Table) -> pa.Table:
         base_total = facts.tokens + 0.1 * (facts.words + 1)
-        single = dict(zip(words, facts.single(n).tolist())) if words else {}
-        base = dict(zip(words, np.log10((n + 0.1) / base_total).tolist()))
-        base_unseen = repeat(math.log10(0.1 / base_total))
-        rows = []
-        for text in texts.column("text"):
-            tokens = tokens_of(text.as_py())
-            rows.append((len(tokens), sum(map(single.__contains__, tokens)), math.fsum(map(base.get, tokens, base_unseen)),
-                         machine.value.score(tokens, single, facts.unseen)))
+        keys, rows = _Keys(), []
+        for piece in _pieces(texts.column("text")):
+            found = Ngrams.of(piece, facts.order, keys)
+            chance, n = facts.probabilities(found, ngrams)
+            model_log, base_log = np.log10(chance), np.log10((n + 0.1) / base_total)
+            starts = np.flatnonzero(found.place == 0)
+            for start, end in zip(starts + 1, np.r_[starts[1:], len(n)]):
+                here = slice(start, end)
+                rows.append((end - start, np.count_nonzero(n[here]), math.fsum(base_log[here]), math.fsum(model_log[here])))
         columns = list(zip(*rows)) or [(), (), (), ()]
         names = ("n_tokens", "n_known", "base_score", "score")
         types = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
