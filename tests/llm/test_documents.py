@@ -173,3 +173,11 @@ def test_mix_meets_targets(spark, texts):
     assert all(abs(taken - target) <= 5 + 0.01 * target for target, taken in totals.values())
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix(docs).collect()))
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_small_sources_of_a_large_mix_meet_their_targets(spark):
+    rows = [(i, words(3000, i), "large") for i in range(60)] + [(100 + i, words(60, i), None) for i in range(5)] + [(200, words(900, 7), "b")]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), slots=500)
+    totals = mixed.groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert {r.source_size for r in totals} == {180_000, 300, 900}
+    assert all(abs(r.taken - r.target) <= 5 + 0.01 * r.target for r in totals)

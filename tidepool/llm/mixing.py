@@ -1,14 +1,16 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
 The words of each source, its documents in shuffled order, lie on a line that is cut into blocks of
-equal size. A schedule of slots says which source gives the next block: the golden-ratio point of
-each slot falls into one source's share of the cumulative targets, so every stretch of the mix, not
-only the whole, is close to the target weights. The n-th slot of a source takes its n-th block, and
-starts over when the source is used up.
+equal size; small sources have smaller blocks. A schedule of slots says which source gives the next
+block: the golden-ratio point of each slot falls into one source's share of all blocks that the
+targets ask for, so every stretch of the mix, not only the whole, is close to the target weights. The
+n-th slot of a source takes its n-th block, and starts over when the source is used up.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +22,11 @@ WEIGHTS = (5, 2, 1)
 # The mix holds so many times the words of the documents, and no source more often than MAX_PASSES.
 SHARE = 1.5
 MAX_PASSES = 2
-# Slots of a mix at any size; blocks grow with the input instead, so that a source's part is as
-# exact for a large input as for a small one.
+# Slots that large sources share. Their blocks grow with the input, but no source has larger blocks
+# than give it SOURCE_SLOTS slots of its own, down to single words: the schedule is a few slots off at
+# most, so a source meets its target however small a part of the input it is.
 SLOTS = 1 << 20
+SOURCE_SLOTS = 10_000
 GOLDEN = 0.6180339887498949
 CELLS = 4096
 _DOCS_PER_STRETCH = 5_000
@@ -69,20 +73,20 @@ def _numbered(df: DataFrame, stretch: str, order: list[Column], amount: Column,
     return local.join(offsets, ["place", stretch]).withColumn(into, F.col("_local") + F.col("_offset")).drop("_local", "_offset")
 
 
-def schedule(targets: DataFrame, slots: int, block_words: int) -> DataFrame:
+def schedule(targets: DataFrame, slots: int) -> DataFrame:
     """The slots of a mix in order: ``slot``, the ``place`` of its source, the ``block`` of that source
     that it takes, and which ``turn`` of the source this is.
 
-    ``targets`` has ``place``, ``source_size``, and the source's share of the unit line, from ``low``
-    up to ``high``.
+    ``targets`` has ``place``, ``source_size``, the ``block_words`` of the source, and its share of the
+    unit line, from ``low`` up to ``high``.
     """
     spark = targets.sparkSession
     cell = lambda x: F.floor(x * CELLS)
     points = spark.range(slots).select(F.col("id").alias("slot"), ((F.col("id") + 0.5) * GOLDEN % 1.0).alias("point"))
     shares = targets.where(F.col("high") > F.col("low")).withColumn("cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high")))))
     taken = points.withColumn("cell", cell(F.col("point"))).join(shares, "cell").where("point >= low and point < high")
-    taken = taken.select("slot", "place", "source_size", F.floor(F.col("slot") / 4096).alias("stretch"))
-    blocks = F.ceil(F.col("source_size") / block_words)
+    taken = taken.select("slot", "place", "source_size", "block_words", F.floor(F.col("slot") / 4096).alias("stretch"))
+    blocks = F.ceil(F.col("source_size") / F.col("block_words"))
     ranked = _numbered(taken, "stretch", [F.col("slot")], F.lit(1), "rank")
     return ranked.select("slot", "place", (F.col("rank") % blocks).alias("block"), F.floor(F.col("rank") / blocks).alias("turn"))
 
@@ -99,18 +103,21 @@ def mix(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
         "doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("draw"),
     ), "sizes")
     total, n = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    block_words = max(1, -(-int(total * SHARE) // slots))
+    largest = max(1, -(-int(total * SHARE) // slots))
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
-    shares = F.sum("target").over(by_name) / F.sum("target").over(Window.partitionBy())
-    targets = source_targets(sizes).withColumn("place", F.row_number().over(by_name)).withColumn("high", shares)
+    block_words = F.greatest(F.lit(1), F.least(F.lit(largest), F.floor(F.col("target") / SOURCE_SLOTS))).cast("long")
+    targets = source_targets(sizes).withColumn("place", F.row_number().over(by_name)).withColumn("block_words", block_words)
+    targets = targets.withColumn("slots", F.col("target") / F.col("block_words"))
+    targets = targets.withColumn("high", F.sum("slots").over(by_name) / F.sum("slots").over(Window.partitionBy()))
     # the table of sources is computed once: sums of doubles may differ from run to run
     targets = stored(targets.withColumn("low", F.coalesce(F.lag("high").over(by_name), F.lit(0.0))), "targets")
 
-    plan = schedule(targets, -(-int(total * SHARE) // block_words), block_words).where(F.col("turn") < MAX_PASSES)
+    all_slots = math.ceil(targets.agg(F.sum("slots")).first()[0] or 0)
+    plan = schedule(targets, all_slots).where(F.col("turn") < MAX_PASSES)
     times = plan.groupBy("place", "block").agg(F.count("*").alias("times"))
 
     stretches = max(1, n // _DOCS_PER_STRETCH)
-    facts = targets.select(F.col("source").alias("name"), "source_size", "target", "place")
+    facts = targets.select(F.col("source").alias("name"), "source_size", "target", "place", "block_words")
     lines = sizes.join(facts, sizes["source"].eqNullSafe(facts["name"])).drop("name")
     lines = lines.withColumn("stretch", F.pmod("draw", F.lit(stretches)))
     order = [F.col("draw"), F.col("doc_id"), F.col("size")]
@@ -118,8 +125,8 @@ def mix(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
     lines = lines.withColumn("end", F.col("start") + F.col("size"))
     # documents without words are in no block
     pieces = lines.where("size > 0").withColumn(
-        "block", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("end") - 1) / block_words))))
-    inside = F.least("end", (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)
+        "block", F.explode(F.sequence(F.floor(F.col("start") / F.col("block_words")), F.floor((F.col("end") - 1) / F.col("block_words")))))
+    inside = F.least("end", (F.col("block") + 1) * F.col("block_words")) - F.greatest("start", F.col("block") * F.col("block_words"))
     keys = ["doc_id", "size", "source_size", "target", "place", "start"]
     taken = pieces.join(times, ["place", "block"], "left").groupBy(*keys).agg(
         F.sum(inside * F.coalesce("times", F.lit(0))).alias("taken"))
