@@ -156,7 +156,21 @@ def test_disguised_words_are_restored(spark, medium):
     restorer = toxicity.Restorer(toxicity.character_counts(docs), {"moron": 3.0, "stupid": 3.0})
     # disguises made up for the test
     assert [restorer.read(w) for w in ("m0r0n", "$tupid", "mooooron", "plain", "")] == ["moron", "stupid", "moron", "plain", ""]
-    assert toxicity._joined("so m o r o n it") == "so moron it"
+    assert restorer.words("so m o r o n it") == ["so", "moron", "it"]
+    assert restorer.words("you are a m o r o n") == ["you", "are", "a", "moron"]
+    assert restorer.words("s t u p i d m o r o n") == ["stupid", "moron"]
+    assert restorer.read("m0r0n" + "-" * 50 + "s") == "morons"
+
+
+def test_short_and_rare_words_mark_a_text(spark):
+    # invented words stand for insults
+    draw = random.Random(4)
+    text = lambda: " ".join("".join(draw.choices("abcdefgh", k=9)) for _ in range(20))
+    rows = [(i, f"{text()} {'zug' if i % 150 else 'quxxol'}", 1) for i in range(1, 901)]
+    rows += [(1000 + i, text(), 0) for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    stems = toxicity.train(docs, docs.select("doc_id", "toxic")).stems
+    assert "zug" in stems and "quxx" in stems
 
 
 def test_mix_meets_targets(spark, texts):

@@ -2,7 +2,8 @@
 
 Words are read as the output of a noisy channel. A disguised word (``1d10t``, ``i d i o t``,
 ``idiooot``) spans a lattice of readings: each sign may stand for a letter or for nothing, repeated
-letters for one or two. The Viterbi path through the lattice is the likeliest reading under a
+letters for one or two, and a gap between letters that stand alone for the end of a word or for
+nothing. The Viterbi path through the lattice is the likeliest reading under a
 language model of characters. Words are scored as restored.
 
 What is learned: the character model from all texts, word beginnings that mark toxic texts from a
@@ -32,8 +33,8 @@ READINGS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "b
 _DISGUISED, _DROPPED, _SHORTENED = 1.0, 2.0, 0.7
 SAMPLE_ROWS = 30_000
 STEMS = range(4, 9)
-# Cached words of a task; beyond that it starts anew.
-_CACHED = 400_000
+# Cached words of a task; beyond that it starts anew. Longer words hardly come again.
+_CACHED, _CACHED_LENGTH = 400_000, 100
 
 _WIDTH = 64
 _CLASS = np.zeros(256, np.int64)
@@ -43,7 +44,7 @@ for _i, _c in enumerate(LETTERS, 1):
         _CLASS[ord(_c.upper())] = _i
 _NUMBER = {c: i for i, c in enumerate(LETTERS, 1)}
 
-_SPACED = re.compile(r"(?<!\w)(?:[^\W_][ .\-_*]{1,2}){3,}[^\W_](?!\w)")
+_SPACED = re.compile(r"(?<!\w)(?:[^\W_][ .\-_*]{1,2})+[^\W_](?!\w)")
 _ODD = re.compile(r"[^\W\d_][\W\d_]+[^\W\d_]|\d|(.)\1\1|^[@$(|!+€£¡]")
 _ENDS = re.compile(r"^[^\w@$(|!+€£¡]+|[\W_]+$")
 
@@ -89,40 +90,50 @@ class Restorer:
     def read(self, word: str) -> str:
         """Likeliest reading of a lower-case word; what isn't disguised stays as it is."""
         word = _ENDS.sub("", word)
-        if not _ODD.search(word) or len(word) > 40:
-            return word
-        paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-        run = 0
-        for i, sign in enumerate(word):
-            run = run + 1 if i and word[i - 1] == sign else 0
+        return self._likeliest(word) if _ODD.search(word) else word
+
+    def words(self, text: str) -> list[str]:
+        """Words of a text in lower case; of letters that stand alone in a row, the likeliest words."""
+        return _SPACED.sub(lambda m: self._likeliest(re.sub(r"[\W_]+", " ", m[0])), text.lower()).split()
+
+    def _likeliest(self, signs: str) -> str:
+        """The Viterbi path; a space among the signs may end a word or not."""
+        # The letters of a path are linked from the last to the first.
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
+        run, last = 0, ""
+        for sign in signs:
+            if sign != " ":
+                run, last = run + 1 if sign == last else 0, sign
             choices = [(c, _DISGUISED) for c in READINGS.get(sign, "")]
-            if sign in _NUMBER:
+            if sign == " ":
+                choices = [("", 0.0), (" ", 0.0)]
+            elif sign in _NUMBER:
                 choices = [(sign, 0.0)] if run < 2 else []
                 choices += [("", _SHORTENED)] if run else []
             elif not sign.isalnum() or run:
                 choices.append(("", _DROPPED if run < 1 else 0.0))
             elif not choices:
                 choices = [(sign, 0.0)]
-            after: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in paths.items():
+            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (cost, read) in paths.items():
                 for letter, price in choices:
                     c = _NUMBER.get(letter, 0)
                     state = (b, c) if letter else (a, b)
                     total = cost + price + (self.cost[a, b, c] if letter else 0.0)
                     if state not in after or total < after[state][0]:
-                        after[state] = (total, text + letter)
+                        after[state] = (total, (read, letter) if letter else read)
             paths = after or paths
-        return min((cost + self.cost[a, b, 0], text) for (a, b), (cost, text) in paths.items())[1]
-
-
-def _joined(text: str) -> str:
-    """Lower-case text in which letters that stand alone in a row are one word."""
-    return _SPACED.sub(lambda m: re.sub(r"[\W_]", "", m[0]), text.lower())
+        read = min(((cost + self.cost[a, b, 0], read) for (a, b), (cost, read) in paths.items()), key=lambda p: p[0])[1]
+        letters = []
+        while read:
+            read, letter = read
+            letters.append(letter)
+        return "".join(reversed(letters))
 
 
 def stems_of(word: str) -> list[str]:
-    """Beginnings of a word that may mark it."""
-    return [word[:n] for n in STEMS if n <= len(word)]
+    """Beginnings of a word that may mark it; a word shorter than these only as a whole."""
+    return [word[:n] for n in STEMS if n <= len(word)] or [word] * bool(word)
 
 
 class Marks(dict):
@@ -136,36 +147,39 @@ class Marks(dict):
         if len(self) > _CACHED:
             self.clear()
         stems = stems_of(self.restorer.read(word))
-        self[word] = found = max(map(self.stems.get, stems, [0.0] * len(stems)), default=0.0)
+        found = max(map(self.stems.get, stems, [0.0] * len(stems)), default=0.0)
+        if len(word) <= _CACHED_LENGTH:
+            self[word] = found
         return found
 
     def features(self, text: str | None) -> tuple[float, float, float]:
         """The strongest mark of a text, how many different marks it has, and their part of its words."""
-        words = set(_joined(text or "").split())
+        words = set(self.restorer.words(text or ""))
         found = [m for m in map(self.__getitem__, words) if m]
         return max(found, default=0.0), math.log1p(len(found)), len(found) / (len(words) + 10)
 
 
-def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
-        for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            words = {_ENDS.sub("", w) for w in _joined(text).split()}
-            counts[toxic].update({s for w in words for s in stems_of(w)})
-        names = list(counts[0].keys() | counts[1].keys())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(names, pa.string()), *(pa.array([counts[k][n] for n in names], pa.int64()) for k in (1, 0))], ["stem", "toxic", "clean"])
+def _count_stems(restorer: Restorer):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+                words = {_ENDS.sub("", w) for w in restorer.words(text)}
+                counts[toxic].update({s for w in words for s in stems_of(w)})
+            names = list(counts[0].keys() | counts[1].keys())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.string()), *(pa.array([counts[k][n] for n in names], pa.int64()) for k in (1, 0))], ["stem", "toxic", "clean"])
+
+    return count
 
 
-def _learn_stems(sample: DataFrame, toxic: int, clean: int) -> dict[str, float]:
+def _learn_stems(sample: DataFrame, toxic: int, clean: int, restorer: Restorer) -> dict[str, float]:
     """Word beginnings that surely occur more often in toxic texts, with the log of how much more."""
-    counts = sample.mapInArrow(_count_stems, "stem string, toxic bigint, clean bigint").groupBy("stem").agg(
+    counts = sample.mapInArrow(_count_stems(restorer), "stem string, toxic bigint, clean bigint").groupBy("stem").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     more = F.log((F.col("toxic") + 0.5) / (toxic + 1.0)) - F.log((F.col("clean") + 0.5) / (clean + 1.0))
     doubt = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
-    # A stem in a hundredth of the toxic texts; of those there are only so many.
-    sure = (F.col("toxic") >= max(3, toxic // 100)) & (more - 1.5 * doubt > 1.5)
-    return {r.stem: r.more for r in counts.where(sure).select("stem", more.alias("more")).collect()}
+    return {r.stem: r.more for r in counts.where(more - 1.5 * doubt > 1.5).select("stem", more.alias("more")).collect()}
 
 
 def _fit(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -216,7 +230,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").where("text is not null")
     sample = sample.withColumn("sketch", sketch).dropDuplicates(["sketch", "toxic"]).select("text", "toxic").persist()
     toxic, total = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
-    stems = _learn_stems(sample, toxic, total - toxic) if toxic else {}
+    stems = _learn_stems(sample, toxic, total - toxic, Restorer(counts, {})) if toxic else {}
     marks = spark.sparkContext.broadcast(Classifier(counts, stems, np.zeros(4)))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
