@@ -108,3 +108,10 @@ def test_classes_take_more_edges(spark):
     for row in with_more_edges(first, more).collect():
         groups.setdefault(row["root"], set()).add(row["id"])
     assert sorted(map(sorted, groups.values())) == [[*range(40), 100, 101], [200, 201, 300], [400, 401]]
+
+
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(i, [1.0, 2.0, 3.0]) for i in range(3)] + [(10, [1.0, 0.5]), (11, [1.0, 0.5]), (12, [1.0, 0.51]), (13, [1.0, 2.0, 3.0, 0.0])]
+    found = near_vectors.group_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
+        0: (2, 0), 1: (2, 0), 2: (2, 0), 10: (2, 10), 11: (2, 10), 12: (2, 10), 13: (0, 13)}

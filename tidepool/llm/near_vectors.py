@@ -42,7 +42,8 @@ def _hadamard(x: np.ndarray) -> np.ndarray:
 
 
 def buckets_of(vectors: np.ndarray) -> np.ndarray:
-    """The buckets of each row of unit vectors: ``TABLES * PROBES`` numbers, different for each table."""
+    """The buckets of each row of unit vectors: ``TABLES * PROBES`` numbers, different for each table and
+    each length of vectors."""
     size = 1 << max(1, (vectors.shape[1] - 1).bit_length())
     padded = np.pad(vectors, ((0, 0), (0, size - vectors.shape[1])))
     rows, out = np.arange(len(vectors)), []
@@ -58,21 +59,29 @@ def buckets_of(vectors: np.ndarray) -> np.ndarray:
             axes.append(2 * order + (turned[rows[:, None], order] < 0))
         (a, a2), (b, b2) = (x.T for x in axes)
         out += [(table * 2 * size + x) * 2 * size + y for x, y in ((a, b), (a2, b), (a, b2))]
-    return np.stack(out, axis=1)
+    return np.stack(out, axis=1) + (vectors.shape[1] << 44)
 
 
 def _place(batches):
     for batch in batches:
         for at in range(0, len(batch), 2000):
             part = batch.slice(at, 2000)
-            vectors = np.array(part.column("vector").to_pylist(), float)
-            buckets = buckets_of(vectors)
+            vectors, lengths = part.column("vector"), part.column("vector").value_lengths().to_numpy()
+            buckets = np.zeros((len(part), TABLES * PROBES), np.int64)
+            for length in np.unique(lengths):
+                rows = np.flatnonzero(lengths == length)
+                buckets[rows] = buckets_of(np.array(vectors.take(pa.array(rows)).to_pylist(), float))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * buckets.shape[1]), pa.array(buckets.ravel()))
             yield pa.RecordBatch.from_arrays([part.column("key"), part.column("copies"), part.column("vector"), lists], ["key", "copies", "vector", "buckets"])
 
 
 def _matrix(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1).astype(kind)
+    """Lists as rows, filled up with zeros."""
+    lists = column.combine_chunks()
+    lengths = lists.value_lengths().to_numpy()
+    rows = np.zeros((len(lists), lengths.max(initial=0)), kind)
+    rows[np.arange(rows.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
+    return rows
 
 
 def _compare(cosine: float):
@@ -114,8 +123,8 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, block: int = BLOCK)
     """Links between vectors whose cosine is ``cosine`` or more, for those that have any: ``key``,
     ``n_links`` and the ``root`` of all that links connect.
 
-    ``vectors`` has a unique ``key``, the unit ``vector`` as doubles, all of one length, and the number of
-    ``copies`` for which each counts. The vectors of a large bucket are dealt to blocks, and each pair of
+    ``vectors`` has a unique ``key``, the unit ``vector`` as doubles, and the number of
+    ``copies`` for which each counts. Only vectors of one length are compared. The vectors of a large bucket are dealt to blocks, and each pair of
     blocks meets on its own.
     """
     spark = vectors.sparkSession
@@ -140,14 +149,13 @@ def group_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     """Links of every row of ``embeddings`` (vec_id, embedding): ``vec_id``, ``n_links`` to other rows,
     ``component_id``, the least vec_id that links lead to, itself included, and whether it is ``kept``.
 
-    Vectors that are NULL, zero, or hold NULL or non-finite components link with nothing, nor do those
-    whose length isn't the most frequent one. Repeated rows are linked with each other.
+    Vectors that are NULL, zero, or hold NULL or non-finite components link with nothing, and
+    vectors of different lengths not with each other. Repeated rows are linked with each other.
     """
     v = F.col("embedding").cast("array<double>")
     length = F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
     wrong = F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    size = embeddings.select(F.mode(F.size("embedding"))).first()[0]
-    good = F.coalesce(~wrong & (length > 0) & (F.size("embedding") == size), F.lit(False))
+    good = F.coalesce(~wrong & (length > 0), F.lit(False))
     unit = F.when(good, F.transform(v, lambda x: x / length))
     rows = embeddings.select("vec_id", unit.alias("vector")).withColumn("key", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
     vectors = rows.where("key is not null").groupBy("key").agg(F.count("*").alias("copies"), F.first("vector").alias("vector"))
