@@ -27,3 +27,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{scratch_folder(spark, name)}/table"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Like ``stored``, with the rows dealt to buckets by ``key``, as many as shuffles have partitions.
+
+    Groups and joins by ``key`` then leave the table where it is.
+    """
+    spark = df.sparkSession
+    buckets, table = int(spark.conf.get("spark.sql.shuffle.partitions")), unique_name(name)
+    rows = df.repartition(buckets, key).write.bucketBy(buckets, key)
+    rows.option("path", f"{scratch_folder(spark, name)}/table").saveAsTable(table)
+    return spark.table(table)
