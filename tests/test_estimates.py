@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from tests.oracle import duck
-from tidepool.plans import daily
+from tidepool.plans import daily, summaries
 
 
 def test_distinct_ids_per_day_within_five_percent(spark, medium):
@@ -43,3 +44,23 @@ def test_delay_quantiles_within_rank_band(spark, medium):
             lo = min(max(math.floor((q - 0.01) * n), 1), n)
             hi = min(max(math.ceil((q + 0.01) * n), 1), n)
             assert values[lo - 1] - 1e-9 <= got[table][col] <= values[hi - 1] + 1e-9, (table, col)
+
+
+def test_ids_of_any_period_within_five_percent(spark, medium):
+    close = lambda got, want: abs(got - want) <= 0.05 * want
+    got = {(r[0], r[1]): r[2:] for r in summaries.distinct_ids_by_period(spark, medium).collect()}
+    want = {(r[0], r[1]): r[2:] for r in duck(medium).sql(summaries.EXACT_IDS_BY_PERIOD_SQL).fetchall()}
+    assert set(got) == set(want)
+    assert all(close(g, w) for key in want for g, w in zip(got[key], want[key]))
+    # late rows, and rows that come again, join the summaries of their days
+    table, late = "bronze.demo", dt.date(2026, 2, 3)
+    rows = spark.createDataFrame([(table, late, -i) for i in range(1, 5001)] * 2, "table_name string, day date, id long")
+    summaries.add_to_summaries(rows)
+    summaries.add_to_summaries(rows)
+    exact = f"""SELECT count(DISTINCT id) FROM landing_rows r JOIN landing_files f USING (file_id)
+                WHERE f.table_name = '{table}' AND {daily.VALID_DAY_SQL} BETWEEN DATE '2026-02-01' AND DATE '2026-02-20'"""
+    before = duck(medium).sql(exact).fetchall()[0][0]
+    found = {r.table_name: r.approx_ids for r in summaries.distinct_ids(spark, dt.date(2026, 2, 1), dt.date(2026, 2, 20)).collect()}
+    assert close(found[table], before + 5000)
+    other = {r.table_name: r.approx_ids for r in summaries.distinct_ids(spark, dt.date(2026, 2, 4), dt.date(2026, 2, 20)).collect()}
+    assert other[table] < found[table] - 4000

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows
-from tidepool.plans import adhoc, catalog_jobs, changes, daily, ingest, landing, loads, orchestration, partitions, publish, quality, samples
+from tidepool.plans import adhoc, catalog_jobs, changes, daily, ingest, landing, loads, orchestration, partitions, publish, quality, quarantine, reopen, samples
 from tidepool.streaming import changes as stream_changes
 from tidepool.streaming import ingest as stream_ingest
 
@@ -74,7 +74,9 @@ CASES = [
     (samples.orders_schema_evolution, samples.ORDERS_EVOLVED_SQL),
     (ingest.ingest_landing_files, ingest.INGESTED_ROWS_SQL),
     (ingest.incremental_load_restartable, ingest.INGESTED_ROWS_SQL),
-    (ingest.quarantine_bad_rows, quality.QUARANTINED_ROWS_SQL),
+    (quarantine.quarantine_bad_rows, quality.QUARANTINED_ROWS_SQL),
+    (quarantine.reload_quarantined, quarantine.RELOADED_ROWS_SQL),
+    (reopen.register_defined_tables, reopen.RECORDS_OF_DEFINED_TABLES_SQL),
     (ingest.daily_partition_refresh, ingest.REOPENED_PARTITIONS_SQL),
     (ingest.append_partitioned, ingest.PARTITION_COUNTS_OF_PARTITIONED_TABLES_SQL),
     (partitions.compact_partitions, partitions.ROWS_OF_PARTITIONED_TABLES_SQL),

@@ -161,7 +161,7 @@ def test_alter_columns_keeps_rows_and_stage_survives_failure(spark, bronze, monk
         raise RuntimeError("storage unavailable")
 
     C.reset_table(df, C.TableSpec("bronze.alt2", ID_DT_LABEL + (("note", "STRING"),)))
-    monkeypatch.setattr(R, "create_table", lambda spark_, spec: broken() if spec.name == "bronze.alt2" else C.create_table(spark_, spec))
+    monkeypatch.setattr(R, "empty_table", broken)
     with pytest.raises(R.RewriteFailed) as failure:
         R.alter_columns(spark, "bronze.alt2", drop=["note"])
     assert C.read_table(spark, failure.value.staging).count() == 2
@@ -213,3 +213,24 @@ def test_reset_and_alter_stay_at_an_explicit_location(spark, tmp_path):
     assert catalog.read_table(spark, "placed.readings").columns == ["id", "w"]
     catalog.reset_table(spark.range(2).selectExpr("id", "cast(id as int) AS v"), spec)
     assert catalog.read_table(spark, "placed.readings").count() == 2
+
+
+def test_only_one_copy_stays_at_an_explicit_location(spark, tmp_path):
+    C.create_schema(spark, "placed")
+    place = tmp_path / "events"
+    spec = C.TableSpec("placed.events", ID_DT_LABEL, ("dt",), str(place))
+    df = spark.createDataFrame([(1, "a", "x"), (2, "", "y")], "id long, dt string, label string")
+    for _ in range(3):
+        C.reset_table(df, spec)
+    assert len(list(place.rglob("*.parquet"))) == 2
+    C.drop_table(spark, "placed.events")
+    C.create_table(spark, spec)
+    assert C.read_table(spark, "placed.events").count() == 0
+    C.drop_table(spark, "placed.events")
+    # files that were there before, and tables that are only registered, lose nothing
+    df.write.partitionBy("dt").parquet(str(place))
+    C.register_table(spark, spec)
+    C.reset_table(df.limit(1), spec)
+    assert C.read_table(spark, "placed.events").count() == 1
+    C.drop_table(spark, "placed.events")
+    assert spark.read.parquet(*map(str, place.glob("dt=*"))).count() == 2

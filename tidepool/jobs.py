@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.plans import adhoc, catalog_jobs, changes, daily, ingest, landing, loads, orchestration, partitions, publish, quality, raw_text, samples
+from tidepool.plans import adhoc, catalog_jobs, changes, daily, ingest, landing, loads, orchestration, partitions, publish, quality
+from tidepool.plans import quarantine, raw_text, reopen, samples, summaries
 from tidepool.streaming import changes as stream_changes
 from tidepool.streaming import ingest as stream_ingest
 
@@ -43,7 +44,9 @@ JOBS: dict[str, Job] = {
     "orders_schema_evolution": samples.orders_schema_evolution,
     # ingest
     "ingest_landing_files": ingest.ingest_landing_files,
-    "quarantine_bad_rows": ingest.quarantine_bad_rows,
+    "quarantine_bad_rows": quarantine.quarantine_bad_rows,
+    "reload_quarantined": quarantine.reload_quarantined,
+    "register_defined_tables": reopen.register_defined_tables,
     "incremental_load_restartable": ingest.incremental_load_restartable,
     "daily_partition_refresh": ingest.daily_partition_refresh,
     "append_partitioned": ingest.append_partitioned,
@@ -78,6 +81,7 @@ JOBS: dict[str, Job] = {
     "late_arrivals": daily.late_arrivals,
     "table_freshness": daily.table_freshness,
     "approx_distinct_ids_per_day": daily.approx_distinct_ids_per_day,
+    "distinct_ids_any_period": summaries.distinct_ids_by_period,
     "approx_distinct_labels": daily.approx_distinct_labels,
     "approx_delay_quantiles": daily.approx_delay_quantiles,
     "daily_table_stats": daily.daily_table_stats,

@@ -12,8 +12,11 @@ module hides each of them:
   and NULL land in different partitions; :func:`read_table` decodes them. The decode is a
   projection over partition columns only, so filters on it still prune partitions.
 * **Reruns.** Tables whose location is their namespace's default are managed: dropping them removes
-  their files, so a later create starts empty. Creating a table at an explicit location that
-  already holds files fails.
+  their files, so a later create starts empty. The same holds at an explicit location for a table that
+  this process created there. Files of other processes and of registered tables stay, and creating a
+  table over them fails.
+* **Catalogs that end with their process.** Each table's folder and shape are recorded in storage, so
+  that :func:`register_recorded_tables` can give a new process all tables by name.
 """
 
 from __future__ import annotations
@@ -25,13 +28,19 @@ from threading import RLock
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.session import settings, unique_name
+from tidepool.operators.records import open_records, save_record
+from tidepool.session import lakehouse_root, settings, unique_name
 
 _OVERWRITE = RLock()
 
+# Tables that this process created in new folders outside their namespace, with these folders.
+_OWN_FOLDERS: dict[str, str] = {}
+
 # Table properties written by this library.
 DECLARED_COLUMNS_PROP = "tidepool.declared_columns"
 ENCODED_PARTITIONS_PROP = "tidepool.encoded_partitions"
+# Set for tables that this library created, and not for those registered over files of others.
+CREATED_PROP = "tidepool.created"
 # Escape character of stored string partition values (unit separator, never typed by people).
 PARTITION_ESCAPE = "\u001f"
 # Storage root that catalog definitions are written against.
@@ -105,50 +114,110 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def _storage(spark: SparkSession, location: str):
+    """``location`` as a Hadoop path, and its file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def location_has_files(spark: SparkSession, location: str) -> bool:
     """True when ``location`` exists and holds at least one entry."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, fs = _storage(spark, location)
     return bool(fs.exists(path) and len(fs.listStatus(path)) > 0)
 
 
-def create_table(spark: SparkSession, spec: TableSpec) -> None:
-    """Create an empty Parquet table with the declared columns, order and partition columns.
+def default_location(spark: SparkSession, name: str) -> str | None:
+    """Where a managed table of this name lies; None for a name without namespace."""
+    namespace, _, table = name.rpartition(".")
+    return f"{schema_location(spark, namespace).rstrip('/')}/{table}" if namespace else None
 
-    A table whose location is its namespace's default location is created as a managed table,
-    which Spark deletes with the table. An explicit other location must be empty.
-    """
-    namespace = spec.name.split(".")[0] if "." in spec.name else None
-    explicit = spec.location
-    if explicit and namespace:
-        default = f"{schema_location(spark, namespace).rstrip('/')}/{spec.name.split('.', 1)[1]}"
-        if _same_path(explicit, default):
-            explicit = None
-    if explicit and location_has_files(spark, explicit):
-        raise ValueError(f"cannot create {spec.name}: location {explicit} already holds files")
+
+def _define(spark: SparkSession, spec: TableSpec, location: str | None, created: bool) -> None:
     types = dict(spec.columns)
     encoded = [c for c in spec.partition_by if types[c].strip().upper() == "STRING"]
     cols = ", ".join(f"{quote(c)} {t}" for c, t in spec.columns)
     parts = f" PARTITIONED BY ({', '.join(quote(c) for c in spec.partition_by)})" if spec.partition_by else ""
-    loc = f" LOCATION {sql_string(explicit)}" if explicit else ""
+    loc = f" LOCATION {sql_string(location)}" if location else ""
     props = {DECLARED_COLUMNS_PROP: ",".join(spec.column_names), ENCODED_PARTITIONS_PROP: ",".join(encoded)}
+    if created:
+        props[CREATED_PROP] = "true"
     tbl = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in props.items())
     spark.sql(f"CREATE TABLE {quote(spec.name)} ({cols}) USING parquet{parts}{loc} TBLPROPERTIES ({tbl})")
 
 
+def _record(spark: SparkSession, spec: TableSpec, location: str | None, created: bool) -> None:
+    if location:
+        save_record(spark, "tables", spec.name, {
+            "location": location, "columns": spec.columns, "partition_by": spec.partition_by, "created": created})
+
+
+def create_table(spark: SparkSession, spec: TableSpec, recorded: bool = True) -> None:
+    """Create an empty Parquet table with the declared columns, order and partition columns.
+
+    A table whose location is its namespace's default location is created as a managed table,
+    which Spark deletes with the table. An explicit other location must be empty. Tables that only
+    this process needs aren't ``recorded`` for others.
+    """
+    explicit, default = spec.location, default_location(spark, spec.name)
+    if explicit and default and _same_path(explicit, default):
+        explicit = None
+    if explicit:
+        if location_has_files(spark, explicit):
+            raise ValueError(f"cannot create {spec.name}: location {explicit} already holds files")
+        path, fs = _storage(spark, explicit)
+        if not fs.exists(path):
+            fs.mkdirs(path)
+            _OWN_FOLDERS[spec.name] = explicit
+    _define(spark, spec, explicit, created=True)
+    if recorded:
+        _record(spark, spec, explicit or default, created=True)
+
+
 def drop_table(spark: SparkSession, name: str) -> bool:
     """Drop ``name`` if it exists and report whether it existed; an absent table is no error.
 
-    A managed table's files go with it, so a table created again at its place starts empty. An
-    external table's files are never touched; creating a table over them again is refused by
-    :func:`create_table` rather than silently showing old rows.
+    A managed table's files go with it, as do those in a folder that this process made for the table,
+    so a table created again at its place starts empty. Other files of external tables are never
+    touched; creating a table over them again is refused by :func:`create_table` rather than silently
+    showing old rows.
     """
     existed = table_exists(spark, name)
     spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+    own = _OWN_FOLDERS.pop(name, None)
+    if own:
+        path, fs = _storage(spark, own)
+        fs.delete(path, True)
+    save_record(spark, "tables", name, None)
     return existed
 
 
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Take a table outside its namespace's folder out of this process's catalog. Its files and its record
+    stay, so it can be registered again."""
+    if not explicit_location(spark, name):
+        raise ValueError(f"the files of {name} belong to the catalog")
+    spark.sql(f"DROP TABLE {quote(name)}")
+    _OWN_FOLDERS.pop(name, None)
+
+
+def empty_table(spark: SparkSession, spec: TableSpec) -> None:
+    """Have the table ``spec`` stand empty, whether it exists or not.
+
+    A table that an earlier process created, in the same shape, is emptied where it lies. Otherwise
+    it is dropped and created; where files remain, it gets a new folder beside them.
+    """
+    if table_exists(spark, spec.name):
+        old = table_properties(spark, spec.name).get(CREATED_PROP) and explicit_location(spark, spec.name)
+        if old and spec.name not in _OWN_FOLDERS and table_shape(spark, spec.name) == (spec.columns, spec.partition_by):
+            insert(spark.createDataFrame([], read_table(spark, spec.name).schema), spec.name, overwrite=True)
+            return
+    drop_table(spark, spec.name)
+    place = spec.location or default_location(spark, spec.name)
+    if place and location_has_files(spark, place):
+        spec = replace(spec, location=f"{place.rstrip('/')}/{unique_name('load')}")
+    create_table(spark, spec)
+
+
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote(name)}").collect()}
 
@@ -284,15 +353,8 @@ def insert_values(spark: SparkSession, name: str, rows: Sequence[Sequence]) -> N
 
 
 def reset_table(df: DataFrame, spec: TableSpec) -> None:
-    """Drop, create and load ``spec.name`` from ``df`` so a rerun gives the same rows, not twice as many.
-
-    Files at an explicit location are left alone; if there are any, the table gets a new folder there.
-    """
-    spark = df.sparkSession
-    drop_table(spark, spec.name)
-    if spec.location and location_has_files(spark, spec.location):
-        spec = replace(spec, location=f"{spec.location.rstrip('/')}/{unique_name('load')}")
-    create_table(spark, spec)
+    """Load the emptied table ``spec.name`` from ``df`` so a rerun gives the same rows, not twice as many."""
+    empty_table(df.sparkSession, spec)
     insert(df, spec.name, overwrite=True)
 
 
@@ -302,9 +364,18 @@ def add_column(spark: SparkSession, name: str, column: str, dtype: str) -> None:
     order = declared_columns(spark, name)
     if column not in order:
         set_table_property(spark, name, DECLARED_COLUMNS_PROP, ",".join([*order, column]))
+    columns, parts = table_shape(spark, name)
+    created = table_property(spark, name, CREATED_PROP) is not None
+    _record(spark, TableSpec(name, columns, parts), table_location(spark, name), created)
 
 
-def register_table(spark: SparkSession, spec: TableSpec) -> None:
+def _register(spark: SparkSession, spec: TableSpec, created: bool) -> None:
+    _define(spark, spec, spec.location, created)
+    if spec.partition_by:
+        spark.sql(f"ALTER TABLE {quote(spec.name)} RECOVER PARTITIONS")
+
+
+def register_table(spark: SparkSession, spec: TableSpec, recorded: bool = True) -> None:
     """Register existing files at ``spec.location`` as a table without copying them.
 
     Partition folders written earlier are discovered with ``RECOVER PARTITIONS``; without it a
@@ -312,18 +383,37 @@ def register_table(spark: SparkSession, spec: TableSpec) -> None:
     """
     if not spec.location:
         raise ValueError("register_table needs the location of the existing files")
-    types = dict(spec.columns)
-    encoded = [c for c in spec.partition_by if types[c].strip().upper() == "STRING"]
-    cols = ", ".join(f"{quote(c)} {t}" for c, t in spec.columns)
-    parts = f" PARTITIONED BY ({', '.join(quote(c) for c in spec.partition_by)})" if spec.partition_by else ""
-    props = {DECLARED_COLUMNS_PROP: ",".join(spec.column_names), ENCODED_PARTITIONS_PROP: ",".join(encoded)}
-    tbl = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in props.items())
-    spark.sql(
-        f"CREATE TABLE {quote(spec.name)} ({cols}) USING parquet{parts} "
-        f"LOCATION {sql_string(spec.location)} TBLPROPERTIES ({tbl})"
-    )
-    if spec.partition_by:
-        spark.sql(f"ALTER TABLE {quote(spec.name)} RECOVER PARTITIONS")
+    _register(spark, spec, created=False)
+    if recorded:
+        _record(spark, spec, spec.location, created=False)
+
+
+def register_recorded_tables(spark: SparkSession) -> list[TableSpec]:
+    """Make every recorded table known to this process's catalog, over the files where it lies.
+
+    Nothing is copied or moved. Tables that the catalog already has stay as they are, so doing this
+    again changes nothing. Both processes need the same ``spark.tidepool.root``. Returns all recorded
+    tables.
+    """
+    specs = []
+    for name, state in open_records(spark, "tables").items():
+        columns = tuple((c, t) for c, t in state["columns"])
+        spec = TableSpec(name, columns, tuple(state["partition_by"]), state["location"])
+        specs.append(spec)
+        namespace = name.rpartition(".")[0]
+        if namespace:
+            create_schema(spark, namespace, f"{lakehouse_root(spark)}/{namespace}")
+        if not table_exists(spark, name):
+            _register(spark, spec, state["created"])
+    return specs
+
+
+def table_shape(spark: SparkSession, name: str) -> tuple[tuple[tuple[str, str], ...], tuple[str, ...]]:
+    """The columns of a live table in declared order with their types, and its partition columns."""
+    found = spark.catalog.listColumns(name)
+    types = {c.name: c.dataType.upper() for c in found}
+    order = (table_property(spark, name, DECLARED_COLUMNS_PROP) or ",".join(types)).split(",")
+    return tuple((c, types[c]) for c in order), tuple(c.name for c in found if c.isPartition)
 
 
 def table_location(spark: SparkSession, name: str) -> str:

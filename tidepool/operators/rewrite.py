@@ -5,15 +5,18 @@ retype, and an overwrite may not read its own target. Every rewrite therefore fo
 
 1. compute the new contents as a DataFrame (usually reading the target),
 2. write them to a staging table next to the target,
-3. replace the target from the staging table,
-4. drop the staging table.
+3. record in storage what is to be replaced from there,
+4. replace the target from the staging table,
+5. close the record and drop the staging table.
 
-If step 3 fails the staged copy is kept and named in the error, so no rows are lost.
+Step 4 gives the same result however often it is done. If it fails, the staged copy is kept and named in
+the error. If the process dies before step 3, the target is as it was; if it dies later, the next process
+finds the record and does step 4 again (:func:`reopen_tables`). So no rows are lost or doubled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -24,16 +27,22 @@ from tidepool.operators.catalog import (
     PARTITION_ESCAPE,
     TableSpec,
     create_table,
-    declared_columns,
     drop_table,
+    empty_table,
     encoded_partitions,
     explicit_location,
     insert,
     partition_columns,
     quote,
     read_table,
+    register_recorded_tables,
+    register_table,
     sql_string,
+    table_exists,
+    table_location,
+    table_shape,
 )
+from tidepool.operators.records import open_records, save_record
 from tidepool.session import unique_name
 
 
@@ -47,9 +56,7 @@ class RewriteFailed(RuntimeError):
 
 def table_spec(spark: SparkSession, name: str) -> TableSpec:
     """The declared columns, types and partition columns of a live table."""
-    types = {c.name: c.dataType.upper() for c in spark.catalog.listColumns(name)}
-    cols = tuple((c, types[c]) for c in declared_columns(spark, name))
-    return TableSpec(name=name, columns=cols, partition_by=tuple(partition_columns(spark, name)))
+    return TableSpec(name, *table_shape(spark, name))
 
 
 def stage(df: DataFrame, spec: TableSpec) -> str:
@@ -61,27 +68,14 @@ def stage(df: DataFrame, spec: TableSpec) -> str:
     spark = df.sparkSession
     namespace, table = spec.name.split(".", 1) if "." in spec.name else ("default", spec.name)
     staging = f"{namespace}.{unique_name(table + '__staging')}"
-    create_table(spark, TableSpec(staging, spec.columns))
+    create_table(spark, TableSpec(staging, spec.columns), recorded=False)
     insert(df, staging, overwrite=True)
     return staging
 
 
-def replace_contents(spark: SparkSession, name: str, new_rows: DataFrame) -> None:
-    """Replace all rows of ``name`` with ``new_rows`` through a staged copy."""
-    spec = table_spec(spark, name)
-    staging = stage(new_rows, spec)
-    try:
-        insert(read_table(spark, staging), name, overwrite=True)
-    except Exception as exc:
-        raise RewriteFailed(f"replacing {name} failed; new contents kept in {staging}", staging) from exc
-    drop_table(spark, staging)
-    spark.catalog.refreshTable(name)
-
-
-def _partition_literal(value, encoded: bool) -> str:
-    if value is None:
+def _partition_literal(text: str | None, encoded: bool) -> str:
+    if text is None:
         return "NULL"
-    text = str(value)
     if encoded and (text == "" or text.startswith(PARTITION_ESCAPE)):
         text = PARTITION_ESCAPE + text
     return sql_string(text)
@@ -91,32 +85,90 @@ def _partition_literal(value, encoded: bool) -> str:
 _DROPPED_AT_ONCE = 500
 
 
-def replace_partitions(spark: SparkSession, name: str, new_rows: DataFrame, touched: Sequence[Row]) -> None:
-    """Replace only the partitions listed in ``touched`` (one row per partition value tuple) with
-    ``new_rows``, which must hold the complete new contents of exactly those partitions.
+def _texts(partitions: Iterable[Row]) -> list[list[str | None]]:
+    return [[None if value is None else str(value) for value in row] for row in partitions]
+
+
+def _replace_from(spark: SparkSession, staging: str, spec: TableSpec, touched: list[list[str | None]] | None) -> None:
+    """Replace the partitions ``touched`` of a table, or all of it, with the staged rows.
 
-    The new contents are staged, written with dynamic partition overwrite, and partitions that end up
-    without rows are dropped explicitly, because a dynamic overwrite leaves partitions absent from
-    its input as they were. Partitions not in ``touched`` are never read or written.
+    A table of another shape than ``spec`` is created anew. Partitions that end up without rows are
+    dropped explicitly, because a dynamic overwrite leaves partitions absent from its input as they were.
     """
-    spec = table_spec(spark, name)
-    parts = list(spec.partition_by)
-    staging = stage(new_rows, spec)
-    try:
-        staged = read_table(spark, staging)
+    name, staged = spec.name, read_table(spark, staging)
+    if touched is None:
+        if not table_exists(spark, name) or table_spec(spark, name) != TableSpec(name, spec.columns, spec.partition_by):
+            empty_table(spark, spec)
+        insert(staged, name, overwrite=True)
+    else:
         insert(staged, name, overwrite=True, dynamic=True)
-        kept = set(touched_partitions(staged, parts))
+        kept = {tuple(row) for row in _texts(touched_partitions(staged, spec.partition_by))}
         encoded = set(encoded_partitions(spark, name))
         emptied = [
-            f"PARTITION ({', '.join(f'{quote(c)} = {_partition_literal(row[c], c in encoded)}' for c in parts)})"
-            for row in touched if row not in kept
+            f"PARTITION ({', '.join(f'{quote(c)} = {_partition_literal(v, c in encoded)}' for c, v in zip(spec.partition_by, row))})"
+            for row in touched if tuple(row) not in kept
         ]
         for at in range(0, len(emptied), _DROPPED_AT_ONCE):
             spark.sql(f"ALTER TABLE {quote(name)} DROP IF EXISTS {', '.join(emptied[at:at + _DROPPED_AT_ONCE])}")
+    spark.catalog.refreshTable(name)
+
+
+def _replace(spark: SparkSession, spec: TableSpec, new_rows: DataFrame, touched: Sequence[Row] | None, whole: bool = False) -> None:
+    staging = stage(new_rows, spec)
+    if touched is None and not whole:
+        touched = touched_partitions(read_table(spark, staging), spec.partition_by)
+    partitions = None if whole else _texts(touched)
+    save_record(spark, "rewrites", staging, {
+        "table": spec.name, "columns": spec.columns, "partition_by": spec.partition_by, "location": spec.location,
+        "staged": table_location(spark, staging), "touched": partitions})
+    try:
+        _replace_from(spark, staging, spec, partitions)
     except Exception as exc:
-        raise RewriteFailed(f"replacing partitions of {name} failed; new contents kept in {staging}", staging) from exc
+        raise RewriteFailed(f"rewriting {spec.name} failed; new contents kept in {staging}", staging) from exc
+    save_record(spark, "rewrites", staging, None)
     drop_table(spark, staging)
-    spark.catalog.refreshTable(name)
+
+
+def replace_contents(spark: SparkSession, name: str, new_rows: DataFrame) -> None:
+    """Replace all rows of ``name`` with ``new_rows`` through a staged copy."""
+    _replace(spark, table_spec(spark, name), new_rows, None, whole=True)
+
+
+def replace_partitions(spark: SparkSession, name: str, new_rows: DataFrame, touched: Sequence[Row] | None = None) -> None:
+    """Replace only the partitions listed in ``touched`` (one row per partition value tuple) with
+    ``new_rows``, which must hold the complete new contents of exactly those partitions; by default
+    those that ``new_rows`` lie in.
+
+    Partitions not in ``touched`` are never read or written.
+    """
+    _replace(spark, table_spec(spark, name), new_rows, touched)
+
+
+def finish_rewrites(spark: SparkSession) -> list[str]:
+    """Finish every rewrite that a process began and didn't end; return the folders of their staged copies.
+
+    Call this before anything else is written, and not while another process rewrites tables. The
+    folders aren't needed any more. They belong to the process that died, so they stay for someone to
+    remove.
+    """
+    folders = []
+    for staging, state in open_records(spark, "rewrites").items():
+        columns = tuple((c, t) for c, t in state["columns"])
+        if not table_exists(spark, staging):
+            register_table(spark, TableSpec(staging, columns, (), state["staged"]), recorded=False)
+        spec = TableSpec(state["table"], columns, tuple(state["partition_by"]), state["location"])
+        _replace_from(spark, staging, spec, state["touched"])
+        save_record(spark, "rewrites", staging, None)
+        drop_table(spark, staging)
+        folders.append(state["staged"])
+    return folders
+
+
+def reopen_tables(spark: SparkSession) -> list[TableSpec]:
+    """Give a new process all recorded tables by name, with rewrites finished that an earlier one left."""
+    specs = register_recorded_tables(spark)
+    finish_rewrites(spark)
+    return specs
 
 
 def touched_partitions(rows: DataFrame, parts: Sequence[str]) -> list[Row]:
@@ -246,8 +298,7 @@ def alter_columns(
 ) -> None:
     """Rename, drop and retype columns of ``name`` by rewriting it, keeping every row.
 
-    The new contents are staged first; the target is then dropped and created with the new schema
-    and loaded from the staged copy. If that fails the staged copy stays and is named in the error.
+    The target is dropped and created with the new schema; one outside its namespace's folder stays there.
     ``cast`` keys and ``drop`` use the current names.
     """
     rename = dict(rename or {})
@@ -263,15 +314,6 @@ def alter_columns(
         new_type = cast.get(col, dtype)
         new_cols.append((new_name, new_type))
         select.append(F.col(col).cast(new_type).alias(new_name))
-    # A table with a location of its own stays there, in a new folder beside its old files.
-    location = explicit_location(spark, name)
-    location = f"{location.rstrip('/')}/{unique_name('altered')}" if location else None
-    new_spec = TableSpec(name, tuple(new_cols), tuple(rename.get(p, p) for p in spec.partition_by), location)
-    staging = stage(read_table(spark, name).select(*select), new_spec)
-    try:
-        drop_table(spark, name)
-        create_table(spark, new_spec)
-        insert(read_table(spark, staging), name, overwrite=True)
-    except Exception as exc:
-        raise RewriteFailed(f"altering {name} failed; new contents kept in {staging}", staging) from exc
-    drop_table(spark, staging)
+    parts = tuple(rename.get(p, p) for p in spec.partition_by)
+    new_spec = TableSpec(name, tuple(new_cols), parts, explicit_location(spark, name))
+    _replace(spark, new_spec, read_table(spark, name).select(*select), None, whole=True)

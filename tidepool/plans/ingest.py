@@ -24,6 +24,7 @@ from tidepool.operators.catalog import (
     append,
     create_table,
     drop_table,
+    empty_table,
     insert,
     read_table,
     specs_from_rows,
@@ -85,7 +86,7 @@ def stage_by_table(df: DataFrame, namespace: str = "bronze", spread: str = "file
     ensure_namespace(spark, namespace)
     name = f"{namespace}.{unique_name('landing_stage')}"
     cols = tuple((f.name, f.dataType.simpleString().upper()) for f in df.schema.fields)
-    create_table(spark, TableSpec(name, cols, ("table_name",)))
+    create_table(spark, TableSpec(name, cols, ("table_name",)), recorded=False)
     insert(df, name, overwrite=True, spread=(spread,))
     return name
 
@@ -105,8 +106,7 @@ def load_tables(stage: DataFrame, specs: list[TableSpec], replace: bool = True)
     for spec in specs:
         ensure_namespace(spark, spec.name.split(".")[0])
         if replace or not table_exists(spark, spec.name):
-            drop_table(spark, spec.name)
-            create_table(spark, spec)
+            empty_table(spark, spec)
 
     def load(spec: TableSpec) -> Callable[[], None]:
         part = stage.where(F.col("table_name") == spec.name)
@@ -155,16 +155,13 @@ def ingest(spark: SparkSession, folder: str, full_refresh: bool = True) -> list[
     landing = Landing(spark, folder)
     ensure_namespace(spark, "bronze")
     specs = bronze_specs(spark, landing)
-    if full_refresh:
-        drop_table(spark, LOADED_PATHS)
-    if not table_exists(spark, LOADED_PATHS):
-        create_table(spark, TableSpec(LOADED_PATHS, (("path", "STRING"), ("file_id", "BIGINT"),
-                                                      ("table_name", "STRING"), ("loaded_at", "TIMESTAMP_NTZ"))))
+    if full_refresh or not table_exists(spark, LOADED_PATHS):
+        empty_table(spark, TableSpec(LOADED_PATHS, (("path", "STRING"), ("file_id", "BIGINT"),
+                                                     ("table_name", "STRING"), ("loaded_at", "TIMESTAMP_NTZ"))))
     skip = None if full_refresh else read_table(spark, LOADED_PATHS).select("path")
     batch = classified_for_ingest(landing, skip)
-    drop_table(spark, INGEST_BATCH)
     cols = tuple((f.name, f.dataType.simpleString().upper()) for f in batch.schema.fields)
-    create_table(spark, TableSpec(INGEST_BATCH, cols, ("table_name",)))
+    empty_table(spark, TableSpec(INGEST_BATCH, cols, ("table_name",)))
     insert(batch, INGEST_BATCH, overwrite=True, spread=("file_id",))
     load_tables_from_stage(spark, INGEST_BATCH, specs, replace=full_refresh, where=F.col("counted"))
     staged = read_table(spark, INGEST_BATCH)
@@ -178,19 +175,19 @@ def ingest(spark: SparkSession, folder: str, full_refresh: bool = True) -> list[
     return specs
 
 
+QUARANTINE_COLUMNS = (
+    ("file_id", "BIGINT"), ("id", "BIGINT"), ("dt", "STRING"), ("label", "STRING"), ("note", "STRING"),
+    ("event_ts", "TIMESTAMP_NTZ"), ("table_name", "STRING"), ("reasons", "ARRAY<STRING>"), ("quarantine_id", "STRING"),
+)
+
+
 def write_quarantine(rows: DataFrame, replace: bool) -> None:
-    """Write quarantined rows with their reasons to the quarantine table."""
+    """Write quarantined rows with their reasons to the quarantine table, each with an id of its own, by
+    which it can be found again wherever it goes."""
     spark = rows.sparkSession
-    spec = TableSpec(
-        QUARANTINE,
-        (("file_id", "BIGINT"), ("id", "BIGINT"), ("dt", "STRING"), ("label", "STRING"), ("note", "STRING"),
-         ("event_ts", "TIMESTAMP_NTZ"), ("table_name", "STRING"), ("reasons", "ARRAY<STRING>")),
-    )
-    if replace:
-        drop_table(spark, QUARANTINE)
-    if not table_exists(spark, QUARANTINE):
-        create_table(spark, spec)
-    append(rows.select(*[c for c, _ in spec.columns]), QUARANTINE)
+    if replace or not table_exists(spark, QUARANTINE):
+        empty_table(spark, TableSpec(QUARANTINE, QUARANTINE_COLUMNS))
+    append(rows.withColumn("quarantine_id", F.uuid()).select(*[c for c, _ in QUARANTINE_COLUMNS]), QUARANTINE)
 
 
 def ingest_landing_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,24 +205,6 @@ FROM landing_rows r JOIN t USING (file_id)
 """
 
 
-def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Split landed rows into clean rows, loaded into their bronze tables, and a quarantine of rows
-    breaking at least one rule with their reasons; returns the quarantine table."""
-    landing = Landing(spark, folder)
-    ensure_namespace(spark, "bronze")
-    classified = classify_rows(landing)
-    staged = stage_by_table(
-        classified.select("table_name", "file_id", "id", "dt", "label", "note", "event_ts", "reasons")
-    )
-    try:
-        specs = bronze_specs(spark, landing)
-        load_tables_from_stage(spark, staged, specs, replace=True, where=F.size("reasons") == 0)
-        write_quarantine(read_table(spark, staged).where(F.size("reasons") > 0), replace=True)
-    finally:
-        drop_table(spark, staged)
-    return read_table(spark, QUARANTINE).select("file_id", "id", "dt", "label", "reasons")
-
-
 # ---------------------------------------------------------------------------------------------
 # Incremental, restartable load
 # ---------------------------------------------------------------------------------------------
@@ -358,8 +337,7 @@ def daily_partition_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """
     landing = Landing(spark, folder)
     ensure_namespace(spark, "bronze")
-    drop_table(spark, DAY_ROWS)
-    create_table(spark, TableSpec(DAY_ROWS, DAY_ROWS_COLUMNS, ("table_name", "day")))
+    empty_table(spark, TableSpec(DAY_ROWS, DAY_ROWS_COLUMNS, ("table_name", "day")))
     newest = landing.files().agg(F.max(F.to_date("landed_at")).alias("d")).collect()[0]["d"]
     before = _valid_rows(landing).where(F.col("landing_day") < F.lit(newest)).drop("landing_day")
     append(before, DAY_ROWS)

@@ -22,7 +22,6 @@ from tidepool.operators.catalog import (
     append,
     create_table,
     drop_table,
-    insert,
     read_table,
     refresh,
     register_table,
@@ -169,7 +168,7 @@ def overwrite_partitions(spark: SparkSession, folder: str) -> DataFrame:
     first = rows.where(F.col("landed_at") < cutoff).select("id", "dt", "label")
     batch = rows.where(F.col("landed_at") >= cutoff).select("id", "dt", "label")
     reset_table(first, TableSpec(PARTITIONED_DEMO, ID_DT_LABEL, ("dt",)))
-    insert(batch, PARTITIONED_DEMO, overwrite=True, dynamic=True)
+    rewrite.replace_partitions(spark, PARTITIONED_DEMO, batch)
     return read_table(spark, PARTITIONED_DEMO)
 
 

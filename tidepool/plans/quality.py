@@ -38,8 +38,8 @@ def file_facts(landing: Landing, skip_paths: DataFrame | None = None) -> DataFra
     return facts.join(F.broadcast(registered), "table_name", "left")
 
 
-def classify_rows(landing: Landing, facts: DataFrame | None = None) -> DataFrame:
-    """Landed rows with the facts of their file and the sorted list of rules they break.
+def classify_rows(landing: Landing, facts: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
+    """Landed rows, or those given as ``rows``, with the facts of their file and the sorted list of rules they break.
 
     Rules: ``null_id`` (id is NULL), ``bad_dt`` (dt not exactly a real ``yyyy-MM-dd``),
     ``empty_label`` (NULL or only white space), ``unknown_file`` (no such file),
@@ -47,7 +47,7 @@ def classify_rows(landing: Landing, facts: DataFrame | None = None) -> DataFrame
     unknown file has no target and so breaks this rule as well).
     """
     facts = facts if facts is not None else file_facts(landing)
-    rows = landing.rows().join(facts, "file_id", "left")
+    rows = (landing.rows() if rows is None else rows).join(facts, "file_id", "left")
     checks: list[tuple[str, Column]] = [
         ("bad_dt", strict_day("dt").isNull()),
         ("empty_label", blank_text("label")),
@@ -65,6 +65,7 @@ def quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
     return classified.where(F.size("reasons") > 0).select("file_id", "id", "dt", "label", "reasons")
 
 
+# Landed rows with the rules they break.
 RULE_VIOLATIONS_SQL_BODY = """
 WITH c AS (
   SELECT r.*, f.table_name, f.file_id IS NOT NULL AS known,

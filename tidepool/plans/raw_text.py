@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.operators.catalog import TableSpec, create_table, drop_table, insert, read_table, specs_from_rows, table_exists
+from tidepool.operators.catalog import TableSpec, drop_table, empty_table, insert, read_table, specs_from_rows, table_exists
 from tidepool.plans.common import ensure_namespace
 from tidepool.plans.ingest import load_tables, rows_of_tables, stage_by_table
 from tidepool.session import lakehouse_root
@@ -129,8 +129,7 @@ def load_objects(spark: SparkSession, folder: str, full_refresh: bool = True) ->
         load_tables(good, specs, replace=full_refresh)
         bad = records.where("problem IS NOT NULL").select("table_name", "object_id", "problem", "bad_line")
         columns = (("table_name", "STRING"), ("object_id", "BIGINT"), ("problem", "STRING"), ("bad_line", "STRING"))
-        drop_table(spark, UNREADABLE_LINES)
-        create_table(spark, TableSpec(UNREADABLE_LINES, columns))
+        empty_table(spark, TableSpec(UNREADABLE_LINES, columns))
         insert(bad, UNREADABLE_LINES, overwrite=True)
     finally:
         drop_table(spark, staged)

@@ -26,10 +26,12 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Landing:
-    """Lazy handles on the bronze layer's inputs in one folder."""
+    """Lazy handles on the bronze layer's inputs in one folder; with ``namespaces``, only tables of these
+    count as registered."""
 
     spark: SparkSession
     folder: str
+    namespaces: tuple[str, ...] | None = None
 
     def rows(self) -> DataFrame:
         return read_input(self.spark, self.folder, "landing_rows")
@@ -45,7 +47,8 @@ class Landing:
 
     def defs(self) -> DataFrame:
         """Catalog definitions: a fixed, small table, so joins against it may broadcast it."""
-        return read_input(self.spark, self.folder, "table_defs")
+        defs = read_input(self.spark, self.folder, "table_defs")
+        return defs if self.namespaces is None else defs.where(F.col("namespace").isin(*self.namespaces))
 
     def schema_log(self) -> DataFrame:
         return read_input(self.spark, self.folder, "schema_changes")
@@ -69,10 +72,6 @@ class Landing:
         counts = self.rows().groupBy("file_id", "dt").agg(F.count(F.lit(1)).alias("n"))
         return counts.join(self.files().select("file_id", "table_name", "landed_at"), "file_id", how)
 
-    def registered_names(self) -> DataFrame:
-        """One column ``table_name`` with every registered table; a fixed-size catalog list."""
-        return F.broadcast(self.defs().select("table_name"))
-
 
 def register_samples(spark: SparkSession, folder: str, names: tuple[str, ...] = SAMPLE_TABLES) -> list[str]:
     """Expose sample tables in ``folder`` as temporary views named after the tables.
