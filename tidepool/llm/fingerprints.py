@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 
 _FACTOR = 0x5851F42D4C957F2D  # odd, so that it has an inverse modulo 2**64
@@ -12,15 +10,24 @@ _SPACE = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
-@cache
-def _tables(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A random number for each byte, and the powers of the factor and its inverse."""
-    powers = []
-    for base in (_FACTOR, _INVERSE):
-        steps = np.full(size, base, np.uint64)
-        steps[0] = 1
-        powers.append(np.cumprod(steps, dtype=np.uint64))
-    return np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64), *powers
+# A random number for each byte.
+_VALUES = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
+
+
+class _Powers:
+    """The powers of the factor and of its inverse, as many as were needed so far."""
+
+    factor = inverse = np.ones(1, np.uint64)
+
+    @classmethod
+    def up_to(cls, size: int) -> tuple[np.ndarray, np.ndarray]:
+        if size > len(cls.factor):
+            steps = 1 << max(12, (size - 1).bit_length())
+            for name, base in (("factor", _FACTOR), ("inverse", _INVERSE)):
+                powers = np.full(steps, base, np.uint64)
+                powers[0] = 1
+                setattr(cls, name, np.cumprod(powers, dtype=np.uint64, out=powers))
+        return cls.factor, cls.inverse
 
 
 def spread(x: np.ndarray) -> np.ndarray:
@@ -33,10 +40,9 @@ class Rolling:
     """Fingerprints of any substrings of some bytes, from sums over their prefixes."""
 
     def __init__(self, data: np.ndarray) -> None:
-        size = 1 << max(12, len(data).bit_length())
-        values, powers, self._back = _tables(size)
+        powers, self._back = _Powers.up_to(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(values[data] * powers[:len(data)], out=self.sums[1:])
+        np.cumsum(_VALUES[data] * powers[:len(data)], out=self.sums[1:])
 
     def prints(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return spread((self.sums[end] - self.sums[start]) * self._back[start])

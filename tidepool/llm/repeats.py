@@ -37,7 +37,7 @@ REACH = 128
 CELL = 16
 _GRAM = 16
 # Bytes that are worked on at a time; longer texts go piece by piece.
-_PIECE = 1 << 20
+_PIECE = 1 << 17
 
 
 class Piece(Rolling):
