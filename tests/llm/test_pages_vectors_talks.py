@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -115,3 +117,23 @@ def test_vectors_of_every_length_are_linked(spark):
     found = near_vectors.group_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
         0: (2, 0), 1: (2, 0), 2: (2, 0), 10: (2, 10), 11: (2, 10), 12: (2, 10), 13: (0, 13)}
+
+
+ARTICLE = "<p>" + "The town opened its new bridge on Monday after two years of work. " * 4 + "</p>"
+
+
+@pytest.mark.parametrize("name", ["no-sidebar", "with-sidebar", "has-banner", "ad-free", "page hasMenu"])
+def test_names_of_layouts_leave_the_article(name):
+    expected = " ".join(re.sub("</?p>", " ", ARTICLE * 3).split())
+    aside = "<nav>Home</nav>", "<div class='sidebar'>Other news here</div>"
+    wrapped = f"<body><div class='{name}'>{aside[0]}<article>{ARTICLE * 3}</article>{aside[1]}</div>"
+    assert extract.main_text(wrapped) == expected
+    assert extract.main_text(f"<body>{aside[0]}<article class='{name}'>{ARTICLE * 3}</article>{aside[1]}") == expected
+    assert extract.main_text(f"<body><div class='banner'>{aside[0]}<main>{ARTICLE * 3}</main></div>") == expected
+
+
+@pytest.mark.parametrize("tags", ["<a ", "<a href='", '<a "', "<p>x<a ", "<div ", "<!--", "<"])
+def test_unclosed_tags_take_no_time(tags):
+    started = time.process_time()
+    text = extract.main_text(ARTICLE * 2 + tags * 100_001)
+    assert "new bridge" in text and time.process_time() - started < 5

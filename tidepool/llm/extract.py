@@ -44,9 +44,11 @@ NAME_COST = {
                      "recommended widget pagination pager toolbar masthead contentinfo complementary search hidden".split()),
     3.0: frozenset("article content post entry story body text main".split()),
 }
+# With one of these, a name tells of the layout around a block and not what it is, as no-sidebar does.
+LAYOUT_WORDS = frozenset("no not with without has free layout enabled disabled".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDES = re.compile(r"""\s(?:hidden(?=[\s=/>]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
-_PARTS = re.compile(r"""<!--.*?(?:-->|\Z)|<![^>]*>?|<\?[^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+_PARTS = re.compile(r"""<!--.*?(?:-->|\Z)|<![^>]*>?|<\?[^>]*>?|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)(?:>|(?=<)|\Z)""", re.S)
 _WORD = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 _LINK_COST, _PER_WORD, _MOST_FOR_WORDS, _BASE = -4.0, 0.05, 2.0, -0.5
 _NEAR, _PER_STEP = 2.0, 0.5
@@ -54,6 +56,16 @@ _NEAR, _PER_STEP = 2.0, 0.5
 _DEPTH = 24
 
 
+def name_cost(attributes: str) -> float:
+    """What the names in the attributes of an element say about the blocks inside."""
+    words: set[str] = set()
+    for found in _NAMES.finditer(attributes):
+        for name in (found[1] or found[2] or found[3] or "").split():
+            parts = {word.lower() for word in _WORD.findall(name)}
+            words |= set() if parts & LAYOUT_WORDS else parts
+    return sum(cost for cost, names in NAME_COST.items() if words & names)
+
+
 @dataclass
 class Block:
     """Text between two block-level tags, its letters inside links, the elements right around it from
@@ -122,10 +134,10 @@ def blocks_of(page: str) -> list[Block]:
                 if stack[depth][0] not in INLINE:
                     break
         attributes = tag[3]
-        cost = stack[-1][2] + TAG_COST.get(name, 0.0)
+        # what wrappers are called says nothing about the main part of a page
+        cost = (0.0 if name == "main" else stack[-1][2]) + TAG_COST.get(name, 0.0)
         if attributes and name not in ("html", "body"):
-            words = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")}
-            cost += sum(c for c, names in NAME_COST.items() if words & names)
+            cost += name_cost(attributes)
         number += 1
         hidden = stack[-1][3] or name in HIDDEN or bool(attributes and _HIDES.search(attributes))
         if name in RAW:
