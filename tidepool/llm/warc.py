@@ -91,13 +91,11 @@ def rebuild(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive every page, then report the records as read back, with size and digest of the stored
-    payload computed anew from its bytes."""
+    """Archive every page, then rebuild all captures from the archive and report them, with size and digest
+    computed anew from the rebuilt payload."""
     root = scratch_folder(spark, "web_archive")
     write_archive(read_input(spark, folder, "pages"), root)
-    payloads = spark.read.parquet(f"{root}/payloads").select(
-        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"),
-    )
-    return read_records(spark, root).join(payloads, "digest").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+    return rebuild(spark, root).select(
+        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"),
+        "record_type", "refers_to",
     )
