@@ -28,6 +28,7 @@ LIMIT = 1 << 27  # greater components would give distances beyond a long
 # Gaps are rounded numbers, and a tie goes to the smaller number of a centroid: closer calls are measured again.
 MARGIN = 1e-3
 
+_KEPT = ("block", "cluster", "gaps", "places")
 _HEAPS = "block long, cluster int, gaps array<double>, places array<int>, gained long, change array<long>"
 
 
@@ -148,7 +149,8 @@ def cluster_vectors(
     heaps, shrunk = spark.createDataFrame([], _HEAPS), np.zeros(len(centroids))
     numbers, sums = np.zeros(len(centroids), np.int64), np.zeros(centroids.shape, np.int64)
     for turn in range(rounds + 1):
-        heaps = stored(dealt.cogroup(heaps.groupBy("block")).applyInArrow(reassign(centroids, shrunk), _HEAPS), "heaps")
+        last = heaps.select(*_KEPT).groupBy("block")
+        heaps = stored(dealt.cogroup(last).applyInArrow(reassign(centroids, shrunk), _HEAPS), "heaps")
         if turn == rounds:
             break
         change = F.array(*[F.sum(F.col("change")[i]) for i in range(size)])
@@ -159,7 +161,7 @@ def cluster_vectors(
         drift = np.sqrt(((moved - centroids) ** 2).sum(axis=1))
         farthest = np.array([np.delete(drift, i).max(initial=0) for i in range(len(drift))])
         centroids, shrunk = moved, shrunk + drift + farthest
-    members = dealt.cogroup(heaps.groupBy("block")).applyInArrow(_members(centroids), "vec_id long, cluster int, distance long")
+    members = dealt.cogroup(heaps.select(*_KEPT).groupBy("block")).applyInArrow(_members(centroids), "vec_id long, cluster int, distance long")
     return members, centroids
 
 
