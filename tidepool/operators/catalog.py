@@ -11,6 +11,9 @@ module hides each of them:
   or a value starting with the escape character gets the escape character prepended), so ``''``
   and NULL land in different partitions; :func:`read_table` decodes them. The decode is a
   projection over partition columns only, so filters on it still prune partitions.
+* **Columns that change.** A table keeps the stored columns behind each declared one as a property. So
+  columns are added, renamed, dropped and widened without touching a file: :func:`read_table` gives them
+  under their present names, and writes fill the stored column that is theirs now.
 * **Reruns.** Tables whose location is their namespace's default are managed: dropping them removes
   their files, so a later create starts empty. The same holds at an explicit location for a table that
   this process created there. Files of other processes and of registered tables stay, and creating a
@@ -21,6 +24,7 @@ module hides each of them:
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from threading import RLock
@@ -41,6 +45,8 @@ DECLARED_COLUMNS_PROP = "tidepool.declared_columns"
 ENCODED_PARTITIONS_PROP = "tidepool.encoded_partitions"
 # Set for tables that this library created, and not for those registered over files of others.
 CREATED_PROP = "tidepool.created"
+# The stored columns of each declared column that isn't stored under its own name alone, the latest last.
+STORED_COLUMNS_PROP = "tidepool.stored_columns"
 # Escape character of stored string partition values (unit separator, never typed by people).
 PARTITION_ESCAPE = "\u001f"
 # Storage root that catalog definitions are written against.
@@ -132,23 +138,25 @@ def default_location(spark: SparkSession, name: str) -> str | None:
     return f"{schema_location(spark, namespace).rstrip('/')}/{table}" if namespace else None
 
 
-def _define(spark: SparkSession, spec: TableSpec, location: str | None, created: bool) -> None:
+def _properties(spec: TableSpec, created: bool) -> dict[str, str]:
     types = dict(spec.columns)
     encoded = [c for c in spec.partition_by if types[c].strip().upper() == "STRING"]
+    props = {DECLARED_COLUMNS_PROP: ",".join(spec.column_names), ENCODED_PARTITIONS_PROP: ",".join(encoded)}
+    return props | ({CREATED_PROP: "true"} if created else {})
+
+
+def _define(spark: SparkSession, spec: TableSpec, location: str | None, props: dict[str, str]) -> None:
     cols = ", ".join(f"{quote(c)} {t}" for c, t in spec.columns)
     parts = f" PARTITIONED BY ({', '.join(quote(c) for c in spec.partition_by)})" if spec.partition_by else ""
     loc = f" LOCATION {sql_string(location)}" if location else ""
-    props = {DECLARED_COLUMNS_PROP: ",".join(spec.column_names), ENCODED_PARTITIONS_PROP: ",".join(encoded)}
-    if created:
-        props[CREATED_PROP] = "true"
     tbl = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in props.items())
     spark.sql(f"CREATE TABLE {quote(spec.name)} ({cols}) USING parquet{parts}{loc} TBLPROPERTIES ({tbl})")
 
 
-def _record(spark: SparkSession, spec: TableSpec, location: str | None, created: bool) -> None:
+def _record(spark: SparkSession, spec: TableSpec, location: str | None, props: dict[str, str]) -> None:
     if location:
         save_record(spark, "tables", spec.name, {
-            "location": location, "columns": spec.columns, "partition_by": spec.partition_by, "created": created})
+            "location": location, "columns": spec.columns, "partition_by": spec.partition_by, "properties": props})
 
 
 def create_table(spark: SparkSession, spec: TableSpec, recorded: bool = True) -> None:
@@ -168,9 +176,10 @@ def create_table(spark: SparkSession, spec: TableSpec, recorded: bool = True) ->
         if not fs.exists(path):
             fs.mkdirs(path)
             _OWN_FOLDERS[spec.name] = explicit
-    _define(spark, spec, explicit, created=True)
+    props = _properties(spec, created=True)
+    _define(spark, spec, explicit, props)
     if recorded:
-        _record(spark, spec, explicit or default, created=True)
+        _record(spark, spec, explicit or default, props)
 
 
 def drop_table(spark: SparkSession, name: str) -> bool:
@@ -264,7 +273,15 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     declared = (props.get(DECLARED_COLUMNS_PROP) or "").split(",") if props.get(DECLARED_COLUMNS_PROP) else df.columns
     for c in encoded:
         df = df.withColumn(c, decode_partition(F.col(c)))
-    return df.select(*[quote(c) for c in declared])
+    stored = json.loads(props.get(STORED_COLUMNS_PROP) or "{}")
+    return df.select(*[_from_stored(df, stored.get(c, [c])).alias(c) for c in declared])
+
+
+def _from_stored(df: DataFrame, stored: list[str]) -> Column:
+    """A declared column: each row has it in one of the ``stored`` columns, of which the last has its type."""
+    if len(stored) == 1:
+        return F.col(quote(stored[0]))
+    return F.coalesce(*[F.col(quote(c)).cast(df.schema[stored[-1]].dataType) for c in reversed(stored)])
 
 
 def refresh(spark: SparkSession, name: str) -> None:
@@ -285,20 +302,22 @@ def align_by_name(spark: SparkSession, df: DataFrame, name: str, fill_missing: b
     """
     target = spark.table(name).schema
     source = {f.name: f.dataType for f in df.schema.fields}
-    unknown = sorted(set(source) - {f.name for f in target.fields})
+    stored = stored_columns(spark, name)
+    given_as = {stored[c][-1]: c for c in source if c in stored}
+    unknown = sorted(set(source) - set(stored))
     if unknown:
         raise ValueError(f"{name} has no column(s) {unknown}")
     encoded = set(encoded_partitions(spark, name))
     cols = []
     for field in target.fields:
-        if field.name in source:
-            given = source[field.name]
+        if field.name in given_as:
+            given = source[given_as[field.name]]
             if given.simpleString() != field.dataType.simpleString() and given.simpleString() != "void":
                 raise TypeError(
                     f"column {field.name} of {name} is {field.dataType.simpleString()}, "
                     f"the batch has {given.simpleString()}"
                 )
-            c = F.col(quote(field.name)).cast(field.dataType)
+            c = F.col(quote(given_as[field.name])).cast(field.dataType)
         elif fill_missing and field.nullable:
             c = F.lit(None).cast(field.dataType)
         else:
@@ -346,9 +365,7 @@ def insert_values(spark: SparkSession, name: str, rows: Sequence[Sequence]) -> N
     The rows become a DataFrame typed by the table's schema and are written by name, so a
     partitioned table's storage order cannot swap values between columns.
     """
-    fields = {f.name: f for f in spark.table(name).schema.fields}
-    order = declared_columns(spark, name)
-    schema = ", ".join(f"{quote(c)} {fields[c].dataType.simpleString()}" for c in order)
+    schema = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in read_table(spark, name).schema.fields)
     append(spark.createDataFrame([tuple(r) for r in rows], schema), name)
 
 
@@ -358,19 +375,74 @@ def reset_table(df: DataFrame, spec: TableSpec) -> None:
     insert(df, spec.name, overwrite=True)
 
 
+def stored_columns(spark: SparkSession, name: str) -> dict[str, list[str]]:
+    """The stored columns behind each declared column of a table, in declared order."""
+    changed = json.loads(table_property(spark, name, STORED_COLUMNS_PROP) or "{}")
+    return {c: changed.get(c, [c]) for c in declared_columns(spark, name)}
+
+
+def _declare(spark: SparkSession, name: str, stored: dict[str, list[str]]) -> None:
+    """Give a live table its declared columns in their order, and record it as it then is."""
+    set_table_property(spark, name, DECLARED_COLUMNS_PROP, ",".join(stored))
+    set_table_property(spark, name, STORED_COLUMNS_PROP, json.dumps({c: s for c, s in stored.items() if s != [c]}))
+    found, props = spark.catalog.listColumns(name), table_properties(spark, name)
+    spec = TableSpec(name, tuple((c.name, c.dataType.upper()) for c in found), tuple(c.name for c in found if c.isPartition))
+    ours = (DECLARED_COLUMNS_PROP, ENCODED_PARTITIONS_PROP, CREATED_PROP, STORED_COLUMNS_PROP)
+    _record(spark, spec, table_location(spark, name), {k: v for k, v in props.items() if k in ours})
+
+
+def _store_column(spark: SparkSession, name: str, column: str, dtype: str) -> str:
+    """Add a stored column for ``column``, under a name that no earlier one had; return that name."""
+    taken = {c.lower() for c in spark.table(name).columns}
+    free = next(c for c in (column, *(f"{column}__{n}" for n in range(2, len(taken) + 3))) if c.lower() not in taken)
+    spark.sql(f"ALTER TABLE {quote(name)} ADD COLUMNS ({quote(free)} {dtype})")
+    return free
+
+
 def add_column(spark: SparkSession, name: str, column: str, dtype: str) -> None:
-    """Add a nullable column at the end of the declared order; existing files stay untouched."""
-    spark.sql(f"ALTER TABLE {quote(name)} ADD COLUMNS ({quote(column)} {dtype})")
-    order = declared_columns(spark, name)
-    if column not in order:
-        set_table_property(spark, name, DECLARED_COLUMNS_PROP, ",".join([*order, column]))
-    columns, parts = table_shape(spark, name)
-    created = table_property(spark, name, CREATED_PROP) is not None
-    _record(spark, TableSpec(name, columns, parts), table_location(spark, name), created)
-
-
-def _register(spark: SparkSession, spec: TableSpec, created: bool) -> None:
-    _define(spark, spec, spec.location, created)
+    """Add a nullable column at the end of the declared order; existing files stay untouched.
+
+    Earlier rows have NULL there, also if a dropped column once had the name.
+    """
+    stored = stored_columns(spark, name)
+    if column in stored:
+        raise ValueError(f"{name} already has a column {column}")
+    _declare(spark, name, stored | {column: [_store_column(spark, name, column, dtype)]})
+
+
+def _changeable(spark: SparkSession, name: str, column: str) -> dict[str, list[str]]:
+    stored = stored_columns(spark, name)
+    if column not in stored:
+        raise ValueError(f"{name} has no column {column}")
+    if stored[column][-1] in partition_columns(spark, name):
+        raise ValueError(f"{name} is partitioned by {column}, which only a rewrite can change")
+    return stored
+
+
+def rename_column(spark: SparkSession, name: str, column: str, new_name: str) -> None:
+    """Rename a column in place; files stay untouched. Readers that don't use this library see the names that
+    the columns were stored under."""
+    stored = _changeable(spark, name, column)
+    if new_name in stored:
+        raise ValueError(f"{name} already has a column {new_name}")
+    _declare(spark, name, {new_name if c == column else c: s for c, s in stored.items()})
+
+
+def drop_column(spark: SparkSession, name: str, column: str) -> None:
+    """Drop a column; files stay untouched, and its values can't be read by name any more."""
+    stored = _changeable(spark, name, column)
+    _declare(spark, name, {c: s for c, s in stored.items() if c != column})
+
+
+def widen_column(spark: SparkSession, name: str, column: str, dtype: str) -> None:
+    """Give a column a wider type; files stay untouched, and their values are cast when they are read."""
+    stored = _changeable(spark, name, column)
+    stored[column] = [*stored[column], _store_column(spark, name, column, dtype)]
+    _declare(spark, name, stored)
+
+
+def _register(spark: SparkSession, spec: TableSpec, props: dict[str, str]) -> None:
+    _define(spark, spec, spec.location, props)
     if spec.partition_by:
         spark.sql(f"ALTER TABLE {quote(spec.name)} RECOVER PARTITIONS")
 
@@ -383,9 +455,10 @@ def register_table(spark: SparkSession, spec: TableSpec, recorded: bool = True)
     """
     if not spec.location:
         raise ValueError("register_table needs the location of the existing files")
-    _register(spark, spec, created=False)
+    props = _properties(spec, created=False)
+    _register(spark, spec, props)
     if recorded:
-        _record(spark, spec, spec.location, created=False)
+        _record(spark, spec, spec.location, props)
 
 
 def register_recorded_tables(spark: SparkSession) -> list[TableSpec]:
@@ -393,7 +466,7 @@ def register_recorded_tables(spark: SparkSession) -> list[TableSpec]:
 
     Nothing is copied or moved. Tables that the catalog already has stay as they are, so doing this
     again changes nothing. Both processes need the same ``spark.tidepool.root``. Returns all recorded
-    tables.
+    tables with their stored columns.
     """
     specs = []
     for name, state in open_records(spark, "tables").items():
@@ -404,7 +477,7 @@ def register_recorded_tables(spark: SparkSession) -> list[TableSpec]:
         if namespace:
             create_schema(spark, namespace, f"{lakehouse_root(spark)}/{namespace}")
         if not table_exists(spark, name):
-            _register(spark, spec, state["created"])
+            _register(spark, spec, state["properties"])
     return specs
 
 
@@ -412,8 +485,8 @@ def table_shape(spark: SparkSession, name: str) -> tuple[tuple[tuple[str, str],
     """The columns of a live table in declared order with their types, and its partition columns."""
     found = spark.catalog.listColumns(name)
     types = {c.name: c.dataType.upper() for c in found}
-    order = (table_property(spark, name, DECLARED_COLUMNS_PROP) or ",".join(types)).split(",")
-    return tuple((c, types[c]) for c in order), tuple(c.name for c in found if c.isPartition)
+    columns = tuple((c, types[s[-1]]) for c, s in stored_columns(spark, name).items())
+    return columns, tuple(c.name for c in found if c.isPartition)
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -441,8 +514,8 @@ def columns_of(spark: SparkSession, name: str) -> list[tuple[int, str, str, bool
     """``(position, column_name, DATA_TYPE, is_partition)`` in declared order, read from the catalog."""
     info = {c.name: c for c in spark.catalog.listColumns(name)}
     out = []
-    for pos, col in enumerate(declared_columns(spark, name), start=1):
-        c = info[col]
+    for pos, (col, stored) in enumerate(stored_columns(spark, name).items(), start=1):
+        c = info[stored[-1]]
         out.append((pos, col, c.dataType.upper(), bool(c.isPartition)))
     return out
 

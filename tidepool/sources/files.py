@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.operators.catalog import append, declared_columns
+from tidepool.operators.catalog import append, read_table
 
 # Accepted spellings of each file format.
 FORMATS = {
@@ -33,8 +33,7 @@ def canonical_format(name: str) -> str:
 
 def table_schema(spark: SparkSession, table: str) -> T.StructType:
     """The table's columns in declared order as a read schema."""
-    fields = {f.name: f for f in spark.table(table).schema.fields}
-    return T.StructType([T.StructField(c, fields[c].dataType, True) for c in declared_columns(spark, table)])
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in read_table(spark, table).schema.fields])
 
 
 def read_raw(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
