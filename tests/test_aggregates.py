@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.aggregates import latest_by, next_in_order, top_n_per_group
+from tidepool.operators.aggregates import latest_by, moving_sum, next_in_order, top_n_per_group
 
 
 def skewed(spark, n=3000, seed=7):
@@ -44,3 +45,14 @@ def test_top_n_per_group_is_exact(spark):
     want = df.withColumn("rank", F.row_number().over(w)).where("rank <= 2")
     cols = ["k", "v", "n", "rank"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(map(tuple, want.select(*cols).collect()), key=repr)
+
+
+def test_moving_sum_equals_window_over_time(spark):
+    df = skewed(spark).selectExpr(
+        "k", "j AS n", "timestamp_ntz'2026-03-29 00:00:00' + make_dt_interval(0, 0, 0, cast(o * o % 20000 AS int) + j / 4) AS t")
+    got = moving_sum(df.unionByName(df.selectExpr("k", "n", "cast(NULL AS timestamp_ntz) AS t").limit(3)), ["k"], "t", "n", 60)
+    times: dict = {}
+    for k, n, t in df.collect():
+        times.setdefault(k, {}).setdefault(t, []).append(n)
+    want = {(k, t): sum(sum(n) for s, n in at.items() if t - dt.timedelta(hours=1) < s <= t) for k, at in times.items() for t in at}
+    assert {(r.k, r.t): r.total for r in got.collect()} == want and got.count() == len(want)

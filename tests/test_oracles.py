@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows
-from tidepool.plans import adhoc, catalog_jobs, changes, daily, ingest, landing, loads, orchestration, partitions, publish, quality, quarantine, rebuilt, reopen, samples
+from tidepool.plans import adhoc, catalog_jobs, changes, daily, ingest, landing, loads, orchestration, origin, partitions, publish, quality, quarantine, rebuilt, reopen, samples
 from tidepool.streaming import changes as stream_changes
 from tidepool.streaming import ingest as stream_ingest
 
@@ -44,6 +44,8 @@ CASES = [
     (daily.top_labels_per_table, daily.TOP_CANONICAL_LABELS_SQL),
     (daily.id_set_comparison, daily.LANDED_VS_CHANGED_IDS_SQL),
     (daily.late_arrivals, daily.LATE_ROWS_SQL),
+    (daily.label_bursts, daily.BUSIEST_HOURS_SQL),
+    (origin.trace_record_origin, origin.ORIGIN_OF_RECORDS_SQL),
     (daily.table_freshness, daily.FRESHNESS_SQL),
     (changes.latest_record_per_id, changes.LATEST_RECORD_SQL),
     (changes.expect_labels_of_feed, changes.LABELS_OF_FEED_SQL),

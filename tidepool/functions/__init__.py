@@ -9,7 +9,7 @@ from tidepool.functions.days import (
     path_real_day,
     strict_day,
 )
-from tidepool.functions.text import blank_text, canonical_label, normalize_labels
+from tidepool.functions.text import blank_text, canonical_label
 from tidepool.functions.states import clean_op, clean_state
 
 __all__ = [
@@ -19,7 +19,6 @@ __all__ = [
     "clean_state",
     "hours_between",
     "lenient_day",
-    "normalize_labels",
     "path_day_text",
     "path_real_day",
     "strict_day",

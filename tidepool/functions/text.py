@@ -7,7 +7,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,10 +42,5 @@ def canonical_label(labels: pd.Series) -> pd.Series:
     return labels.map(canonical_text, na_action="ignore").astype(object).where(labels.notna(), None)
 
 
-def normalize_labels(df: DataFrame, label_col: str = "label", out_col: str = "label_norm") -> DataFrame:
-    """Add the canonical label of ``label_col``.
-
-    Callers aggregate to distinct labels first, so the Python step sees each distinct label of a
-    partition once rather than every row.
-    """
-    return df.withColumn(out_col, canonical_label(F.col(label_col)))
+# Said to be so that a filter on its result doesn't compute it a second time.
+canonical_label = canonical_label.asNondeterministic()

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.plans import adhoc, catalog_jobs, changes, daily, ingest, landing, loads, orchestration, partitions, publish, quality
-from tidepool.plans import evolving, quarantine, raw_text, rebuilt, reopen, samples, summaries
+from tidepool.plans import evolving, origin, quarantine, raw_text, rebuilt, reopen, samples, summaries
 from tidepool.streaming import changes as stream_changes
 from tidepool.streaming import ingest as stream_ingest
 
@@ -81,6 +81,7 @@ JOBS: dict[str, Job] = {
     "landing_volume_by_day": landing.landing_volume_by_day,
     "file_format_mix": landing.file_format_mix,
     "late_arrivals": daily.late_arrivals,
+    "label_bursts": daily.label_bursts,
     "table_freshness": daily.table_freshness,
     "approx_distinct_ids_per_day": daily.approx_distinct_ids_per_day,
     "distinct_ids_any_period": summaries.distinct_ids_by_period,
@@ -104,6 +105,7 @@ JOBS: dict[str, Job] = {
     "apply_change_feed": changes.apply_change_feed,
     "merge_rows": changes.merge_rows,
     "state_as_of": changes.state_as_of,
+    "trace_record_origin": origin.trace_record_origin,
     "scd2_history": changes.scd2_history,
     "stream_apply_changes": stream_changes.stream_apply_changes,
     # SQL

@@ -1,6 +1,6 @@
 """Skew-safe aggregate building blocks.
 
-Both helpers avoid a window over a raw group key: a key that holds a third of all rows would put
+All helpers avoid a window over a raw group key: a key that holds a third of all rows would put
 all of them into one task. Aggregates combine map-side first, so a hot key costs one partial row
 per task before the shuffle.
 """
@@ -55,6 +55,35 @@ def top_n_per_group(
     )
 
 
+def _minute(time: Column) -> Column:
+    return F.unix_date(time.cast("date")).cast("long") * 1440 + F.hour(time) * 60 + F.minute(time)
+
+
+def moving_sum(df: DataFrame, keys: Sequence[str], time: str, value: str, minutes: int) -> DataFrame:
+    """For each key and ``time`` of a row, the sum ``total`` of the whole numbers ``value`` of that key in the
+    ``minutes`` up to then, the start excluded. Rows without a time are left out.
+
+    A value counts from its own time until ``minutes`` later, so the total at any time is a sum of what was
+    added and taken away before. Each minute of a key is added up on its own and starts from the sum of
+    the minutes before it. A hot key is thus dealt to many tasks, and one task sees no more of it than a
+    row for each minute.
+    """
+    rows = df.where(F.col(time).isNotNull()).groupBy(*keys, time).agg(F.sum(value).alias("_n"))
+    change = lambda at, n, row: F.struct(at.alias("at"), n.alias("n"), F.lit(row).alias("row"))
+    later = F.col(time) + F.make_dt_interval(mins=F.lit(minutes))
+    steps = rows.select(*keys, F.explode(F.array(change(F.col(time), F.col("_n"), True), change(later, -F.col("_n"), False))).alias("_c"))
+    steps = steps.groupBy(*keys, F.col("_c.at").alias(time)).agg(F.sum("_c.n").alias("_n"), F.max("_c.row").alias("_row"))
+    steps = steps.withColumn("_minute", _minute(F.col(time)))
+    before = Window.partitionBy(*keys).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    starts = steps.groupBy(*keys, "_minute").agg(F.sum("_n").alias("_sum"))
+    names = {c: f"_of_{c}" for c in (*keys, "_minute")}
+    starts = starts.select(*[F.col(c).alias(n) for c, n in names.items()], F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    within = Window.partitionBy(*keys, "_minute").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    counted = steps.withColumn("_n", F.sum("_n").over(within)).where("_row")
+    joined = counted.join(starts, [F.col(c).eqNullSafe(F.col(n)) for c, n in names.items()])
+    return joined.select(*keys, time, (F.col("_start") + F.col("_n")).alias("total"))
+
+
 def next_in_order(
     df: DataFrame,
     keys: Sequence[str],

@@ -11,9 +11,6 @@ from tidepool.operators.catalog import TableSpec, create_schema, read_table, res
 from tidepool.session import lakehouse_root
 from tidepool.sources import Landing
 
-# Bronze record shape: the columns every bronze table shares.
-BRONZE_COLUMNS = (("id", "BIGINT"), ("dt", "STRING"), ("label", "STRING"), ("note", "STRING"))
-
 
 def ensure_namespace(spark: SparkSession, name: str = "bronze") -> str:
     """Create namespace ``name`` under the lakehouse root if absent; return the root."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import canonical_label, clean_state, hours_between, path_real_day, strict_day
-from tidepool.operators.aggregates import top_n_per_group
+from tidepool.operators.aggregates import moving_sum, top_n_per_group
 from tidepool.sources import Landing
 
 VALID_DAY_SQL = """CASE WHEN regexp_full_match(r.dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -149,6 +149,38 @@ def top_labels_per_table(spark: SparkSession, folder: str, n: int = 10) -> DataF
     return top.select("table_name", F.col("rank").cast("int").alias("rank"), "label", F.col("rows").cast("bigint"))
 
 
+BURST_MINUTES = 60
+
+
+def label_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each table and canonical label the 60 minutes with the most records, by when they were produced.
+
+    Records that were sent again, in the same file or another one, count once.
+    """
+    rows = Landing(spark, folder).rows_with_table("inner").where("event_ts IS NOT NULL AND label IS NOT NULL")
+    records = rows.select("table_name", "id", "dt", "label", "note", "event_ts").distinct()
+    times = records.groupBy("table_name", "label", "event_ts").agg(F.count("*").alias("n"))
+    times = times.withColumn("label", canonical_label(F.col("label"))).where("label IS NOT NULL")
+    totals = times.groupBy("table_name", "label").agg(F.sum("n").alias("rows"))
+    counts = moving_sum(times, ["table_name", "label"], "event_ts", "n", BURST_MINUTES)
+    end = F.lit("9999-12-31").cast("timestamp_ntz")  # the earliest peak is the farthest from it
+    peaks = counts.groupBy("table_name", "label").agg(F.max(F.struct("total", (end - F.col("event_ts")).alias("left"))).alias("peak"))
+    return totals.join(peaks, ["table_name", "label"]).select(
+        "table_name", "label", "rows", F.col("peak.total").alias("peak_rows"), (end - F.col("peak.left")).alias("peak_at"))
+
+
+BUSIEST_HOURS_SQL = """
+WITH c AS (SELECT DISTINCT f.table_name, r.id, r.dt, r.label, r.note, r.event_ts
+           FROM landing_rows r JOIN landing_files f USING (file_id) WHERE r.event_ts IS NOT NULL),
+n AS (SELECT table_name, event_ts, nullif(lower(nfc_normalize(trim(label, chr(32) || chr(9) || chr(10)))), '') AS label FROM c),
+w AS (SELECT *, count(*) OVER (PARTITION BY table_name, label ORDER BY event_ts
+                               RANGE BETWEEN INTERVAL '3599.999999 seconds' PRECEDING AND CURRENT ROW) AS n
+      FROM n WHERE label IS NOT NULL)
+SELECT table_name, label, count(*) AS rows, max(n) AS peak_rows, arg_max(event_ts, (n, -epoch_us(event_ts))) AS peak_at
+FROM w GROUP BY table_name, label
+"""
+
+
 TOP_CANONICAL_LABELS_SQL = """
 WITH c AS (SELECT f.table_name,
                   nullif(lower(nfc_normalize(trim(r.label, chr(32) || chr(9) || chr(10)))), '') AS label
