@@ -13,7 +13,7 @@ from tidepool.plans.common import ensure_namespace
 # Made up for the test, with lines broken on purpose.
 OBJECTS = [
     (1, "bronze.t", "csv", 'dt,id,batch,label\n2026-01-01,7,x,"a, ""b"""\n\n,,,\n 2026-01-02 ,8,x\n2026-01-01,8x,x,c\n2026-01-01,7,x,"a, ""b"""'),
-    (2, "bronze.t", "json", '{"id": 9, "label": "", "note": "n"}\n{"id": "9"}\n{"id": 9223372036854775808}\n{"id": 1, "la\n[1]\n{"id": NaN}\n{}\n'),
+    (2, "bronze.t", "json", '{"id": 9, "label": "", "note": "n"}\n{"id": "9"}\n{"id": 9223372036854775808}\n{"id": 1, "la\n[1]\n{"id": NaN}\n{}\n{"label": "a\\ud800b"}\n'),
     (3, "Bronze.T", "json", '{"id": 1}\n'),
     (4, "bronze.t", "csv", ""),
     (5, "bronze.t", "csv", "id,dt\n"),
@@ -28,7 +28,7 @@ def test_text_objects_become_records(spark):
     want = [
         (1, 7, "2026-01-01", 'a, "b"', None, None, None), (1, 7, "2026-01-01", 'a, "b"', None, None, None),
         (1, None, None, None, None, None, None), bad(1, " 2026-01-02 ,8,x"), bad(1, "2026-01-01,8x,x,c"),
-        (2, 9, None, "", None, None, None), (2, None, None, None, None, None, None), bad(2, '{"id": "9"}'),
+        (2, None, None, "a\ufffdb", None, None, None), (2, 9, None, "", None, None, None), (2, None, None, None, None, None, None), bad(2, '{"id": "9"}'),
         bad(2, '{"id": 9223372036854775808}'), bad(2, '{"id": 1, "la'), bad(2, "[1]"), bad(2, '{"id": NaN}'),
         bad(3, '{"id": 1}', "unregistered_table"),
     ]
@@ -70,3 +70,17 @@ def test_rewrites_read_touched_partitions_only(spark):
     part = within_partitions(table, touched_partitions(table.where("id < 2"), ["dt"]), ["dt"])
     assert part.count() == 2
     assert len(part.inputFiles()) == 2
+
+
+def test_compaction_goes_by_stored_bytes(spark):
+    ensure_namespace(spark, "bronze")
+    spec = TableSpec("bronze.sized", (("id", "BIGINT"), ("dt", "STRING"), ("label", "STRING")), ("dt",))
+    part = lambda n: spark.range(n * 5000, n * 5000 + 5000).selectExpr("id", "'a' AS dt", "sha2(string(id), 256) AS label").coalesce(1)
+    reset_table(part(0), spec)
+    for n in range(1, 6):
+        append(part(n), spec.name)
+    size = partitions.partition_files(spark, spec.name).first().bytes
+    report = partitions.compact(spark, spec.name, target_bytes=size // 2 + size // 10).collect()
+    assert [(r.before, r.after) for r in report] == [(6, 2)]
+    assert read_table(spark, spec.name).select("id", "label").distinct().count() == 30_000
+    assert partitions.compact(spark, spec.name, target_bytes=size // 2 + size // 10).count() == 0

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
-from tidepool.operators.catalog import read_table
 from tidepool.plans import changes, ingest
 from tidepool.streaming import changes as stream_changes
 from tidepool.streaming import ingest as stream_ingest
@@ -27,16 +26,15 @@ def test_incremental_load_survives_stops_and_batch_size_changes(spark, small):
 
     with pytest.raises(RuntimeError):
         ingest.incremental_load(spark, small, days_per_batch=10, commit=stop_before_second_commit)
-    partial = ingest.committed_rows(spark).select("file_id").distinct().count()
+    partial = ingest.committed_rows(spark, small).select("file_id").distinct().count()
     assert partial > 0
     assert ingest.incremental_load(spark, small, days_per_batch=3, max_batches=2) == 2
     ingest.incremental_load(spark, small, days_per_batch=45)
     assert ingest.incremental_load(spark, small) == 0
-    assert_same_rows(ingest.committed_rows(spark), small, ingest.INGESTED_ROWS_SQL)
+    assert_same_rows(ingest.committed_rows(spark, small), small, ingest.INGESTED_ROWS_SQL)
     # Every row, committed or not, is present exactly once once the load has finished.
-    assert_same_rows(
-        read_table(spark, ingest.INCREMENTAL_TABLE).select(*ingest.LOADED_COLUMNS), small, ingest.INGESTED_ROWS_SQL
-    )
+    tables = ingest.bronze_specs(spark, ingest.Landing(spark, small))
+    assert_same_rows(ingest.rows_of_tables(spark, tables, ingest.LOADED_COLUMNS), small, ingest.INGESTED_ROWS_SQL)
 
 
 def _write_parts(df, folder: str, name: str, parts: list) -> None:
@@ -86,7 +84,7 @@ def test_incremental_load_keeps_committed_files_of_a_reopened_day(spark, small,
     files.where("file_id % 2 = 1").write.mode("append").parquet(target)
     spark.catalog.refreshByPath(target)
     ingest.incremental_load(spark, str(tmp_path))
-    loaded = ingest.committed_rows(spark)
+    loaded = ingest.committed_rows(spark, str(tmp_path))
     late_twins = files.groupBy("path").agg(F.collect_set(F.col("file_id") % 2).alias("halves")).where(F.size("halves") > 1)
     unsure = files.join(late_twins, "path").select("file_id")  # which delivery came first depends on the order of runs
     expected = ingest.loadable_rows(ingest.Landing(spark, small)).join(unsure, "file_id", "left_anti")

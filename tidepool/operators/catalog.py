@@ -329,20 +329,27 @@ def align_by_name(spark: SparkSession, df: DataFrame, name: str, fill_missing: b
 
 
 def insert(
-    df: DataFrame, name: str, overwrite: bool = False, dynamic: bool = False, spread: Sequence[str] = ()
+    df: DataFrame, name: str, overwrite: bool = False, dynamic: bool = False, spread: Sequence[str] = (),
+    files: DataFrame | None = None,
 ) -> None:
     """Write ``df`` into table ``name`` by column name.
 
     Partitioned writes are rebalanced on the partition columns first, so every partition is written
     by few tasks in large files while adaptive execution still splits a hot partition. ``spread``
     adds columns to that rebalance for tables with few, large partitions, so one partition can be
-    written by several tasks. ``overwrite`` with ``dynamic`` replaces only the partitions present
+    written by several tasks. ``files`` gives the number of ``files`` of each partition instead, by its
+    stored partition values. ``overwrite`` with ``dynamic`` replaces only the partitions present
     in ``df``.
     """
     spark = df.sparkSession
     aligned = align_by_name(spark, df, name)
     parts = partition_columns(spark, name)
-    if parts:
+    if parts and files is not None:
+        number = files.select(*[F.col(c).alias(f"_{c}") for c in parts], F.col("files").alias("_files"))
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in parts]
+        slot = F.pmod(F.xxhash64(*aligned.columns), F.coalesce("_files", F.lit(1)))
+        aligned = aligned.join(F.broadcast(number), same, "left").repartition(*parts, slot).select(*aligned.columns)
+    elif parts:
         aligned = aligned.hint("rebalance", *parts, *spread)
     if not overwrite:
         aligned.write.insertInto(name)

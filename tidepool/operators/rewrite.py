@@ -89,7 +89,9 @@ def _texts(partitions: Iterable[Row]) -> list[list[str | None]]:
     return [[None if value is None else str(value) for value in row] for row in partitions]
 
 
-def _replace_from(spark: SparkSession, staging: str, spec: TableSpec, touched: list[list[str | None]] | None) -> None:
+def _replace_from(
+    spark: SparkSession, staging: str, spec: TableSpec, touched: list[list[str | None]] | None, files: DataFrame | None = None
+) -> None:
     """Replace the partitions ``touched`` of a table, or all of it, with the staged rows.
 
     A table of another shape than ``spec`` is created anew. Partitions that end up without rows are
@@ -101,7 +103,7 @@ def _replace_from(spark: SparkSession, staging: str, spec: TableSpec, touched: l
             empty_table(spark, spec)
         insert(staged, name, overwrite=True)
     else:
-        insert(staged, name, overwrite=True, dynamic=True)
+        insert(staged, name, overwrite=True, dynamic=True, files=files)
         kept = {tuple(row) for row in _texts(touched_partitions(staged, spec.partition_by))}
         encoded = set(encoded_partitions(spark, name))
         emptied = [
@@ -113,7 +115,10 @@ def _replace_from(spark: SparkSession, staging: str, spec: TableSpec, touched: l
     spark.catalog.refreshTable(name)
 
 
-def _replace(spark: SparkSession, spec: TableSpec, new_rows: DataFrame, touched: Sequence[Row] | None, whole: bool = False) -> None:
+def _replace(
+    spark: SparkSession, spec: TableSpec, new_rows: DataFrame, touched: Sequence[Row] | None, whole: bool = False,
+    files: DataFrame | None = None,
+) -> None:
     staging = stage(new_rows, spec)
     if touched is None and not whole:
         touched = touched_partitions(read_table(spark, staging), spec.partition_by)
@@ -122,7 +127,7 @@ def _replace(spark: SparkSession, spec: TableSpec, new_rows: DataFrame, touched:
         "table": spec.name, "columns": spec.columns, "partition_by": spec.partition_by, "location": spec.location,
         "staged": table_location(spark, staging), "touched": partitions})
     try:
-        _replace_from(spark, staging, spec, partitions)
+        _replace_from(spark, staging, spec, partitions, files)
     except Exception as exc:
         raise RewriteFailed(f"rewriting {spec.name} failed; new contents kept in {staging}", staging) from exc
     save_record(spark, "rewrites", staging, None)
@@ -134,14 +139,16 @@ def replace_contents(spark: SparkSession, name: str, new_rows: DataFrame) -> Non
     _replace(spark, table_spec(spark, name), new_rows, None, whole=True)
 
 
-def replace_partitions(spark: SparkSession, name: str, new_rows: DataFrame, touched: Sequence[Row] | None = None) -> None:
+def replace_partitions(
+    spark: SparkSession, name: str, new_rows: DataFrame, touched: Sequence[Row] | None = None, files: DataFrame | None = None
+) -> None:
     """Replace only the partitions listed in ``touched`` (one row per partition value tuple) with
     ``new_rows``, which must hold the complete new contents of exactly those partitions; by default
     those that ``new_rows`` lie in.
 
-    Partitions not in ``touched`` are never read or written.
+    Partitions not in ``touched`` are never read or written. ``files`` may give the number of files of each.
     """
-    _replace(spark, table_spec(spark, name), new_rows, touched)
+    _replace(spark, table_spec(spark, name), new_rows, touched, files=files)
 
 
 def finish_rewrites(spark: SparkSession) -> list[str]:

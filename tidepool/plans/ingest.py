@@ -13,6 +13,7 @@ delivered again.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from tidepool.operators.catalog import (
     table_exists,
 )
 from tidepool.operators.parallel import run_all
+from tidepool.operators.rewrite import delete_rows
 from tidepool.plans.common import ensure_namespace
 from tidepool.plans.quality import classify_rows, file_facts
 from tidepool.session import lakehouse_root, unique_name
@@ -43,7 +45,6 @@ LOADED_COLUMNS = ("table_name", "file_id", "id", "dt", "label", "note", "event_t
 QUARANTINE = "bronze.landing_quarantine"
 LOADED_PATHS = "bronze.loaded_paths"
 COMMITTED_FILES = "bronze.committed_files"
-INCREMENTAL_TABLE = "bronze.incremental_load"
 
 
 def first_deliveries(landing: Landing) -> DataFrame:
@@ -209,17 +210,18 @@ FROM landing_rows r JOIN t USING (file_id)
 # Incremental, restartable load
 # ---------------------------------------------------------------------------------------------
 
-# Landing days loaded per batch of the incremental load.
-DAYS_PER_BATCH = 31
-INCREMENTAL_COLUMNS = (
-    ("file_id", "BIGINT"), ("id", "BIGINT"), ("dt", "STRING"), ("label", "STRING"), ("note", "STRING"),
-    ("event_ts", "TIMESTAMP_NTZ"), ("table_name", "STRING"), ("load_day", "DATE"),
-)
+# Landing days loaded per batch, when the incremental load has as many to catch up on.
+DAYS_PER_BATCH = 92
+LOAD = ("load_id", "BIGINT")
+
+
+def _incremental_specs(landing: Landing) -> list[TableSpec]:
+    return [replace(s, columns=(*s.columns, LOAD)) for s in bronze_specs(landing.spark, landing)]
 
 
-def _commit(files: DataFrame, last_day) -> None:
+def _commit(files: DataFrame, load_id: int) -> None:
     """Record a batch's files as committed; one small append after the batch's rows are written."""
-    append(files.select("file_id", "load_day", F.localtimestamp().alias("committed_at")), COMMITTED_FILES)
+    append(files.select("file_id", F.lit(load_id).cast("long").alias("load_id"), F.localtimestamp().alias("committed_at")), COMMITTED_FILES)
 
 
 def incremental_load(
@@ -227,63 +229,68 @@ def incremental_load(
     folder: str,
     days_per_batch: int = DAYS_PER_BATCH,
     max_batches: int | None = None,
-    commit: Callable[[DataFrame, object], None] = _commit,
+    commit: Callable[[DataFrame, int], None] = _commit,
 ) -> int:
-    """Load uncommitted files in landing order, whole landing days per batch; return batches done.
-
-    A batch's rows go to the ``load_day`` partitions of the load table with dynamic
-    partition overwrite, with all files of those days, and only then the new files are recorded in the
-    commit ledger. A stop between
-    the two leaves no visible half state: the next run sees those files uncommitted and overwrites
-    the same day partitions, so each file's rows end up present exactly once, all or none. Because
-    partitions are keyed by landing day rather than by batch, a restart may use another batch size;
-    stopping at any point and running again any number of times gives the same final table.
+    """Load uncommitted files into the bronze tables in landing order, whole landing days per batch; return
+    batches done. Without a ledger of committed files the tables start empty.
+
+    A batch appends its rows with a number of its own, and only then its files are recorded in the
+    ledger. After a stop between the two, the next run finds rows of the number that is due, removes
+    them and loads those files again. So each file's rows end up present exactly once, wherever and
+    however often a run stopped, also if the next one takes batches of another size.
     """
     landing = Landing(spark, folder)
     ensure_namespace(spark, "bronze")
-    if not table_exists(spark, INCREMENTAL_TABLE):
-        create_table(spark, TableSpec(INCREMENTAL_TABLE, INCREMENTAL_COLUMNS, ("load_day",)))
-    if not table_exists(spark, COMMITTED_FILES):
-        create_table(spark, TableSpec(COMMITTED_FILES, (("file_id", "BIGINT"), ("load_day", "DATE"),
-                                                         ("committed_at", "TIMESTAMP_NTZ"))))
-    committed = read_table(spark, COMMITTED_FILES).select("file_id")
+    specs = _incremental_specs(landing)
+    resumed = table_exists(spark, COMMITTED_FILES)
+    if not resumed:
+        for spec in specs:
+            ensure_namespace(spark, spec.name.split(".")[0])
+            empty_table(spark, spec)
+        create_table(spark, TableSpec(COMMITTED_FILES, (("file_id", "BIGINT"), LOAD, ("committed_at", "TIMESTAMP_NTZ"))))
+    committed = read_table(spark, COMMITTED_FILES)
+    load_id = (committed.agg(F.max("load_id")).first()[0] or 0) + 1
+    unfinished = F.col("load_id") == load_id
+    for spec in specs if resumed else ():
+        if table_exists(spark, spec.name) and not read_table(spark, spec.name).where(unfinished).isEmpty():
+            delete_rows(spark, spec.name, unfinished)
     files = first_deliveries(landing).withColumn("load_day", F.to_date("landed_at"))
-    todo = files.join(committed, "file_id", "left_anti")
+    todo = files.join(committed.select("file_id"), "file_id", "left_anti")
     # Landing days are calendar-bounded, so their list is small whatever the data volume.
     days = [r["load_day"] for r in todo.select("load_day").distinct().orderBy("load_day").collect()]
-    batches = [days[i:i + days_per_batch] for i in range(0, len(days), days_per_batch)]
-    done = 0
+    batches = [days[i:i + days_per_batch] for i in range(0, len(days), days_per_batch)][:max_batches]
     for batch_days in batches:
-        if max_batches is not None and done >= max_batches:
-            break
-        batch_files = todo.where(F.col("load_day").isin(*batch_days))
-        # A day that got another file after its first load is written anew with all its files.
-        whole_days = files.where(F.col("load_day").isin(*batch_days))
-        rows = loadable_rows(landing, whole_days).withColumn("load_day", F.to_date("landed_at"))
-        insert(rows.drop("landed_at"), INCREMENTAL_TABLE, overwrite=True, dynamic=True)
-        commit(batch_files, batch_days[-1])
-        done += 1
-    return done
+        batch = todo.where(F.col("load_day").isin(*batch_days))
+        low, high = batch.agg(F.min("file_id"), F.max("file_id")).first()  # lets the scan leave out other files' rows
+        rows = loadable_rows(landing, batch).where(F.col("file_id").between(low, high))
+        staged = stage_by_table(rows.drop("landed_at").withColumn("load_id", F.lit(load_id).cast("long")))
+        try:
+            load_tables_from_stage(spark, staged, specs, replace=False)
+            commit(batch, load_id)
+        finally:
+            drop_table(spark, staged)
+        load_id += 1
+    return len(batches)
 
 
 def reset_incremental(spark: SparkSession) -> None:
-    """Forget all incremental progress: drop the load table and its commit ledger."""
-    drop_table(spark, INCREMENTAL_TABLE)
+    """Forget which files are loaded, so that the next incremental load starts from empty tables."""
     drop_table(spark, COMMITTED_FILES)
 
 
-def committed_rows(spark: SparkSession) -> DataFrame:
-    """Rows of the load table whose files are committed; rows a stopped batch left behind before
-    its commit stay invisible until a later run redoes that batch."""
+def committed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the bronze tables whose files are committed; rows that a stopped batch left behind stay
+    invisible until a later run redoes that batch."""
     committed = read_table(spark, COMMITTED_FILES).select("file_id")
-    return read_table(spark, INCREMENTAL_TABLE).join(committed, "file_id", "left_semi").select(*LOADED_COLUMNS)
+    rows = rows_of_tables(spark, _incremental_specs(Landing(spark, folder)), LOADED_COLUMNS)
+    return rows.join(committed, "file_id", "left_semi").select(*LOADED_COLUMNS)
 
 
 def incremental_load_restartable(spark: SparkSession, folder: str) -> DataFrame:
     """Run the incremental load from scratch to the end and return the committed rows."""
     reset_incremental(spark)
     incremental_load(spark, folder)
-    return committed_rows(spark)
+    return committed_rows(spark, folder)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.catalog import decode_partition, encoded_partitions, partition_columns, read_table
+from tidepool.operators.catalog import decode_partition, encode_partition, encoded_partitions, partition_columns, read_table
+from tidepool.operators.parallel import run_all
 from tidepool.operators.rewrite import replace_partitions, within_partitions
 from tidepool.plans.ingest import load_partitioned_tables, rows_of_tables
-from tidepool.session import settings
 
 TARGET_BYTES = 128 << 20
 
@@ -29,22 +29,23 @@ def partition_files(spark: SparkSession, name: str, small_below: int = TARGET_BY
 def compact(spark: SparkSession, name: str, where: Column | None = None, target_bytes: int = TARGET_BYTES) -> DataFrame:
     """Merge the small files of the partitions of ``name`` that ``where`` selects, all by default.
 
-    Partitions with two small files or more are written anew in files of about ``target_bytes``; all
-    others keep their files. The new contents are staged first: after a stop they are all there.
-    Returns the files per rewritten partition ``before`` and ``after``.
+    A partition is written anew if that leaves it fewer files, as many as its stored bytes fill at
+    ``target_bytes``; all others keep theirs. A stop midway loses nothing, as for every rewrite. Returns the
+    files per rewritten partition ``before`` and ``after``.
     """
-    parts = partition_columns(spark, name)
-    files = partition_files(spark, name, target_bytes).where("small_files > 1")
-    before = (files if where is None else files.where(where)).select(*parts, F.col("files").alias("before")).collect()
+    parts, encoded = partition_columns(spark, name), encoded_partitions(spark, name)
+    fewer = F.ceil(F.col("bytes") / target_bytes)
+    files = partition_files(spark, name, target_bytes).where("small_files > 1").where(fewer < F.col("files"))
+    before = (files if where is None else files.where(where)).select(*parts, F.col("files").alias("before"), fewer.alias("files")).collect()
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.table(name).select(*parts).schema)
-    known = spark.createDataFrame(before, f"{schema}, before bigint")
+    known = spark.createDataFrame(before, f"{schema}, before bigint, files bigint")
     if before:
         touched = known.select(*parts).collect()
-        with settings(spark, **{"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes)}):
-            replace_partitions(spark, name, within_partitions(read_table(spark, name), touched, parts), touched)
+        number = known.withColumns({c: encode_partition(F.col(c)) for c in encoded})
+        replace_partitions(spark, name, within_partitions(read_table(spark, name), touched, parts), touched, number)
     after = partition_files(spark, name, target_bytes)
     same = [F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}")) for c in parts]
-    return known.alias("b").join(after.alias("a"), same).select("b.*", F.col("a.files").alias("after"))
+    return known.alias("b").join(after.alias("a"), same).select(*[F.col(f"b.{c}") for c in (*parts, "before")], F.col("a.files").alias("after"))
 
 
 def partition_file_sizes(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,8 +60,7 @@ def partition_file_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def compact_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Load the partitioned tables in two appends, merge their small files and return all rows."""
     specs = load_partitioned_tables(spark, folder, appends=2)
-    for spec in specs:
-        compact(spark, spec.name)
+    run_all([lambda name=spec.name: compact(spark, name) for spec in specs])
     return rows_of_tables(spark, specs, ["table_name", "id", "dt", "label", "note"])
 
 

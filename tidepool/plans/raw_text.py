@@ -44,6 +44,11 @@ def _no_number(name: str) -> None:
     raise ValueError(f"{name} is not valid JSON")
 
 
+def _encodable(text: str) -> str:
+    """``text`` with halves of surrogate pairs, which JSON can spell and UTF-8 can't, as U+FFFD."""
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
 def parse_line(line: str, header: str | None) -> tuple:
     """``id``, ``dt``, ``label``, ``note`` of a line, and whether it is a valid record.
 
@@ -74,7 +79,7 @@ def parse_line(line: str, header: str | None) -> tuple:
     if key is not None and not -(2**63) <= key < 2**63:
         return bad
     texts = [v if v is None or isinstance(v, str) else json.dumps(v) for v in map(found.get, FIELDS[1:])]
-    return key, *texts, True
+    return key, *[v if v is None else _encodable(v) for v in texts], True
 
 
 @F.pandas_udf(_RECORD)

@@ -40,8 +40,8 @@ def warehouse_dir(spark: SparkSession) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for lineage checkpoints named by ``spark.checkpoint.dir``.
 
-    The setting is read from the session. Only when it is unset (a local session) a folder under the
-    warehouse is taken, so a cluster never falls back to machine-local storage silently.
+    The setting is read from the session. Where it is unset, a local session takes a folder under its
+    warehouse, and a cluster, whose machines might not share that, is refused.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +49,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         configured = f"{warehouse_dir(spark)}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
