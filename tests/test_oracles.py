@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows
-from tidepool.plans import adhoc, catalog_jobs, changes, daily, ingest, landing, loads, orchestration, origin, partitions, publish, quality, quarantine, rebuilt, reopen, samples
+from tidepool.plans import adhoc, catalog_jobs, changes, daily, erasure, ingest, landing, loads, orchestration, origin, partitions, publish, quality, quarantine, rebuilt, reopen, samples
 from tidepool.streaming import changes as stream_changes
 from tidepool.streaming import ingest as stream_ingest
 
@@ -79,6 +79,7 @@ CASES = [
     (quarantine.quarantine_bad_rows, quality.QUARANTINED_ROWS_SQL),
     (quarantine.reload_quarantined, quarantine.RELOADED_ROWS_SQL),
     (reopen.register_defined_tables, reopen.RECORDS_OF_DEFINED_TABLES_SQL),
+    (erasure.erase_deleted_records, erasure.ERASED_ROWS_SQL),
     (rebuilt.compare_rebuilt_tables, rebuilt.LIVE_AGAINST_REBUILT_SQL),
     (ingest.daily_partition_refresh, ingest.REOPENED_PARTITIONS_SQL),
     (ingest.append_partitioned, ingest.PARTITION_COUNTS_OF_PARTITIONED_TABLES_SQL),

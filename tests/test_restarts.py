@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
-from tidepool.plans import changes, ingest
+from tidepool.plans import changes, erasure, ingest
 from tidepool.streaming import changes as stream_changes
 from tidepool.streaming import ingest as stream_ingest
 
@@ -91,6 +91,18 @@ def test_incremental_load_keeps_committed_files_of_a_reopened_day(spark, small,
     assert loaded.join(unsure, "file_id", "left_anti").count() == expected.count()
 
 
+def test_erased_records_leave_no_copy(spark, small):
+    before = {t.name for t in spark.catalog.listTables("bronze") if "stag" in t.name}
+    first = erasure.erase_deleted_records(spark, small)
+    tables = [r.table_name for r in first.collect() if r.table_name != "quarantine"]
+    assert first.agg(F.sum("erased_rows")).first()[0] > 0
+    again = erasure.erase_deleted(spark, tables)
+    assert again.agg(F.sum("erased_rows")).first()[0] == 0
+    assert sorted(again.select("table_name", "kept_rows").collect()) == sorted(first.select("table_name", "kept_rows").collect())
+    copies = {t.name for t in spark.catalog.listTables("bronze") if "stag" in t.name or t.name == "ingest_batch"}
+    assert copies <= before
+
+
 def test_record_digest_tells_microseconds_apart(spark):
     times = "SELECT timestamp_ntz'2026-01-01 10:00:00.123456' AS event_ts UNION ALL SELECT timestamp_ntz'2026-01-01 10:00:00.123457'"
     digests = spark.sql(times).select(stream_ingest.record_digest("event_ts").alias("d"))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.plans import adhoc, catalog_jobs, changes, daily, ingest, landing, loads, orchestration, partitions, publish, quality
-from tidepool.plans import evolving, origin, quarantine, raw_text, rebuilt, reopen, samples, summaries
+from tidepool.plans import erasure, evolving, origin, quarantine, raw_text, rebuilt, reopen, samples, summaries
 from tidepool.streaming import changes as stream_changes
 from tidepool.streaming import ingest as stream_ingest
 
@@ -46,6 +46,7 @@ JOBS: dict[str, Job] = {
     "ingest_landing_files": ingest.ingest_landing_files,
     "quarantine_bad_rows": quarantine.quarantine_bad_rows,
     "reload_quarantined": quarantine.reload_quarantined,
+    "erase_deleted_records": erasure.erase_deleted_records,
     "compare_rebuilt_tables": rebuilt.compare_rebuilt_tables,
     "load_through_schema_changes": evolving.load_through_schema_changes,
     "register_defined_tables": reopen.register_defined_tables,

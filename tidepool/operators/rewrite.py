@@ -211,6 +211,21 @@ def delete_rows(spark: SparkSession, name: str, where: Column) -> None:
     replace_partitions(spark, name, within_partitions(current, touched, parts).where(~hit), touched)
 
 
+def delete_matching(spark: SparkSession, name: str, keys: DataFrame) -> None:
+    """Delete the rows that agree with a row of ``keys`` in all of its columns; a NULL agrees with nothing.
+
+    Nothing is written if there are none, and on a partitioned table only partitions that hold one are.
+    """
+    current, on = read_table(spark, name), keys.columns
+    hit = current.join(keys, on, "left_semi")
+    parts = partition_columns(spark, name)
+    touched = touched_partitions(hit, parts) if parts else []
+    if parts and touched:
+        replace_partitions(spark, name, within_partitions(current, touched, parts).join(keys, on, "left_anti").select(current.columns), touched)
+    elif not parts and not hit.isEmpty():
+        replace_contents(spark, name, current.join(keys, on, "left_anti").select(current.columns))
+
+
 def update_rows(spark: SparkSession, name: str, assignments: Mapping[str, Column], where: Column) -> None:
     """Assign ``assignments`` in rows where ``where`` is true; other rows and columns are unchanged.
 
