@@ -70,6 +70,20 @@ def test_near_duplicates(spark, texts):
     assert near_duplicates.group_documents(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_send_no_table_through_the_driver(spark, texts, monkeypatch):
+    plans, stored = [], near_duplicates.stored
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(near_duplicates, "stored", noted)
+    found = near_duplicates.group_documents(spark.createDataFrame(texts, DOCS))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_contamination(spark):
     passage = words(30, 5).replace("é", "f")
     rows = [(1, f"{words(40, 6)} {passage.upper()} {words(40, 7)}"), (2, words(50, 8)), (3, None), (4, ""), (5, "Short, item! " + words(100, 9))]

@@ -11,6 +11,8 @@ Texts whose signatures agree in a band of components may be similar. Such texts
 which the exact similarity decides who is linked. A large family is compared block by block, with its
 best connected texts in every block; texts that are then still apart from the bulk of their family are
 compared with all of it. So every link counts, and no task gets more than two blocks.
+
+Tables with a row for each text or band are merged in joins, so that none passes through the driver.
 """
 
 from __future__ import annotations
@@ -142,7 +144,7 @@ def _link(table: pa.Table) -> pa.Table:
 def _links_of(placed: DataFrame, texts: DataFrame) -> DataFrame:
     """Links within the blocks of ``placed`` (key, block)."""
     slots = F.lit(placed.count() // 2_000 + int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return placed.join(texts, "key").groupBy(F.pmod(F.xxhash64("block"), slots)).applyInArrow(lambda t: _link(t), "a bigint, b bigint")
+    return placed.join(texts.hint("merge"), "key").groupBy(F.pmod(F.xxhash64("block"), slots)).applyInArrow(lambda t: _link(t), "a bigint, b bigint")
 
 
 def link_texts(texts: DataFrame, block: int = BLOCK) -> DataFrame:
@@ -153,11 +155,11 @@ def link_texts(texts: DataFrame, block: int = BLOCK) -> DataFrame:
     bands = stored(texts.mapInArrow(_sign, "key bigint, bands array<bigint>"), "bands").select("key", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.count("*").alias("n"))
     buckets = stored(buckets.where("first <> last").select("band", "first", "n"), "buckets")
-    near = stored(bands.join(buckets, "band").groupBy("key", "first").agg(F.sum("n").alias("weight")), "candidates")
+    near = stored(bands.join(buckets.hint("merge"), "band").groupBy("key", "first").agg(F.sum("n").alias("weight")), "candidates")
     families = components(near.select(F.col("key").alias("a"), F.col("first").alias("b")))
     weights = near.groupBy("key").agg(F.sum("weight").alias("weight"))
     sizes = stored(families.groupBy("root").agg(F.count("*").alias("size")), "families")
-    members = stored(families.withColumnRenamed("id", "key").join(weights, "key").join(sizes, "root"), "members")
+    members = stored(families.withColumnRenamed("id", "key").join(weights.hint("merge"), "key").join(sizes.hint("merge"), "root"), "members")
 
     part = lambda n: F.pmod(F.xxhash64("key"), F.ceil(F.col("size") / n))
     place = lambda *more: F.xxhash64("root", *more).alias("block")
@@ -166,14 +168,14 @@ def link_texts(texts: DataFrame, block: int = BLOCK) -> DataFrame:
     everywhere = hubs.withColumn("part", F.explode(F.sequence(F.lit(0), F.ceil(F.col("size") / block) - 1)))
     placed = members.withColumn("part", part(block)).select("key", place("part")).unionByName(everywhere.select("key", place("part"))).distinct()
     # only texts that may have links are moved again, once each
-    one = stored(texts.join(members.select("key"), "key").dropDuplicates(["key"]), "texts")
+    one = stored(texts.join(members.select("key").hint("merge"), "key").dropDuplicates(["key"]), "texts")
     linked = components(_links_of(placed, one))
     if large.isEmpty():
         return linked.withColumnRenamed("id", "key")
 
     # Texts that the blocks left apart from the largest class of their family meet all its members.
     classes = linked.select(F.col("id").alias("key"), F.col("root").alias("class"))
-    classes = stored(large.join(classes, "key", "left").withColumn("class", F.coalesce("class", "key")), "classes")
+    classes = stored(large.join(classes.hint("merge"), "key", "left").withColumn("class", F.coalesce("class", "key")), "classes")
     bulk = classes.groupBy("root", "class").agg(F.count("*").alias("n")).groupBy("root").agg(F.max(F.struct("n", "class")).alias("bulk"))
     apart = classes.join(bulk, "root").where(F.col("class") != F.col("bulk.class")).select("root", "key", "size")
     chunks = apart.groupBy("root").agg(F.ceil(F.count("*") / block).alias("chunks"))
@@ -195,12 +197,15 @@ def group_documents(docs: DataFrame, into: str = "duplicates") -> DataFrame:
     keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc"), own.alias("text"), F.xxhash64(own).alias("key"))
     classes = stored(link_texts(keyed.select("key", "text")), "near_duplicates")
     worded = F.octet_length(F.trim(F.col("text").cast("string"), F.lit(" \t\n\r\f\x0b"))) > 0
-    group = F.when(worded, F.coalesce("root", "key")).otherwise(F.xxhash64("doc", "key"))
-    grouped = keyed.join(classes, "key", "left").select("row", "doc", group.alias("group"))
-    slim = keyed.select("doc", "key", worded.alias("worded")).join(classes, "key", "left")
-    slim = slim.select("doc", F.when(F.col("worded"), F.coalesce("root", "key")).otherwise(F.xxhash64("doc", "key")).alias("group"))
-    least = stored(slim.groupBy("group").agg(F.min("doc").alias("class_id")), "classes")
-    return grouped.join(least, "group").select("row.*", F.struct("class_id", "group").alias(into))
+    # Each different text is named once, so that the rows with their texts are moved a single time.
+    first = keyed.where(worded).groupBy("key").agg(F.min("doc").alias("doc"))
+    first = first.join(classes.hint("merge"), "key", "left").select("key", "doc", F.coalesce("root", "key").alias("group"))
+    first = stored(first, "first_documents")
+    least = first.groupBy("group").agg(F.min("doc").alias("class_id"))
+    named = stored(first.join(least.hint("merge"), "group").select("key", "group", "class_id"), "classes")
+    alone = F.struct(F.col("doc").alias("class_id"), F.xxhash64("doc", "key").alias("group"))
+    found = F.when(F.col("group").isNull(), alone).otherwise(F.struct("class_id", "group"))
+    return keyed.join(named.hint("merge"), "key", "left").select("row.*", found.alias(into))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
