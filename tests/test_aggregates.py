@@ -56,3 +56,9 @@ def test_moving_sum_equals_window_over_time(spark):
         times.setdefault(k, {}).setdefault(t, []).append(n)
     want = {(k, t): sum(sum(n) for s, n in at.items() if t - dt.timedelta(hours=1) < s <= t) for k, at in times.items() for t in at}
     assert {(r.k, r.t): r.total for r in got.collect()} == want and got.count() == len(want)
+
+
+def test_moving_sum_moves_rows_once(spark):
+    df = spark.sql("SELECT id % 3 AS k, 1L AS n, timestamp_ntz'2026-03-29 00:00:00' + make_dt_interval(0, 0, cast(id AS int)) AS t FROM range(500)")
+    plan = moving_sum(df, ["k"], "t", "n", 60)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan

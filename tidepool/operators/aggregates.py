@@ -64,24 +64,20 @@ def moving_sum(df: DataFrame, keys: Sequence[str], time: str, value: str, minute
     ``minutes`` up to then, the start excluded. Rows without a time are left out.
 
     A value counts from its own time until ``minutes`` later, so the total at any time is a sum of what was
-    added and taken away before. Each minute of a key is added up on its own and starts from the sum of
-    the minutes before it. A hot key is thus dealt to many tasks, and one task sees no more of it than a
-    row for each minute.
+    added and taken away before. Time is cut into slices of ``minutes``: a value is added in its own slice,
+    and the next slice starts with it and takes it away again. Each slice of a key is thus summed up by
+    itself, a hot key is dealt to many tasks, and rows are moved between machines once.
     """
-    rows = df.where(F.col(time).isNotNull()).groupBy(*keys, time).agg(F.sum(value).alias("_n"))
-    change = lambda at, n, row: F.struct(at.alias("at"), n.alias("n"), F.lit(row).alias("row"))
-    later = F.col(time) + F.make_dt_interval(mins=F.lit(minutes))
-    steps = rows.select(*keys, F.explode(F.array(change(F.col(time), F.col("_n"), True), change(later, -F.col("_n"), False))).alias("_c"))
-    steps = steps.groupBy(*keys, F.col("_c.at").alias(time)).agg(F.sum("_c.n").alias("_n"), F.max("_c.row").alias("_row"))
-    steps = steps.withColumn("_minute", _minute(F.col(time)))
-    before = Window.partitionBy(*keys).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    starts = steps.groupBy(*keys, "_minute").agg(F.sum("_n").alias("_sum"))
-    names = {c: f"_of_{c}" for c in (*keys, "_minute")}
-    starts = starts.select(*[F.col(c).alias(n) for c, n in names.items()], F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
-    within = Window.partitionBy(*keys, "_minute").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
-    counted = steps.withColumn("_n", F.sum("_n").over(within)).where("_row")
-    joined = counted.join(starts, [F.col(c).eqNullSafe(F.col(n)) for c, n in names.items()])
-    return joined.select(*keys, time, (F.col("_start") + F.col("_n")).alias("total"))
+    change = lambda on, at, n, row: F.struct(on.alias("slice"), at.alias("at"), n.alias("n"), F.lit(row).alias("row"))
+    own, later = F.floor(_minute(F.col(time)) / minutes), F.col(time) + F.make_dt_interval(mins=F.lit(minutes))
+    start = F.lit(None).cast(df.schema[time].dataType)  # sorts before all times
+    changes = F.array(change(own, F.col(time), F.col(value), True), change(own + 1, start, F.col(value), False),
+                      change(own + 1, later, -F.col(value), False))
+    steps = df.where(F.col(time).isNotNull()).select(*keys, F.explode(changes).alias("_c"))
+    steps = steps.select(*keys, F.col("_c.slice").alias("_slice"), F.col("_c.at").alias(time), F.col("_c.n").alias("_n"), F.col("_c.row").alias("_row"))
+    steps = steps.repartition(*keys, "_slice").groupBy(*keys, "_slice", time).agg(F.sum("_n").alias("_n"), F.max("_row").alias("_row"))
+    within = Window.partitionBy(*keys, "_slice").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    return steps.withColumn("total", F.sum("_n").over(within)).where("_row").select(*keys, time, "total")
 
 
 def next_in_order(
