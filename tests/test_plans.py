@@ -3,7 +3,7 @@ skew-prone steps are aggregates rather than windows over raw keys."""
 
 from __future__ import annotations
 
-from tidepool.plans import changes, daily, landing, loads, quality, samples
+from tidepool.plans import changes, daily, landing, loads, origin, quality, samples
 from tidepool.plans.common import rows_for_table
 from tidepool.sources import Landing
 
@@ -44,3 +44,8 @@ def test_rows_are_counted_before_they_meet_the_file_table(spark, small):
         plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
         below_join = plan[plan.index("Join "):]
         assert "Aggregate [file_id" in below_join, job.__name__
+
+
+def test_origins_are_found_without_the_texts_of_rows(spark, small):
+    plan = origin.trace_record_origin(spark, small)._jdf.queryExecution().sparkPlan().toString()
+    assert "ReadSchema: struct<id:bigint,event_ts:timestamp_ntz,file_id:bigint>" in plan

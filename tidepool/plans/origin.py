@@ -15,9 +15,12 @@ KEY = ["table_name", "id"]
 
 def trace_record_origin(spark: SparkSession, folder: str) -> DataFrame:
     """For each current record what decided on it, and the file that brought its newest landed version, with
-    the load run of that file. Rows and changes are added up before they are joined."""
+    the load run of that file. Rows and changes are added up before they are joined.
+
+    Of versions with the same time and file any will do, as only their file is told; so rows come without
+    their texts."""
     landing = Landing(spark, folder)
-    order = [F.col(c) for c in ("event_ts", "landed_at", "file_id", "label", "note", "dt")]
+    order = [F.col(c) for c in ("event_ts", "landed_at", "file_id")]
     rows = landing.rows_with_table("inner").where("id IS NOT NULL")
     landed = rows.groupBy(*KEY).agg(
         F.max(F.struct(*order, "path", "run_id")).alias("newest"), F.count("*").alias("landed_rows"))
