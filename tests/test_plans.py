@@ -49,3 +49,8 @@ def test_rows_are_counted_before_they_meet_the_file_table(spark, small):
 def test_origins_are_found_without_the_texts_of_rows(spark, small):
     plan = origin.trace_record_origin(spark, small)._jdf.queryExecution().sparkPlan().toString()
     assert "ReadSchema: struct<id:bigint,event_ts:timestamp_ntz,file_id:bigint>" in plan
+
+
+def test_repeated_ids_are_counted_from_two_items_a_row(spark, small):
+    plan = landing.duplicate_id_report(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" in plan and "Expand" not in plan

@@ -78,17 +78,22 @@ GROUP BY f.table_name
 
 
 def duplicate_id_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Record ids landed more than once per target table: rows, files and distinct versions."""
+    """Record ids landed more than once per target table: rows, files and distinct versions.
+
+    Each row is counted with its file and named once more with its version, so that equal ones are added up
+    before they are moved.
+    """
     rows = Landing(spark, folder).rows_with_table("inner").where(F.col("id").isNotNull())
     # A struct is never NULL itself, so versions differing only in NULL fields compare equal.
     version = F.struct("dt", "label", "note", "event_ts")
+    no_version = F.lit(None).cast(rows.select(version.alias("v")).schema["v"].dataType)
+    no_file = F.lit(None).cast(rows.schema["file_id"].dataType)
+    item = lambda file, of_version, n: F.struct(file.alias("file_id"), of_version.alias("version"), F.lit(n).cast("long").alias("n"))
+    items = F.explode(F.array(item(F.col("file_id"), no_version, 1), item(no_file, version, 0)))
+    different = rows.select("table_name", "id", items.alias("i")).groupBy("table_name", "id", "i.file_id", "i.version").agg(F.sum("i.n").alias("n"))
     return (
-        rows.groupBy("table_name", "id")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("file_id").alias("files"),
-            F.count_distinct(version).alias("versions"),
-        )
+        different.groupBy("table_name", "id")
+        .agg(F.sum("n").alias("rows"), F.count("file_id").alias("files"), F.count("version").alias("versions"))
         .where(F.col("rows") >= 2)
     )
 
