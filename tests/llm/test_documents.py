@@ -7,6 +7,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,6 +154,20 @@ def test_language_model_scores_as_counted_by_hand(spark, texts):
         assert row.score == pytest.approx(expected, abs=1e-6)
 
 
+def test_language_model_takes_large_corpora_in_rounds(spark, texts, monkeypatch):
+    docs = spark.createDataFrame(texts, DOCS).where("doc_id is not null").dropDuplicates(["doc_id"])
+    batch = pa.RecordBatch.from_pydict({"text": [(r.text or "").encode() for r in docs.collect()]})
+    counts = lambda turn, rounds: [k for b in language_model._count_ngrams(3, turn, rounds)([batch]) for k in b.column("key").to_pylist()]
+    shares = [counts(turn, 4) for turn in range(4)]
+    assert sorted(k for share in shares for k in share) == sorted(counts(0, 1))
+    assert max(map(len, shares)) < len(counts(0, 1)) / 2
+    scores = lambda: sorted(map(tuple, language_model.score(docs, language_model.train(docs)).collect()))
+    at_once = scores()
+    monkeypatch.setattr(language_model, "ROUND_BYTES", 1)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 100)
+    assert scores() == at_once
+
+
 def test_language_model_without_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, "a b")], "doc_id long, text string")
     scores = language_model.score(docs, language_model.train(docs.limit(0))).orderBy("doc_id").collect()

@@ -8,6 +8,9 @@ longest known n-gram that ends with it, so all words of many texts take their ar
 
 The automaton grows with the corpus and is a table, never held as a whole. Texts are put in blocks of
 bounded size, and each block gets the arcs and backoff weights of the n-grams in it through a join.
+
+Texts hold several times as many n-grams as bytes to spare on disk, most of them once. So n-grams are
+counted and looked up in rounds, each of which takes a share of them and leaves only its result.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
+from struct import Struct
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.scratch import stored
+from tidepool.llm.scratch import bucketed, passing_folder, scratch_folder, shuffles_removed, stored
 from tidepool.sources.tables import read_input
 
 # Ends every text, and is the context of its first word. White space is never part of a word.
@@ -36,14 +40,40 @@ BLOCK_BYTES = 16_000_000
 # Bytes of text that a task takes at a time, and words whose keys it keeps, which bound its memory.
 _PIECE_BYTES = 8_000_000
 _CACHED = 500_000
+# Rounds for large corpora, and the bytes of text that a round takes at least.
+ROUNDS = 4
+ROUND_BYTES = 16_000_000
 # The key of an n-gram is a polynomial of its words' keys. With 64 bits, less than one pair of the
 # n-grams of a few billion words is expected to share a key.
+_NUMBER = Struct("<q")
 _FACTOR = np.int64(0x1E3779B97F4A7C15)
 
 
-def tokens_of(text: bytes | None) -> list[bytes]:
-    """Words of a UTF-8 text with A-Z in lower case, then the end."""
-    return [*(text or b"").lower().split(), END]
+def _words(texts: list[bytes | None]) -> tuple[pa.Array, np.ndarray]:
+    """All words of UTF-8 texts with A-Z in lower case, and how many each text has."""
+    lower = pc.ascii_lower(pa.array([t or b"" for t in texts], pa.binary()).view(pa.string()))
+    found = pc.ascii_split_whitespace(lower)
+    words = found.flatten()
+    whole = pc.greater(pc.binary_length(words), 0)  # white space at either end leaves an empty word there
+    sizes = np.bincount(pc.list_parent_indices(found).filter(whole).to_numpy(), minlength=len(texts))
+    return words.filter(whole).view(pa.binary()), sizes
+
+
+def _listed(words: pa.Array) -> list[bytes]:
+    return words.to_numpy(zero_copy_only=False).tolist()  # many times faster than to_pylist
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)  # for large numbers of random keys many times faster than np.unique
+    return keys[np.append(True, keys[1:] != keys[:-1])[:len(keys)]]
+
+
+def _size(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def _rounds(size: int) -> int:
+    return min(ROUNDS, size // ROUND_BYTES + 1)
 
 
 class _Keys(dict):
@@ -52,7 +82,7 @@ class _Keys(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) > _CACHED:
             self.clear()
-        self[word] = key = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
+        self[word] = key = _NUMBER.unpack(blake2b(word, digest_size=8).digest())[0]
         return key
 
 
@@ -68,17 +98,16 @@ class Ngrams:
 
     @staticmethod
     def of(texts: list[bytes | None], order: int, known: _Keys) -> Ngrams:
-        found, sizes = [], []
-        for text in texts:
-            tokens = tokens_of(text)
-            found.append(known[END])
-            found.extend(map(known.__getitem__, tokens))
-            sizes.append(len(tokens) + 1)
-        words, sizes = np.array(found, np.int64), np.array(sizes, np.int64)
+        found, counts = _words(texts)
+        found, sizes = found.dictionary_encode(), counts + 2
+        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        words = np.full(len(place), known[END], np.int64)
+        named = np.array([known[w] for w in _listed(found.dictionary)], np.int64)
+        words[(place > 0) & (place <= np.repeat(counts, sizes))] = named[found.indices.to_numpy()]
         keys = [words]
         for _ in range(1, order):
             keys.append(np.r_[words[:1], keys[-1][:-1] * _FACTOR + words[1:]])
-        return Ngrams(keys, np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes))
+        return Ngrams(keys, place)
 
 
 def _pieces(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[bytes | None]]:
@@ -115,19 +144,21 @@ class Model:
         facts = [np.append(ngrams.column(c).to_numpy(), 0) for c in ("n", "arcs", "followed")]
         known = ngrams.column("key").combine_chunks()
 
-        def rows(keys: np.ndarray) -> np.ndarray:
-            return pc.fill_null(pc.index_in(pa.array(keys), known), len(known)).to_numpy()
+        def rows(keys: np.ndarray, where: np.ndarray) -> np.ndarray:
+            at = np.full(len(keys), len(known))
+            at[where] = pc.fill_null(pc.index_in(pa.array(keys[where]), known), len(known)).to_numpy()
+            return at
 
-        at = rows(found.keys[0])
+        at = rows(found.keys[0], found.place >= 0)
         single = facts[0][at]
         unseen = self.discount * self.words / self.tokens if self.tokens else 1.0
         chance = np.where(single > 0, (single - self.discount) / max(self.tokens, 1), unseen)
         for n in range(2, self.order + 1):
             seen, arcs, followed = (fact[np.r_[len(known), at[:-1]]] for fact in facts)  # of the state before
-            at = rows(found.keys[n - 1])
+            state = (found.place >= n - 1) & (seen >= MIN_ARC_COUNT)
+            at = rows(found.keys[n - 1], state)  # what follows a rarer state is no arc
             arc = np.maximum(facts[0][at] - self.discount, 0)
             failure = seen - followed + self.discount * arcs
-            state = (found.place >= n - 1) & (seen >= MIN_ARC_COUNT)
             chance = np.where(state, (arc + failure * chance) / np.maximum(seen, 1), chance)
         return chance, single
 
@@ -136,14 +167,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys = _Keys()
     for batch in batches:
         for piece in _pieces(batch.column(0)):
-            tokens = pa.array([t for text in piece for t in tokens_of(text)], pa.binary()).value_counts()
-            names = tokens.field("values")
+            tokens = _words(piece)[0].value_counts()
+            names = [*_listed(tokens.field("values")), END]
+            times = np.append(tokens.field("counts").to_numpy(), len(piece))
             yield pa.RecordBatch.from_arrays(
-                [names, pa.array([keys[t] for t in names.to_pylist()], pa.int64()), tokens.field("counts")], ["token", "key", "n"])
+                [pa.array(names, pa.binary()), pa.array([keys[t] for t in names], pa.int64()), pa.array(times, pa.int64())], ["token", "key", "n"])
 
 
-def _count_ngrams(order: int):
-    """Counts of the n-grams of two words or more, each with the key of its state: all but the last word."""
+def _count_ngrams(order: int, turn: int, rounds: int):
+    """Counts of the n-grams of two words or more whose ``turn`` it is, each with the key of its state: all
+    but the last word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Keys()
@@ -151,7 +184,7 @@ def _count_ngrams(order: int):
             for piece in _pieces(batch.column(0)):
                 found = Ngrams.of(piece, order, known)
                 for n in range(2, order + 1):
-                    ends = np.flatnonzero(found.place >= n - 1)
+                    ends = np.flatnonzero((found.place >= n - 1) & (found.keys[n - 1] % rounds == turn))
                     keys, first, times = np.unique(found.keys[n - 1][ends], return_index=True, return_counts=True)
                     states = found.keys[n - 2][ends[first] - 1]
                     yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(states), pa.array(times)], ["key", "state", "n"])
@@ -164,20 +197,25 @@ def train(texts: DataFrame, order: int = ORDER) -> Model:
 
     A NULL text is empty, and an empty text is an end alone. Without rows every text scores 0.
     """
-    texts = texts.select(F.col("text").cast("string").cast("binary").alias("text"))
+    spark, texts = texts.sparkSession, texts.select(F.col("text").cast("string").cast("binary").alias("text"))
     counts = texts.mapInArrow(_count_words, "token binary, key bigint, n bigint").groupBy("token", "key")
-    counts = stored(counts.agg(F.sum("n").alias("n")), "words")
+    with shuffles_removed(spark):
+        counts = stored(counts.agg(F.sum("n").alias("n")), "words")
     times = lambda k: F.count_if(F.col("n") == k)
     total, words, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), times(1), times(2)).first()
     discount = min(DISCOUNT, max(0.01, once / (once + 2 * twice))) if once else 0.01
 
-    longer = texts.mapInArrow(_count_ngrams(order), "key bigint, state bigint, n bigint").groupBy("key", "state")
-    longer = stored(longer.agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_ARC_COUNT), "arcs")
-    none = F.lit(0).cast("long")
-    as_ngram = counts.select("key", "n").unionByName(longer.select("key", "n")).select("key", "n", none.alias("arcs"), none.alias("followed"))
-    as_state = longer.select(F.col("state").alias("key"), none.alias("n"), F.lit(1).cast("long").alias("arcs"), F.col("n").alias("followed"))
-    ngrams = as_ngram.unionByName(as_state).groupBy("key").agg(*(F.sum(c).alias(c) for c in ("n", "arcs", "followed")))
-    return Model(counts.select("token", "n"), stored(ngrams, "ngrams"), total, words, discount, order)
+    rounds = _rounds(_size(texts))
+    with shuffles_removed(spark), passing_folder(spark, "arcs") as arcs:
+        for turn in range(rounds):
+            longer = texts.mapInArrow(_count_ngrams(order, turn, rounds), "key bigint, state bigint, n bigint").groupBy("key", "state")
+            longer.agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_ARC_COUNT).write.mode("append").parquet(arcs)
+        longer = spark.read.schema("key bigint, state bigint, n bigint").parquet(arcs)
+        none = F.lit(0).cast("long")
+        as_ngram = counts.select("key", "n").unionByName(longer.select("key", "n")).select("key", "n", none.alias("arcs"), none.alias("followed"))
+        as_state = longer.select(F.col("state").alias("key"), none.alias("n"), F.lit(1).cast("long").alias("arcs"), F.col("n").alias("followed"))
+        ngrams = as_ngram.unionByName(as_state).groupBy("key").agg(*(F.sum(c).alias(c) for c in ("n", "arcs", "followed")))
+        return Model(counts.select("token", "n"), bucketed(ngrams, "ngrams", "key"), total, words, discount, order)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -185,7 +223,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     ``n_tokens`` with the end, ``n_known`` of them in the training texts, ``score`` under the model, and
     ``base_score`` under single words with 0.1 added to each count."""
     docs = docs.select("doc_id", F.col("text").cast("string").cast("binary").alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = _size(docs)
     blocks = F.lit(size // BLOCK_BYTES + 1)
     placed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), blocks))
     id_type = placed.schema["doc_id"].dataType.simpleString()
@@ -195,13 +233,11 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         known, keys = _Keys(), []
         for piece in _pieces(table.column("text")):
             found = Ngrams.of(piece, facts.order, known)
-            keys += [np.unique(k[found.place >= n]) for n, k in enumerate(found.keys)]
+            keys += [_distinct(k[found.place >= n]) for n, k in enumerate(found.keys)]
             keys.append(found.keys[0][:1])  # the state in which a text starts
-        keys = np.unique(np.concatenate(keys))
+        keys = _distinct(np.concatenate(keys))
         return pa.table({"block": pa.repeat(table.column("block")[0], len(keys)), "key": pa.array(keys)})
 
-    needed = placed.groupBy("block").applyInArrow(ngrams_in, "block bigint, key bigint")
-    known = needed.join(model.ngrams, "key").select("block", "key", "n", "arcs", "followed")
 
     def score_block(texts: pa.Table, ngrams: pa.Table) -> pa.Table:
         base_total = facts.tokens + 0.1 * (facts.words + 1)
@@ -219,8 +255,17 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         types = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
         return pa.table({"doc_id": texts.column("doc_id")} | {k: pa.array(c, t) for k, c, t in zip(names, columns, types)})
 
-    return placed.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        score_block, f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double")
+    spark, rounds = docs.sparkSession, _rounds(size)
+    schema = f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double"
+    scores = f"{scratch_folder(spark, 'scores')}/table"
+    with shuffles_removed(spark):
+        for turn in range(rounds):
+            texts = placed.where(F.col("block") % rounds == turn)
+            needed = texts.groupBy("block").applyInArrow(ngrams_in, "block bigint, key bigint")
+            known = needed.join(model.ngrams, "key").select("block", "key", "n", "arcs", "followed")
+            scored = texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score_block, schema)
+            scored.write.mode("append").parquet(scores)
+    return spark.read.schema(schema).parquet(scores)
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.session import checkpoint_dir, unique_name
+from tidepool.session import checkpoint_dir, settings, unique_name
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
@@ -17,6 +20,22 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return folder
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder for a table that is needed within a block only, and removed at its end."""
+    folder = scratch_folder(spark, name)
+    try:
+        yield f"{folder}/table"
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def shuffles_removed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, what a query has shuffled leaves the disks as soon as the query ends."""
+    return settings(spark, **{"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table of its own in the shared folder and read it back.
 
