@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from tidepool.operators.catalog import TableSpec, drop_table, read_table
 from tidepool.operators import compare
+from tidepool.plans import ingest, rebuilt
 
 SCHEMA = "dt string, id long, label string"
 
@@ -22,3 +24,14 @@ def test_differences_by_group(spark):
 def test_a_null_keeps_its_place(spark):
     sides = [spark.createDataFrame([row], "dt string, a string, b string") for row in (("d", None, "x"), ("d", "x", None))]
     assert not compare.compare_groups(*sides, ["dt"]).first().same
+
+
+def test_rows_are_staged_once_and_where_they_are(spark):
+    rows = spark.range(0, 30, 1, 3).selectExpr("id", "'a.b' AS table_name", "id < 20 AS live", "id >= 10 AS rebuilt")
+    staged = ingest.stage_by_table(rows)
+    assert len(spark.table(staged).inputFiles()) == 3  # a file for each task that had rows
+    drop_table(spark, staged)
+    specs = [TableSpec("a.b", (("id", "BIGINT"),))]
+    copies = rebuilt._load_copies(rows, specs, ("live", "rebuilt"))
+    found = {side: sorted(r.id for r in read_table(spark, copies[side][0].name).collect()) for side in copies}
+    assert found == {"live": list(range(20)), "rebuilt": list(range(10, 30))}

@@ -61,13 +61,13 @@ def first_deliveries(landing: Landing) -> DataFrame:
     return files.join(first, "file_id", "left_semi").join(defs, "table_name")
 
 
-def loadable_rows(landing: Landing, files: DataFrame | None = None) -> DataFrame:
+def loadable_rows(landing: Landing, files: DataFrame | None = None, facts: Sequence[str] = ()) -> DataFrame:
     """Rows of counted files as the bronze tables see them: ``note`` is NULL for tables whose
-    declared columns lack it; nothing is trimmed or parsed."""
+    declared columns lack it; nothing is trimmed or parsed. ``facts`` are further columns of ``files``."""
     files = files if files is not None else first_deliveries(landing)
-    rows = landing.rows().join(files.select("file_id", "table_name", "column_names", "landed_at"), "file_id")
+    rows = landing.rows().join(files.select("file_id", "table_name", "column_names", "landed_at", *facts), "file_id")
     note = F.when(F.array_contains("column_names", "note"), F.col("note"))
-    return rows.select("table_name", "file_id", "id", "dt", "label", note.alias("note"), "event_ts", "landed_at")
+    return rows.select("table_name", "file_id", "id", "dt", "label", note.alias("note"), "event_ts", "landed_at", *facts)
 
 
 def bronze_specs(spark: SparkSession, landing: Landing) -> list[TableSpec]:
@@ -80,15 +80,15 @@ def bronze_specs(spark: SparkSession, landing: Landing) -> list[TableSpec]:
     ]
 
 
-def stage_by_table(df: DataFrame, namespace: str = "bronze", spread: str = "file_id") -> str:
-    """Write ``df`` once into a managed staging table partitioned by ``table_name``; return its name. The rows
-    of a large target are dealt out by ``spread``."""
+def stage_by_table(df: DataFrame, namespace: str = "bronze", spread: str | None = None) -> str:
+    """Write ``df`` once into a managed staging table partitioned by ``table_name``; return its name. Rows
+    are written where they are, as loading the targets deals them out anyway, or first dealt out by ``spread``."""
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     name = f"{namespace}.{unique_name('landing_stage')}"
     cols = tuple((f.name, f.dataType.simpleString().upper()) for f in df.schema.fields)
     create_table(spark, TableSpec(name, cols, ("table_name",)), recorded=False)
-    insert(df, name, overwrite=True, spread=(spread,))
+    insert(df, name, overwrite=True, spread=(spread,) if spread else (), gather=spread is not None)
     return name
 
 
@@ -163,7 +163,7 @@ def ingest(spark: SparkSession, folder: str, full_refresh: bool = True) -> list[
     batch = classified_for_ingest(landing, skip)
     cols = tuple((f.name, f.dataType.simpleString().upper()) for f in batch.schema.fields)
     empty_table(spark, TableSpec(INGEST_BATCH, cols, ("table_name",)))
-    insert(batch, INGEST_BATCH, overwrite=True, spread=("file_id",))
+    insert(batch, INGEST_BATCH, overwrite=True, gather=False)
     load_tables_from_stage(spark, INGEST_BATCH, specs, replace=full_refresh, where=F.col("counted"))
     staged = read_table(spark, INGEST_BATCH)
     unroutable = F.array_contains("reasons", "unknown_file") | F.array_contains("reasons", "unregistered_table")

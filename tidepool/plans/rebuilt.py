@@ -11,23 +11,26 @@ from pyspark.sql import functions as F
 from tidepool.operators.catalog import TableSpec, drop_table, read_table, specs_from_rows
 from tidepool.operators.compare import compare_groups, count_differences
 from tidepool.plans.common import ensure_namespace
-from tidepool.plans.ingest import load_tables, loadable_rows, rows_of_tables, stage_by_table
+from tidepool.plans.ingest import first_deliveries, load_tables, loadable_rows, rows_of_tables, stage_by_table
 from tidepool.session import lakehouse_root
 from tidepool.sources import Landing
 
 COLUMNS = ("id", "dt", "label", "note")
 
 
-def _load_copy(rows: DataFrame, specs: list[TableSpec], namespace: str) -> list[TableSpec]:
-    """Load ``rows`` into copies of the tables ``specs`` in a namespace of their own."""
-    copies = [replace(s, name=f"{namespace}.{s.name.replace('.', '__')}", location=None) for s in specs]
-    ensure_namespace(rows.sparkSession, namespace)
-    place = F.concat(F.lit(f"{namespace}."), F.replace("table_name", F.lit("."), F.lit("__")))
-    staged = stage_by_table(rows.withColumn("table_name", place))
+def _load_copies(rows: DataFrame, specs: list[TableSpec], namespaces: tuple[str, ...]) -> dict[str, list[TableSpec]]:
+    """Load ``rows`` into copies of the tables ``specs`` in namespaces of their own. A row goes to each one whose
+    column of that name is true, and is staged once for all."""
+    spark, copies = rows.sparkSession, {}
+    staged = stage_by_table(rows)
     try:
-        load_tables(read_table(rows.sparkSession, staged), copies)
+        for namespace in namespaces:
+            copies[namespace] = [replace(s, name=f"{namespace}.{s.name.replace('.', '__')}", location=None) for s in specs]
+            ensure_namespace(spark, namespace)
+            place = F.concat(F.lit(f"{namespace}."), F.replace("table_name", F.lit("."), F.lit("__")))
+            load_tables(read_table(spark, staged).where(namespace).withColumn("table_name", place), copies[namespace])
     finally:
-        drop_table(rows.sparkSession, staged)
+        drop_table(spark, staged)
     return copies
 
 
@@ -36,11 +39,11 @@ def compare_rebuilt_tables(spark: SparkSession, folder: str) -> DataFrame:
     is missing or too much. Rows are compared only in partitions whose fingerprints differ."""
     landing = Landing(spark, folder)
     specs = specs_from_rows(landing.defs().collect(), lakehouse_root(spark))
-    delivered = landing.files().where("run_id IS NOT NULL").join(F.broadcast(landing.defs().select("table_name", "column_names")), "table_name")
-    copies = {}
-    for namespace, files in (("live", delivered), ("rebuilt", None)):
-        rows = loadable_rows(landing, files).select("table_name", "file_id", *COLUMNS)
-        copies[namespace] = _load_copy(rows, specs, namespace)
+    first = first_deliveries(landing).select("file_id", F.lit(True).alias("rebuilt"))
+    files = landing.files().join(F.broadcast(landing.defs().select("table_name", "column_names")), "table_name")
+    files = files.join(first, "file_id", "left").withColumn("live", F.col("run_id").isNotNull()).where("live OR rebuilt")
+    rows = loadable_rows(landing, files, ("live", "rebuilt"))
+    copies = _load_copies(rows.select("table_name", *COLUMNS, "live", "rebuilt"), specs, ("live", "rebuilt"))
 
     def rows_of(side: str, i: int) -> DataFrame:
         return rows_of_tables(spark, [copies[side][i]], [c for c, _ in specs[i].columns if c in COLUMNS])
