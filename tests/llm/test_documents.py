@@ -168,6 +168,20 @@ def test_language_model_takes_large_corpora_in_rounds(spark, texts, monkeypatch)
     assert scores() == at_once
 
 
+def test_language_model_keeps_the_ngrams_of_a_slice_in_one_row(spark, texts, monkeypatch):
+    docs = spark.createDataFrame(texts, DOCS).where("doc_id is not null").dropDuplicates(["doc_id"])
+    ngrams = lambda model: sorted(map(tuple, model.ngrams.collect()))
+    at_once = language_model.train(docs)
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 5_000)
+    model = language_model.train(docs)
+    slices = [language_model._joined([pa.scalar(bytes(r.key))]) for r in model.table.orderBy("slice").collect()]
+    assert at_once.table.count() == 1 and len(slices) == model.slices > 5
+    keys = [k for keys in slices for k in keys.tolist()]
+    assert keys == sorted(set(keys))
+    assert max(map(len, slices)) < len(keys) / 2
+    assert ngrams(model) == ngrams(at_once)
+
+
 def test_language_model_without_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, "a b")], "doc_id long, text string")
     scores = language_model.score(docs, language_model.train(docs.limit(0))).orderBy("doc_id").collect()

@@ -9,6 +9,10 @@ longest known n-gram that ends with it, so all words of many texts take their ar
 The automaton grows with the corpus and is a table, never held as a whole. Texts are put in blocks of
 bounded size, and each block gets the arcs and backoff weights of the n-grams in it through a join.
 
+The keys of n-grams are cut into slices, ranges of about equal size. N-grams are counted, stored and
+looked up slice by slice, and travel as sorted arrays of a slice's keys and not as rows of their own,
+which would take several times as long.
+
 Texts hold several times as many n-grams as bytes to spare on disk, most of them once. So n-grams are
 counted and looked up in rounds, each of which takes a share of them and leaves only its result.
 """
@@ -16,10 +20,10 @@ counted and looked up in rounds, each of which takes a share of them and leaves
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
-from struct import Struct
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.scratch import bucketed, passing_folder, scratch_folder, shuffles_removed, stored
+from tidepool.llm.scratch import passing_folder, scratch_folder, shuffles_removed, stored
 from tidepool.sources.tables import read_input
 
 # Ends every text, and is the context of its first word. White space is never part of a word.
@@ -36,17 +40,19 @@ ORDER = 3
 # An n-gram seen once tells nothing about the next text.
 MIN_ARC_COUNT = 2
 DISCOUNT = 0.75
-BLOCK_BYTES = 16_000_000
-# Bytes of text that a task takes at a time, and words whose keys it keeps, which bound its memory.
+BLOCK_BYTES = 8_000_000
+# Bytes of training text for each slice of keys.
+SLICE_BYTES = 16_000_000
+# Bytes of text that a task takes at a time, which bounds its memory.
 _PIECE_BYTES = 8_000_000
-_CACHED = 500_000
 # Rounds for large corpora, and the bytes of text that a round takes at least.
 ROUNDS = 4
 ROUND_BYTES = 16_000_000
 # The key of an n-gram is a polynomial of its words' keys. With 64 bits, less than one pair of the
 # n-grams of a few billion words is expected to share a key.
-_NUMBER = Struct("<q")
 _FACTOR = np.int64(0x1E3779B97F4A7C15)
+_FACTS = ("key", "n", "arcs", "followed")
+_SLICED_FACTS = "slice int, key binary, n binary, arcs binary, followed binary"
 
 
 def _words(texts: list[bytes | None]) -> tuple[pa.Array, np.ndarray]:
@@ -63,9 +69,37 @@ def _listed(words: pa.Array) -> list[bytes]:
     return words.to_numpy(zero_copy_only=False).tolist()  # many times faster than to_pylist
 
 
+def _starts(keys: np.ndarray) -> np.ndarray:
+    """Where each distinct one of sorted ``keys`` starts."""
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+
+
 def _distinct(keys: np.ndarray) -> np.ndarray:
     keys = np.sort(keys)  # for large numbers of random keys many times faster than np.unique
-    return keys[np.append(True, keys[1:] != keys[:-1])[:len(keys)]]
+    return keys[_starts(keys)]
+
+
+def _summed(keys: np.ndarray, *numbers: np.ndarray) -> list[np.ndarray]:
+    """The distinct ``keys`` in order, and for each the sums of its ``numbers``."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = _starts(keys)
+    return [keys[starts], *(np.add.reduceat(n[order], starts) if len(starts) else n for n in numbers)]
+
+
+def _sliced(slices: int, key: np.ndarray, **numbers: np.ndarray) -> pa.RecordBatch:
+    """A row for each slice that holds some of the sorted keys ``key``: its number, and arrays of its keys and
+    their ``numbers`` as bytes."""
+    edges = np.array([i * 2**64 // slices - 2**63 for i in range(1, slices)], np.int64)
+    cuts = [(i, at) for i, at in enumerate(pairwise([0, *np.searchsorted(key, edges), len(key)])) if at[0] < at[1]]
+    columns = {"key": key} | numbers
+    parts = [pa.array([c[low:high].tobytes() for _, (low, high) in cuts], pa.binary()) for c in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array([i for i, _ in cuts], pa.int32()), *parts], ["slice", *columns])
+
+
+def _joined(arrays: Iterable[pa.Scalar]) -> np.ndarray:
+    """The numbers of arrays that are stored as bytes, one array behind the other."""
+    return np.concatenate([np.empty(0, np.int64), *(np.frombuffer(a.as_buffer(), np.int64) for a in arrays)])
 
 
 def _size(texts: DataFrame) -> int:
@@ -76,14 +110,11 @@ def _rounds(size: int) -> int:
     return min(ROUNDS, size // ROUND_BYTES + 1)
 
 
-class _Keys(dict):
-    """Keys of words, computed when first asked for."""
+class _Keys:
+    """Gives words their keys."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > _CACHED:
-            self.clear()
-        self[word] = key = _NUMBER.unpack(blake2b(word, digest_size=8).digest())[0]
-        return key
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.frombuffer(b"".join([blake2b(w, digest_size=8).digest() for w in words]), np.int64)
 
 
 @dataclass(frozen=True)
@@ -101,8 +132,8 @@ class Ngrams:
         found, counts = _words(texts)
         found, sizes = found.dictionary_encode(), counts + 2
         place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        words = np.full(len(place), known[END], np.int64)
-        named = np.array([known[w] for w in _listed(found.dictionary)], np.int64)
+        words = np.full(len(place), known.of([END])[0])
+        named = known.of(_listed(found.dictionary))
         words[(place > 0) & (place <= np.repeat(counts, sizes))] = named[found.indices.to_numpy()]
         keys = [words]
         for _ in range(1, order):
@@ -128,25 +159,39 @@ class Model:
 
     ``counts`` has each ``token`` and how often it occurs, ``n``. ``ngrams`` has by ``key`` how often a
     word or n-gram occurs, ``n``, how many ``arcs`` it has as a state, and how often words ``followed``
-    them."""
+    them. ``table`` has the same in a row for each of the ``slices``."""
 
     counts: DataFrame | None
-    ngrams: DataFrame | None
+    table: DataFrame | None
+    slices: int
     tokens: int
     words: int
     discount: float
     order: int
 
+    @property
+    def ngrams(self) -> DataFrame:
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_pydict({c: _joined(batch.column(c)) for c in _FACTS})
+
+        return self.table.select(*_FACTS).mapInArrow(rows, ", ".join(f"{c} bigint" for c in _FACTS))
+
     def probabilities(self, found: Ngrams, ngrams: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Probability of each word after those before it, and how often it occurs in the training texts.
 
         ``ngrams`` has the rows of the model's table for all n-grams in ``found``, or more."""
         facts = [np.append(ngrams.column(c).to_numpy(), 0) for c in ("n", "arcs", "followed")]
-        known = ngrams.column("key").combine_chunks()
+        known = ngrams.column("key").to_numpy()
+        by_key = np.append(np.argsort(known), len(known))
+        known = np.append(known[by_key[:-1]], 0)
 
         def rows(keys: np.ndarray, where: np.ndarray) -> np.ndarray:
-            at = np.full(len(keys), len(known))
-            at[where] = pc.fill_null(pc.index_in(pa.array(keys[where]), known), len(known)).to_numpy()
+            at = np.full(len(keys), len(by_key) - 1)
+            asked = np.flatnonzero(where)
+            asked = asked[np.argsort(keys[asked])]  # in order they are found several times faster
+            place = np.searchsorted(known[:-1], keys[asked])
+            at[asked] = np.where(known[place] == keys[asked], by_key[place], len(by_key) - 1)
             return at
 
         at = rows(found.keys[0], found.place >= 0)
@@ -154,7 +199,7 @@ class Model:
         unseen = self.discount * self.words / self.tokens if self.tokens else 1.0
         chance = np.where(single > 0, (single - self.discount) / max(self.tokens, 1), unseen)
         for n in range(2, self.order + 1):
-            seen, arcs, followed = (fact[np.r_[len(known), at[:-1]]] for fact in facts)  # of the state before
+            seen, arcs, followed = (fact[np.r_[len(by_key) - 1, at[:-1]]] for fact in facts)  # of the state before
             state = (found.place >= n - 1) & (seen >= MIN_ARC_COUNT)
             at = rows(found.keys[n - 1], state)  # what follows a rarer state is no arc
             arc = np.maximum(facts[0][at] - self.discount, 0)
@@ -171,7 +216,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names = [*_listed(tokens.field("values")), END]
             times = np.append(tokens.field("counts").to_numpy(), len(piece))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.binary()), pa.array([keys[t] for t in names], pa.int64()), pa.array(times, pa.int64())], ["token", "key", "n"])
+                [pa.array(names, pa.binary()), pa.array(keys.of(names)), pa.array(times, pa.int64())], ["token", "key", "n"])
 
 
 def _count_ngrams(order: int, turn: int, rounds: int):
@@ -185,13 +230,56 @@ def _count_ngrams(order: int, turn: int, rounds: int):
                 found = Ngrams.of(piece, order, known)
                 for n in range(2, order + 1):
                     ends = np.flatnonzero((found.place >= n - 1) & (found.keys[n - 1] % rounds == turn))
-                    keys, first, times = np.unique(found.keys[n - 1][ends], return_index=True, return_counts=True)
-                    states = found.keys[n - 2][ends[first] - 1]
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(states), pa.array(times)], ["key", "state", "n"])
+                    keys = found.keys[n - 1][ends]
+                    by_key = np.argsort(keys)  # many times faster than np.unique with an index
+                    keys, ends = keys[by_key], ends[by_key]
+                    first = _starts(keys)
+                    times, states = np.diff(first, append=len(keys)), found.keys[n - 2][ends[first] - 1]
+                    yield pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array(states), pa.array(times)], ["key", "state", "n"])
 
     return count
 
 
+def _in_slices(slices: int, count: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """What ``count`` yields, each batch in the order of its keys, by slices."""
+    return lambda batches: (_sliced(slices, **{c: b.column(c).to_numpy() for c in b.schema.names}) for b in count(batches))
+
+
+def _find_arcs(slices: int) -> Callable[[pa.Table], pa.Table]:
+    """Facts of the n-grams in a slice that are frequent enough for an arc, and of the states of these arcs."""
+
+    def find(table: pa.Table) -> pa.Table:
+        keys, states, times = (_joined(table.column(c)) for c in ("key", "state", "n"))
+        by_key = np.argsort(keys)
+        keys, states = keys[by_key], states[by_key]
+        first = _starts(keys)
+        times = np.add.reduceat(times[by_key], first)
+        frequent = times >= MIN_ARC_COUNT
+        keys, states, times = keys[first][frequent], states[first][frequent], times[frequent]
+        none = np.zeros_like(keys)
+        from_states, arcs, followed = _summed(states, np.ones_like(states), times)
+        return pa.Table.from_batches([
+            _sliced(slices, keys, n=times, arcs=none, followed=none),
+            _sliced(slices, from_states, n=np.zeros_like(from_states), arcs=arcs, followed=followed)])
+
+    return find
+
+
+def _word_facts(slices: int):
+    def facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, times = _summed(batch.column("key").to_numpy(), batch.column("n").to_numpy())
+            yield _sliced(slices, keys, n=times, arcs=np.zeros_like(keys), followed=np.zeros_like(keys))
+
+    return facts
+
+
+def _merge_facts(table: pa.Table) -> pa.Table:
+    """All facts of a slice, in one row."""
+    facts = dict(zip(_FACTS, _summed(*(_joined(table.column(c)) for c in _FACTS))))
+    return pa.table({"slice": table.column("slice")[:1]} | {c: pa.array([v.tobytes()], pa.binary()) for c, v in facts.items()})
+
+
 def train(texts: DataFrame, order: int = ORDER) -> Model:
     """Fit a model of n-grams up to ``order`` words to the column ``text`` of all rows.
 
@@ -205,17 +293,16 @@ def train(texts: DataFrame, order: int = ORDER) -> Model:
     total, words, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), times(1), times(2)).first()
     discount = min(DISCOUNT, max(0.01, once / (once + 2 * twice))) if once else 0.01
 
-    rounds = _rounds(_size(texts))
+    size = _size(texts)
+    rounds, slices = _rounds(size), size // SLICE_BYTES + 1
     with shuffles_removed(spark), passing_folder(spark, "arcs") as arcs:
         for turn in range(rounds):
-            longer = texts.mapInArrow(_count_ngrams(order, turn, rounds), "key bigint, state bigint, n bigint").groupBy("key", "state")
-            longer.agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_ARC_COUNT).write.mode("append").parquet(arcs)
-        longer = spark.read.schema("key bigint, state bigint, n bigint").parquet(arcs)
-        none = F.lit(0).cast("long")
-        as_ngram = counts.select("key", "n").unionByName(longer.select("key", "n")).select("key", "n", none.alias("arcs"), none.alias("followed"))
-        as_state = longer.select(F.col("state").alias("key"), none.alias("n"), F.lit(1).cast("long").alias("arcs"), F.col("n").alias("followed"))
-        ngrams = as_ngram.unionByName(as_state).groupBy("key").agg(*(F.sum(c).alias(c) for c in ("n", "arcs", "followed")))
-        return Model(counts.select("token", "n"), bucketed(ngrams, "ngrams", "key"), total, words, discount, order)
+            longer = texts.mapInArrow(_in_slices(slices, _count_ngrams(order, turn, rounds)), "slice int, key binary, state binary, n binary")
+            longer.groupBy("slice").applyInArrow(_find_arcs(slices), _SLICED_FACTS).write.mode("append").parquet(arcs)
+        facts = counts.select("key", "n").mapInArrow(_word_facts(slices), _SLICED_FACTS)
+        facts = facts.unionByName(spark.read.schema(_SLICED_FACTS).parquet(arcs))
+        table = stored(facts.groupBy("slice").applyInArrow(_merge_facts, _SLICED_FACTS), "ngrams")
+    return Model(counts.select("token", "n"), table, slices, total, words, discount, order)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -227,7 +314,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     blocks = F.lit(size // BLOCK_BYTES + 1)
     placed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), blocks))
     id_type = placed.schema["doc_id"].dataType.simpleString()
-    facts = Model(None, None, model.tokens, model.words, model.discount, model.order)
+    facts = Model(None, None, model.slices, model.tokens, model.words, model.discount, model.order)
 
     def ngrams_in(table: pa.Table) -> pa.Table:
         known, keys = _Keys(), []
@@ -235,11 +322,22 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             found = Ngrams.of(piece, facts.order, known)
             keys += [_distinct(k[found.place >= n]) for n, k in enumerate(found.keys)]
             keys.append(found.keys[0][:1])  # the state in which a text starts
-        keys = _distinct(np.concatenate(keys))
-        return pa.table({"block": pa.repeat(table.column("block")[0], len(keys)), "key": pa.array(keys)})
-
+        needed = _sliced(facts.slices, _distinct(np.concatenate(keys)))
+        return pa.Table.from_batches([needed]).add_column(0, "block", pa.repeat(table.column("block")[0], len(needed)))
+
+    def look_up(needed: pa.Table, known: pa.Table) -> pa.Table:
+        """The facts of a slice that each block needs."""
+        columns = [_joined(known.column(c)) for c in _FACTS]
+        found = []
+        for keys in needed.column("key"):
+            keys = _joined([keys])
+            at = np.searchsorted(columns[0], keys)
+            at = at[np.append(columns[0], 0)[at] == keys] if len(columns[0]) else at[:0]
+            found.append([c[at].tobytes() for c in columns])
+        return pa.table({"block": needed.column("block")} | {c: pa.array(v, pa.binary()) for c, v in zip(_FACTS, zip(*found) if found else [()] * 4)})
 
     def score_block(texts: pa.Table, ngrams: pa.Table) -> pa.Table:
+        ngrams = pa.table({c: _joined(ngrams.column(c)) for c in _FACTS})
         base_total = facts.tokens + 0.1 * (facts.words + 1)
         keys, rows = _Keys(), []
         for piece in _pieces(texts.column("text")):
@@ -261,8 +359,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     with shuffles_removed(spark):
         for turn in range(rounds):
             texts = placed.where(F.col("block") % rounds == turn)
-            needed = texts.groupBy("block").applyInArrow(ngrams_in, "block bigint, key bigint")
-            known = needed.join(model.ngrams, "key").select("block", "key", "n", "arcs", "followed")
+            needed = texts.groupBy("block").applyInArrow(ngrams_in, "block bigint, slice int, key binary")
+            known = needed.groupBy("slice").cogroup(model.table.groupBy("slice")).applyInArrow(look_up, _SLICED_FACTS.replace("slice int", "block bigint"))
             scored = texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score_block, schema)
             scored.write.mode("append").parquet(scores)
     return spark.read.schema(schema).parquet(scores)
