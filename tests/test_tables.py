@@ -188,6 +188,23 @@ def test_partition_scoped_rewrites_touch_only_their_partitions(spark, bronze):
     assert {f for f in C.read_table(spark, "bronze.scoped").where(F.col("dt") == "b").inputFiles()} == untouched
 
 
+def test_merge_into_few_partitions_does_not_gather_their_rows(spark, bronze, monkeypatch):
+    gathered, insert = {}, C.insert
+
+    def watched(df, name, *args, gather=True, **options):
+        gathered[name] = gather
+        insert(df, name, *args, gather=gather, **options)
+
+    monkeypatch.setattr(R, "insert", watched)
+    for name, days in (("bronze.few", 2), ("bronze.many", 40)):
+        old = [(i, f"d{i % days}", "old") for i in range(80)]
+        C.reset_table(spark.createDataFrame(old, "id long, dt string, label string"), C.TableSpec(name, ID_DT_LABEL, ("dt",)))
+        new = spark.createDataFrame([(i, dt, "new") for i, dt, _ in old if i < 40], "id long, dt string, label string")
+        R.merge_rows(spark, name, new, ["id", "dt"], ["label"])
+        assert rows(C.read_table(spark, name)) == [(i, dt, "new" if i < 40 else "old") for i, dt, _ in old]
+    assert not gathered["bronze.few"] and gathered["bronze.many"]
+
+
 def test_describe_live_table(spark, bronze):
     df = spark.createDataFrame([(1, "d", "a")], "id long, dt string, label string")
     C.reset_table(df, C.TableSpec("bronze.described", ID_DT_LABEL, ("dt",)))

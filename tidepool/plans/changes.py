@@ -156,7 +156,8 @@ def merge_rows(spark: SparkSession, folder: str) -> DataFrame:
     """
     landing = Landing(spark, folder)
     ensure_namespace(spark, "bronze")
-    store(latest_records(landing), "bronze.latest_records", RECORD_COLUMNS, ["table_name"])
+    # Soon read again and replaced, so the rows aren't moved to be written in few files.
+    store(latest_records(landing), "bronze.latest_records", RECORD_COLUMNS, ["table_name"], gather=False)
     source = winning_changes(valid_changes(landing, UPSERT_OPS)).select("table_name", "id", "dt", "label", "note")
     merge_into(spark, "bronze.latest_records", source, ["table_name", "id"], ["dt", "label", "note"])
     return read_table(spark, "bronze.latest_records").select(*RECORD_NAMES)

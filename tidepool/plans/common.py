@@ -19,11 +19,12 @@ def ensure_namespace(spark: SparkSession, name: str = "bronze") -> str:
     return root
 
 
-def store(df: DataFrame, name: str, columns: Sequence[tuple[str, str]], partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace table ``name`` with ``df`` and return the table read back by name."""
+def store(df: DataFrame, name: str, columns: Sequence[tuple[str, str]], partition_by: Sequence[str] = (), gather: bool = True) -> DataFrame:
+    """Replace table ``name`` with ``df`` and return the table read back by name. For ``gather`` see
+    :func:`tidepool.operators.catalog.insert`."""
     spark = df.sparkSession
     ensure_namespace(spark, name.split(".")[0])
-    reset_table(df, TableSpec(name, tuple(columns), tuple(partition_by)))
+    reset_table(df, TableSpec(name, tuple(columns), tuple(partition_by)), gather)
     return read_table(spark, name)
 
 
