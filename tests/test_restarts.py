@@ -3,6 +3,7 @@ several restarts over files arriving in pieces, out of order and delivered twice
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,10 +11,35 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
 from tidepool.plans import changes, erasure, ingest
+from tidepool.session import settings
 from tidepool.streaming import changes as stream_changes
 from tidepool.streaming import ingest as stream_ingest
 
 
+def test_committed_rows_are_told_without_moving_them(spark, tmp_path):
+    day = dt.datetime(2026, 1, 1)
+    tables = {
+        "table_defs": ([("bronze.told", "bronze", ["id", "dt", "label", "note"], ["BIGINT", *["STRING"] * 3], [], None)],
+                       "table_name string, namespace string, column_names array<string>, column_types array<string>, "
+                       "partition_cols array<string>, location string"),
+        "landing_files": ([(n, "bronze.told", f"file-{n}", day + dt.timedelta(n)) for n in (1, 2)],
+                          "file_id long, table_name string, path string, landed_at timestamp_ntz"),
+        "landing_rows": ([(n, 10 * n, "2026-01-01", "a", None, day) for n in (1, 2, 2)],
+                         "file_id long, id long, dt string, label string, note string, event_ts timestamp_ntz"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    ingest.reset_incremental(spark)
+    ingest.incremental_load(spark, str(tmp_path), days_per_batch=1, max_batches=1)
+    with settings(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        loaded = ingest.committed_rows(spark, str(tmp_path))
+        assert [r.id for r in loaded.collect()] == [10]
+        assert "SortMergeJoin" not in loaded._jdf.queryExecution().executedPlan().toString()
+        ingest.incremental_load(spark, str(tmp_path))
+        assert sorted(r.id for r in ingest.committed_rows(spark, str(tmp_path)).collect()) == [10, 20, 20]
+    ingest.reset_incremental(spark)
+
+
 def test_incremental_load_survives_stops_and_batch_size_changes(spark, small):
     ingest.reset_incremental(spark)
     calls = {"n": 0}

@@ -280,10 +280,12 @@ def reset_incremental(spark: SparkSession) -> None:
 
 def committed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the bronze tables whose files are committed; rows that a stopped batch left behind stay
-    invisible until a later run redoes that batch."""
-    committed = read_table(spark, COMMITTED_FILES).select("file_id")
-    rows = rows_of_tables(spark, _incremental_specs(Landing(spark, folder)), LOADED_COLUMNS)
-    return rows.join(committed, "file_id", "left_semi").select(*LOADED_COLUMNS)
+    invisible until a later run redoes that batch.
+
+    A batch's files are committed at once, so its number tells, and rows needn't be moved to meet their files."""
+    committed = read_table(spark, COMMITTED_FILES).select("load_id").distinct()
+    rows = rows_of_tables(spark, _incremental_specs(Landing(spark, folder)), [*LOADED_COLUMNS, "load_id"])
+    return rows.join(F.broadcast(committed), "load_id", "left_semi").select(*LOADED_COLUMNS)
 
 
 def incremental_load_restartable(spark: SparkSession, folder: str) -> DataFrame:
