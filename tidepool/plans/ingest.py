@@ -132,15 +132,12 @@ def classified_for_ingest(landing: Landing, skip_paths: DataFrame | None = None)
     """Every landed row once, with its target, rule breaks and whether its file counts for loading.
 
     A file counts when it is the first delivery of its path to a registered target and its path is
-    not in ``skip_paths``. ``note`` is NULL for targets whose declared columns lack it. The raw rows
-    meet the per-file facts in a single join.
+    not in ``skip_paths``. The raw rows meet the per-file facts in a single join.
     """
     classified = classify_rows(landing, file_facts(landing, skip_paths))
     counted = F.coalesce(F.col("_first"), F.lit(False)) & F.coalesce(F.col("_registered"), F.lit(False))
-    note = F.when(F.array_contains("column_names", "note"), F.col("note"))
     return classified.select(
-        "table_name", "file_id", "id", "dt", "label", note.alias("note"), F.col("note").alias("raw_note"),
-        "event_ts", "path", "reasons", counted.alias("counted"),
+        "table_name", "file_id", "id", "dt", "label", "note", "event_ts", "path", "reasons", counted.alias("counted"),
     )
 
 
@@ -167,7 +164,7 @@ def ingest(spark: SparkSession, folder: str, full_refresh: bool = True) -> list[
     load_tables_from_stage(spark, INGEST_BATCH, specs, replace=full_refresh, where=F.col("counted"))
     staged = read_table(spark, INGEST_BATCH)
     unroutable = F.array_contains("reasons", "unknown_file") | F.array_contains("reasons", "unregistered_table")
-    refused = staged.where(unroutable).withColumn("note", F.col("raw_note"))
+    refused = staged.where(unroutable)
     if not full_refresh and table_exists(spark, QUARANTINE):
         refused = refused.join(read_table(spark, QUARANTINE).select("file_id").distinct(), "file_id", "left_anti")
     write_quarantine(refused, full_refresh)
