@@ -40,11 +40,11 @@ ORDER = 3
 # An n-gram seen once tells nothing about the next text.
 MIN_ARC_COUNT = 2
 DISCOUNT = 0.75
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 # Bytes of training text for each slice of keys.
 SLICE_BYTES = 16_000_000
 # Bytes of text that a task takes at a time, which bounds its memory.
-_PIECE_BYTES = 8_000_000
+_PIECE_BYTES = 4_000_000
 # Rounds for large corpora, and the bytes of text that a round takes at least.
 ROUNDS = 4
 ROUND_BYTES = 16_000_000
@@ -353,7 +353,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         types = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
         return pa.table({"doc_id": texts.column("doc_id")} | {k: pa.array(c, t) for k, c, t in zip(names, columns, types)})
 
-    spark, rounds = docs.sparkSession, _rounds(size)
+    # Texts and all that is looked up for them lie on disk together, and more rounds cost little here.
+    spark, rounds = docs.sparkSession, 2 * _rounds(size)
     schema = f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double"
     scores = f"{scratch_folder(spark, 'scores')}/table"
     with shuffles_removed(spark):
