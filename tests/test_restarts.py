@@ -10,12 +10,42 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
-from tidepool.plans import changes, erasure, ingest
+from tidepool.plans import changes, erasure, ingest, publish
 from tidepool.session import settings
 from tidepool.streaming import changes as stream_changes
 from tidepool.streaming import ingest as stream_ingest
 
 
+def test_published_rows_meet_the_result_of_their_check_once(spark, tmp_path, monkeypatch):
+    day = dt.datetime(2026, 1, 1)
+    tables = {
+        "table_defs": ([("bronze.checked", "bronze", ["id", "dt", "label"], ["BIGINT", "STRING", "STRING"], [], None),
+                        ("bronze.told", "bronze", ["id", "dt", "label", "note"], ["BIGINT", *["STRING"] * 3], [], None)],
+                       "table_name string, namespace string, column_names array<string>, column_types array<string>, "
+                       "partition_cols array<string>, location string"),
+        "landing_files": ([(n, "bronze.checked", f"file-{n}", day, run, rows) for n, run, rows in ((1, 7, 2), (2, 7, 1), (3, 8, 5), (4, 9, 0), (5, 8, 1))],
+                          "file_id long, table_name string, path string, landed_at timestamp_ntz, run_id long, declared_rows long"),
+        # Rows 10 differ only in the note, which the table lacks; row 20 is landed twice.
+        "landing_rows": ([(n, i, "2026-01-01", "a", note, day) for n, i, note in ((1, 10, "x"), (1, 10, None), (2, 20, None), (2, 20, None), (3, 30, None), (5, 50, None))],
+                         "file_id long, id long, dt string, label string, note string, event_ts timestamp_ntz"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    plans, load = [], publish.load_tables
+
+    def planned(records, specs):
+        plans.append(records._jdf.queryExecution().executedPlan().toString())
+        load(records, specs)
+
+    monkeypatch.setattr(publish, "load_tables", planned)
+    with settings(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        published = publish.publish_checked_loads(spark, str(tmp_path))
+    assert sorted((r.run_id, r.file_id, r.id, r.note) for r in published.collect()) == [(7, 1, 10, None), (7, 1, 10, None), (7, 2, 20, None)]
+    assert sorted((r.run_id, r.id) for r in spark.table(publish.HELD_BACK).collect()) == [(8, 30), (8, 50)]
+    assert sorted(map(tuple, spark.table(publish.RUN_CHECKS).collect())) == [(7, 2, 3, 3, True), (8, 2, 6, 2, False), (9, 1, 0, 0, True)]
+    assert len(plans) == 1 and "Join" not in plans[0] and "Exchange" not in plans[0]
+
+
 def test_committed_rows_are_told_without_moving_them(spark, tmp_path):
     day = dt.datetime(2026, 1, 1)
     tables = {

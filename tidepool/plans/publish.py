@@ -12,6 +12,8 @@ from tidepool.sources import Landing
 
 RUN_CHECKS = "bronze.run_checks"
 HELD_BACK = "bronze.held_back_rows"
+# Parts of a landed file that are joined apart.
+FILE_PARTS = 8
 RECORD = (
     ("table_name", "STRING"), ("run_id", "BIGINT"), ("file_id", "BIGINT"), ("id", "BIGINT"), ("dt", "STRING"),
     ("label", "STRING"), ("note", "STRING"), ("event_ts", "TIMESTAMP_NTZ"),
@@ -19,38 +21,50 @@ RECORD = (
 
 
 def publish(spark: SparkSession, folder: str) -> list[TableSpec]:
-    """Stage the records of all load runs, check them, and load runs that pass into the bronze tables.
+    """Check the records of all load runs, stage them with the result, and load runs that pass into the
+    bronze tables.
 
     A row that is repeated exactly within a file is one record. A run passes when each of its files has
     as many records as its manifest declares. ``bronze.run_checks`` reports every run, and
     ``bronze.held_back_rows`` keeps the records of those that fail. The bronze tables are replaced, so
     a rerun publishes nothing twice.
+
+    Results reach the records through their files, on the shuffle that removes repeats. So records needn't be
+    moved again to meet their runs, neither for the bronze tables nor for those held back.
     """
     landing = Landing(spark, folder)
     files = first_deliveries(landing).where(F.col("run_id").isNotNull())
-    facts = files.select("file_id", "table_name", "run_id", "column_names")
-    note = F.when(F.array_contains("column_names", "note"), F.col("note")).alias("note")
-    records = landing.rows().distinct().join(facts, "file_id")
-    staged = stage_by_table(records.select(*[note if c == "note" else c for c, _ in RECORD]))
+    counts = landing.rows().distinct().groupBy("file_id").agg(F.count(F.lit(1)).alias("records"))
+    n = F.coalesce("records", F.lit(0))
+    checks = files.join(counts, "file_id", "left").groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("declared_rows").cast("long").alias("expected"), F.sum(n).alias("actual"),
+        F.every(F.coalesce(F.col("declared_rows") == n, F.lit(False))).alias("passed"),
+    )
+    checks = store(checks, RUN_CHECKS, (("run_id", "BIGINT"), ("files", "BIGINT"), ("expected", "BIGINT"),
+                                        ("actual", "BIGINT"), ("passed", "BOOLEAN")))
+    facts = files.join(checks.select("run_id", "passed"), "run_id").select(
+        "file_id", "table_name", "run_id", "passed", F.array_contains("column_names", "note").alias("has_note"))
+    staged = stage_by_table(_records(landing, facts))
     try:
         records = read_table(spark, staged)
-        counts = records.groupBy("file_id").agg(F.count(F.lit(1)).alias("records"))
-        n = F.coalesce("records", F.lit(0))
-        checks = files.join(counts, "file_id", "left").groupBy("run_id").agg(
-            F.count(F.lit(1)).alias("files"), F.sum("declared_rows").cast("long").alias("expected"), F.sum(n).alias("actual"),
-            F.every(F.coalesce(F.col("declared_rows") == n, F.lit(False))).alias("passed"),
-        )
-        checks = store(checks, RUN_CHECKS, (("run_id", "BIGINT"), ("files", "BIGINT"), ("expected", "BIGINT"),
-                                            ("actual", "BIGINT"), ("passed", "BOOLEAN")))
-        passed = checks.where("passed").select("run_id")
         specs = [TableSpec(s.name, (*s.columns, ("run_id", "BIGINT")), s.partition_by, s.location) for s in bronze_specs(spark, landing)]
-        store(records.join(passed, "run_id", "left_anti"), HELD_BACK, RECORD)
-        load_tables(records.join(passed, "run_id", "left_semi"), specs)
+        store(records.where(~F.col("passed")).drop("passed"), HELD_BACK, RECORD)
+        load_tables(records.where("passed"), specs)
     finally:
         drop_table(spark, staged)
     return specs
 
 
+def _records(landing: Landing, facts: DataFrame) -> DataFrame:
+    """The distinct rows of each file in ``facts``, with these. Equal rows meet in the same part of their file,
+    and a large file's parts are dealt to several tasks."""
+    rows = landing.rows()
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(*rows.columns), F.lit(FILE_PARTS)))
+    parts = facts.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(FILE_PARTS - 1).cast("long"))))
+    note = F.when(F.col("has_note"), F.col("note")).alias("note")
+    return rows.join(parts, ["file_id", "part"]).distinct().select(*[note if c == "note" else c for c, _ in RECORD], "passed")
+
+
 def publish_checked_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all load runs that pass their check; return the contents of the bronze tables."""
     return rows_of_tables(spark, publish(spark, folder), [c for c, _ in RECORD])
