@@ -154,6 +154,17 @@ def test_language_model_scores_as_counted_by_hand(spark, texts):
         assert row.score == pytest.approx(expected, abs=1e-6)
 
 
+def test_language_model_tells_words_apart_wherever_they_stand(monkeypatch):
+    words = [b"a", b"a\0", b"a\0\0", b"abcdefgh", b"abcdefghi", b"ibcdefgha", b"x" * 16, b"x" * 24, b"12345678abcdefgh",
+             b"abcdefgh12345678", *(b"%d" % i for i in range(100_000))]
+    keys = language_model._Keys().of(pa.array(words))
+    assert len(set(keys.tolist())) == len(words)
+    assert language_model._Keys().of(pa.array(words[::-1]).slice(3)).tolist() == keys[::-1][3:].tolist()
+    monkeypatch.setattr(language_model, "_WORDS_AT_ONCE", 7)
+    assert language_model._Keys().of(pa.array(words[:50])).tolist() == keys[:50].tolist()
+    assert language_model._Keys().of(pa.array([], pa.binary())).tolist() == []
+
+
 def test_language_model_takes_large_corpora_in_rounds(spark, texts, monkeypatch):
     docs = spark.createDataFrame(texts, DOCS).where("doc_id is not null").dropDuplicates(["doc_id"])
     batch = pa.RecordBatch.from_pydict({"text": [(r.text or "").encode() for r in docs.collect()]})

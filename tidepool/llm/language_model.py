@@ -22,7 +22,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from hashlib import blake2b
 from itertools import pairwise
 
 import numpy as np
@@ -44,13 +43,18 @@ BLOCK_BYTES = 4_000_000
 # Bytes of training text for each slice of keys.
 SLICE_BYTES = 16_000_000
 # Bytes of text that a task takes at a time, which bounds its memory.
-_PIECE_BYTES = 4_000_000
+_PIECE_BYTES = 2_000_000
 # Rounds for large corpora, and the bytes of text that a round takes at least.
 ROUNDS = 4
 ROUND_BYTES = 16_000_000
 # The key of an n-gram is a polynomial of its words' keys. With 64 bits, less than one pair of the
 # n-grams of a few billion words is expected to share a key.
 _FACTOR = np.int64(0x1E3779B97F4A7C15)
+# Odd factors that change about half of a product's bits, and masks for the first 0 to 8 bytes of a number.
+_MIXERS = np.array([0xD6E8FEB86659FD93, 0x9E3779B97F4A7C15], np.uint64)
+_FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
+# So many words get their keys at a time, which bounds memory.
+_WORDS_AT_ONCE = 50_000
 _FACTS = ("key", "n", "arcs", "followed")
 _SLICED_FACTS = "slice int, key binary, n binary, arcs binary, followed binary"
 
@@ -65,8 +69,11 @@ def _words(texts: list[bytes | None]) -> tuple[pa.Array, np.ndarray]:
     return words.filter(whole).view(pa.binary()), sizes
 
 
-def _listed(words: pa.Array) -> list[bytes]:
-    return words.to_numpy(zero_copy_only=False).tolist()  # many times faster than to_pylist
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """Spread each change of a number over all of its bits."""
+    for factor in _MIXERS:
+        numbers = (numbers ^ (numbers >> np.uint64(32))) * factor
+    return numbers ^ (numbers >> np.uint64(32))
 
 
 def _starts(keys: np.ndarray) -> np.ndarray:
@@ -111,10 +118,27 @@ def _rounds(size: int) -> int:
 
 
 class _Keys:
-    """Gives words their keys."""
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.frombuffer(b"".join([blake2b(w, digest_size=8).digest() for w in words]), np.int64)
+    """Gives words their keys, numbers of 64 bits."""
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        some = range(0, len(words), _WORDS_AT_ONCE)
+        return np.concatenate([np.empty(0, np.int64), *(self._of(words.slice(i, _WORDS_AT_ONCE)) for i in some)])
+
+    def _of(self, words: pa.Array) -> np.ndarray:
+        """Each word's key is the mixed sum of its bytes, eight at a time, each mixed with its place."""
+        _, offsets, data = words.buffers()
+        edges = np.frombuffer(offsets, np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
+        text = np.zeros(edges[-1] - edges[0] + 8, np.uint8)
+        text[:-8] = np.frombuffer(data, np.uint8)[edges[0]:edges[-1]]
+        eights = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))  # those that start at each byte
+        sizes = np.diff(edges)
+        parts = (sizes + 7) // 8
+        first = np.cumsum(parts) - parts
+        place = np.arange(parts.sum()) - np.repeat(first, parts)
+        left = np.repeat(sizes, parts) - 8 * place
+        found = eights[np.repeat(edges[:-1] - edges[0], parts) + 8 * place] & _FIRST_BYTES[np.minimum(left, 8)]
+        sums = np.add.reduceat(_mixed(found + place.astype(np.uint64) * _MIXERS[0]), first)
+        return _mixed(sums + sizes.astype(np.uint64)).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -130,11 +154,10 @@ class Ngrams:
     @staticmethod
     def of(texts: list[bytes | None], order: int, known: _Keys) -> Ngrams:
         found, counts = _words(texts)
-        found, sizes = found.dictionary_encode(), counts + 2
+        sizes = counts + 2
         place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        words = np.full(len(place), known.of([END])[0])
-        named = known.of(_listed(found.dictionary))
-        words[(place > 0) & (place <= np.repeat(counts, sizes))] = named[found.indices.to_numpy()]
+        words = np.full(len(place), known.of(pa.array([END]))[0])
+        words[(place > 0) & (place <= np.repeat(counts, sizes))] = known.of(found)
         keys = [words]
         for _ in range(1, order):
             keys.append(np.r_[words[:1], keys[-1][:-1] * _FACTOR + words[1:]])
@@ -213,10 +236,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in _pieces(batch.column(0)):
             tokens = _words(piece)[0].value_counts()
-            names = [*_listed(tokens.field("values")), END]
+            names = pa.concat_arrays([tokens.field("values"), pa.array([END])])
             times = np.append(tokens.field("counts").to_numpy(), len(piece))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.binary()), pa.array(keys.of(names)), pa.array(times, pa.int64())], ["token", "key", "n"])
+                [names, pa.array(keys.of(names)), pa.array(times, pa.int64())], ["token", "key", "n"])
 
 
 def _count_ngrams(order: int, turn: int, rounds: int):
